@@ -126,6 +126,11 @@ class IncrementalRefresh:
         counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
         self._record(v, batch_date, rows_in, True, counts)
 
+    def apply_all(self, batches: list[tuple[dt.date | None, DataFrame]]) -> None:
+        """Apply several delivered batches, in the given order, skipping completed runs."""
+        for batch_date, rows in batches:
+            self.apply(batch_date, rows)
+
     def _stage(self, v: str, rows: DataFrame) -> DataFrame:
         staged = self.store.read_version(STAGING_TABLE, v, STAGED)
         if staged is None:
