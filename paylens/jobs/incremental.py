@@ -49,9 +49,30 @@ MILESTONE_TABLE = "transaction_rate"
 STAGING_TABLE = "staging_transactions"
 OUTCOME_TABLE = "batch_outcomes"
 RUN_TABLE = "load_runs"
+CATCH_UP_TABLE = "staging_batches"
+FOLD_TABLE = "batch_history"
+EVENT_TABLE = "batch_events"
+_TRIPLE = ("created_at", "amount", "status")
 
 STAGED = T.StructType([f for f in schemas.TRANSACTIONS.fields if f.name not in schemas.SENSITIVE_COLUMNS])
 
+STAGED_BATCHES = T.StructType(STAGED.fields + [T.StructField("batch_date", T.DateType(), True)])
+
+# One applied batch row of a catch-up: its outcome and the values before and after.
+EVENTS = T.StructType(
+    [
+        T.StructField("id", T.LongType(), True),
+        T.StructField("batch_date", T.DateType(), True),
+        T.StructField("outcome", T.StringType(), True),
+        T.StructField("old_created_at", schemas.TS, True),
+        T.StructField("old_amount", T.IntegerType(), True),
+        T.StructField("old_status", T.StringType(), True),
+        T.StructField("new_created_at", schemas.TS, True),
+        T.StructField("new_amount", T.IntegerType(), True),
+        T.StructField("new_status", T.StringType(), True),
+    ]
+)
+
 # A classified batch row: the enriched row, the stored values it was compared with, and
 # whether it was inserted, updated or left unchanged.
 _FACT_TYPES = {f.name: f.dataType for f in schemas.FACT_PUBLIC.fields}
@@ -103,13 +124,17 @@ class IncrementalRefresh:
         self.store.ensure(FACT_TABLE, schemas.FACT_PUBLIC)
         self.store.ensure(MILESTONE_TABLE, schemas.MILESTONES)
 
+    def covered(self) -> set:
+        """Batch dates with a recorded run (None stands for the first extract)."""
+        return {r["batch_date"] for r in self.runs().select("batch_date").collect()}
+
     def done(self, batch_date: dt.date | None) -> bool:
-        return self.store.has(RUN_TABLE, run_version(batch_date))
+        return batch_date in self.covered()
 
     def apply(self, batch_date: dt.date | None, rows: DataFrame) -> None:
         """One run for the batch `rows` delivered on `batch_date` (None: the first extract)."""
         v = run_version(batch_date)
-        if self.store.has(RUN_TABLE, v):
+        if self.done(batch_date):
             return
         self.ensure_tables()
         staged = self._stage(v, rows)
@@ -126,10 +151,122 @@ class IncrementalRefresh:
         counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
         self._record(v, batch_date, rows_in, True, counts)
 
-    def apply_all(self, batches: list[tuple[dt.date | None, DataFrame]]) -> None:
-        """Apply several delivered batches, in the given order, skipping completed runs."""
-        for batch_date, rows in batches:
-            self.apply(batch_date, rows)
+    def apply_batches(self, batches: DataFrame) -> None:
+        """Apply every batch date of `batches` (rows with `batch_date`) not yet applied.
+
+        Several pending dates are applied together (see `catch_up`), which leaves the
+        same fact, milestone and run tables as applying them one run at a time.
+        """
+        self.ensure_tables()
+        self.resume_catch_up()
+        covered = self.covered()
+        dates = [d for d in batch_dates(batches) if d not in covered]
+        if len(dates) == 1:
+            self.apply(dates[0], batches.where(F.col("batch_date") == F.lit(dates[0])))
+        elif dates:
+            self.catch_up(dates, batches.where(F.col("batch_date").isin(dates)))
+
+    def catch_up(self, dates: list[dt.date], rows: DataFrame) -> None:
+        """Apply several batch dates (`rows` carry `batch_date`) in one pass, as if each
+        had its own run.
+
+        1. All pending rows are staged as one snapshot named by the last date; the
+           snapshot is also the plan a resumed catch-up finishes.
+        2. One aggregation finds each date's row count and key violations; dates with a
+           NULL or repeated id are rejected and contribute nothing.
+        3. The applied rows, with the stored rows they touch as run-0 versions, are
+           folded per transaction id in date order (`fold_versions`), giving each row's
+           outcome and each id's final state in one shuffle.
+        4. The fact table is rewritten once, new milestones are found in closed form
+           (a store finishes at the date that inserts its fifth timed row), the marts
+           are rebuilt once, and one run record per date is written.
+        """
+        v = run_version(max(dates))
+        if not self.store.has(CATCH_UP_TABLE, v):
+            self.store.write(rows.select(*schemas.column_names(STAGED_BATCHES)), CATCH_UP_TABLE, v)
+        self._finish_catch_up(v)
+
+    def resume_catch_up(self) -> None:
+        """Finish any catch-up whose staged plan is committed but whose runs are not."""
+        for v, _ in self.store.versions(CATCH_UP_TABLE):
+            if not self.store.has(RUN_TABLE, v):
+                self._finish_catch_up(v)
+
+    def _finish_catch_up(self, v: str) -> None:
+        staged = self.store.read_version(CATCH_UP_TABLE, v, STAGED_BATCHES)
+        per_key = staged.groupBy("batch_date", F.col("id").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        bad = (F.col("_k").isNull() | (F.col("_n") > 1)).cast("int")
+        checks = {
+            r["batch_date"]: (int(r["rows_in"]), bool(r["bad"]))
+            for r in per_key.groupBy("batch_date").agg(F.sum("_n").alias("rows_in"), F.max(bad).alias("bad")).collect()
+        }
+        applied = sorted(d for d, (_, is_bad) in checks.items() if not is_bad)
+        counts: dict[tuple[dt.date, str], int] = {}
+        if applied:
+            seq = self.spark.createDataFrame(
+                [(d, i + 1) for i, d in enumerate(applied)], "batch_date date, run_seq int"
+            )
+            # One row per delivery day: a proven bound, so the broadcast is safe.
+            versions = staged.join(F.broadcast(seq), "batch_date")
+            self._catch_up_tables(v, versions)
+            events = self.store.read_version(EVENT_TABLE, v, EVENTS)
+            for r in events.groupBy("batch_date", "outcome").agg(F.count(F.lit(1)).alias("n")).collect():
+                counts[(r["batch_date"], r["outcome"])] = int(r["n"])
+        records = [
+            (d, rows_in, not is_bad, counts.get((d, INSERTED), 0), counts.get((d, UPDATED), 0), counts.get((d, UNCHANGED), 0))
+            for d, (rows_in, is_bad) in sorted(checks.items())
+        ]
+        self.store.write(self.spark.createDataFrame(records, RUN_RECORD).coalesce(1), RUN_TABLE, v)
+
+    def _catch_up_tables(self, v: str, versions: DataFrame) -> None:
+        prior = self.store.read(FACT_TABLE, schemas.FACT_PUBLIC, before=v)
+        if not self.store.has(EVENT_TABLE, v):
+            ids = versions.select(F.col("id").alias("transaction_id")).distinct()
+            stored = replay.stored_as_versions(prior.join(ids, "transaction_id", "left_semi"))
+            cols = schemas.column_names(schemas.TRANSACTIONS)
+            batch = versions.select(
+                *[F.col(c) if c in versions.columns else F.lit(None).alias(c) for c in cols], "run_seq"
+            )
+            history = replay.Replay(status=None, folded=replay.fold_versions(stored.unionByName(batch)))
+            self.store.write(history.folded, FOLD_TABLE, v)
+            folded = replay.Replay(status=None, folded=self.spark.read.parquet(self.store.path_of(FOLD_TABLE, v)))
+            dates = versions.select("run_seq", "batch_date").distinct()
+            events = folded.events().join(F.broadcast(dates), "run_seq").select(*schemas.column_names(EVENTS))
+            self.store.write(events, EVENT_TABLE, v)
+        folded = replay.Replay(status=None, folded=self.spark.read.parquet(self.store.path_of(FOLD_TABLE, v)))
+        if not self.store.has(FACT_TABLE, v):
+            final = folded.stored_rows()
+            kept = final.where(F.col("insert_run") == 0).select(
+                F.col("id").alias("transaction_id"),
+                F.lit(True).alias("_touched"),
+                *[F.col(src).alias(f"_new_{dst}") for src, dst in zip(_TRIPLE, schemas.UPDATABLE_COLUMNS)],
+            )
+            rewritten = prior.join(kept, "transaction_id", "left").select(
+                *[
+                    F.when(F.col("_touched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
+                    if c in schemas.UPDATABLE_COLUMNS
+                    else F.col(c)
+                    for c in schemas.column_names(schemas.FACT_PUBLIC)
+                ]
+            )
+            inserts = enrich(final.where(F.col("insert_run") > 0).drop("insert_run"), self.devices, self.stores)
+            self.store.write(rewritten.unionByName(inserts), FACT_TABLE, v)
+        fact = self.store.read_version(FACT_TABLE, v, schemas.FACT_PUBLIC)
+        if not self.store.has(MILESTONE_TABLE, v):
+            finished = self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, before=v)
+            inserted = folded.stored_rows().where(F.col("insert_run") > 0).select(
+                F.col("id").alias("transaction_id"), "insert_run"
+            )
+            touched = fact.join(inserted, "transaction_id").select("store_id").distinct()
+            rows = exclude_finished(fact.join(touched, "store_id", "left_semi"), finished, "store_id")
+            with_run = rows.join(inserted, "transaction_id", "left").withColumn(
+                "insert_run", F.coalesce(F.col("insert_run"), F.lit(0))
+            )
+            self.store.write(replay.write_once_milestones(with_run), MILESTONE_TABLE, v)
+        milestones = self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, upto=v)
+        for name, build in MARTS.items():
+            if not self.store.has(name, v):
+                self.store.write(build(fact, milestones), name, v)
 
     def _stage(self, v: str, rows: DataFrame) -> DataFrame:
         staged = self.store.read_version(STAGING_TABLE, v, STAGED)
@@ -222,9 +359,7 @@ def incremental_refresh(
     job = IncrementalRefresh(spark, warehouse, devices, stores)
     job.ensure_tables()
     job.apply(None, extract)
-    for day in batch_dates(batches):
-        if not job.done(day):
-            job.apply(day, batches.where(F.col("batch_date") == F.lit(day)))
+    job.apply_batches(batches)
     return job
 
 

@@ -11,10 +11,11 @@ their work in `foreachBatch`, where each micro-batch is an ordinary DataFrame:
   the next candidates. A store's first five rows over all rows seen so far are the first
   five of its previous first five plus the new rows, so this equals ranking everything
   seen so far.
-- Continuous refresh. Each micro-batch of batch files is split by batch date and every
-  date is applied, in ascending order, as one run of the daily job. The job records each
-  run, so an epoch replayed after a restart re-applies nothing, and the stream's
-  checkpoint ensures no file is skipped.
+- Continuous refresh. Each micro-batch of batch files is handed to the daily job, which
+  applies its batch dates in ascending order (several at once through the job's
+  catch-up). The job records each date's run, so an epoch replayed after a restart
+  re-applies nothing, and the stream's checkpoint ensures no file is skipped. A batch
+  date must arrive whole within one micro-batch (one file holds whole dates).
 
 Every write is a version named by the epoch; a replayed epoch finds its versions
 committed and skips them.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens import schemas
-from paylens.jobs.incremental import IncrementalRefresh, batch_dates
+from paylens.jobs.incremental import IncrementalRefresh
 from paylens.operators.keys import exclude_finished
 from paylens.plans.facts import enrich
 from paylens.plans.milestones import MILESTONE_N, first_rows_per_store, milestones_from_ranked
@@ -91,8 +92,7 @@ def continuous_refresh(spark: SparkSession, batch_stream: DataFrame, job: Increm
     """Apply every batch date arriving on `batch_stream` as a run of the daily job."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        pending = [d for d in batch_dates(batch) if not job.done(d)]
-        job.apply_all([(d, batch.where(F.col("batch_date") == F.lit(d))) for d in pending])
+        job.apply_batches(batch)
 
     query = (
         batch_stream.writeStream.foreachBatch(apply)

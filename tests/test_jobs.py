@@ -95,3 +95,47 @@ def test_full_refresh_writes_fact_and_answers_without_card_data(spark, scratch):
     again = full_refresh(spark, Extracts(extract, devices, stores), f"{scratch}/fr")
     assert _sorted(spark.read.parquet(again.latest_version("top_10_stores")[1])) == first
     assert first[0] == (1, 100)
+
+
+def _one_run_at_a_time(spark, extract, batches, devices, stores, warehouse):
+    job = IncrementalRefresh(spark, warehouse, devices, stores)
+    job.ensure_tables()
+    job.apply(None, extract)
+    for d in sorted({r.batch_date for r in batches.select("batch_date").collect()}):
+        job.apply(d, batches.where(F.col("batch_date") == F.lit(d)))
+    return job
+
+
+def test_catch_up_equals_one_run_at_a_time(spark, scratch):
+    extract, batches, devices, stores = _inputs(spark)
+    single = _one_run_at_a_time(spark, extract, batches, devices, stores, f"{scratch}/single")
+    together = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/together")
+    assert together.store.versions("staging_batches"), "the batches were applied as one catch-up"
+    assert _sorted(together.fact()) == _sorted(single.fact())
+    assert _sorted(together.milestones()) == _sorted(single.milestones())
+    assert _sorted(together.runs()) == _sorted(single.runs())
+    for mart in ("top_10_stores", "top_10_products", "avg_transaction_amount", "transactions_per_device",
+                 "avg_time_to_5_transactions"):
+        assert _sorted(together.mart(mart)) == _sorted(single.mart(mart))
+
+
+def test_catch_up_resumes_from_its_staged_plan(spark, scratch):
+    import pytest
+
+    extract, batches, devices, stores = _inputs(spark)
+    clean = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/clean")
+    job = IncrementalRefresh(spark, f"{scratch}/stopped", devices, stores)
+    job.ensure_tables()
+    job.apply(None, extract)
+
+    def stop(version):
+        raise RuntimeError("stopped after staging")
+
+    job._finish_catch_up = stop
+    dates = sorted({r.batch_date for r in batches.select("batch_date").collect()})
+    with pytest.raises(RuntimeError):
+        job.catch_up(dates, batches)
+    resumed = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/stopped")
+    assert _sorted(resumed.fact()) == _sorted(clean.fact())
+    assert _sorted(resumed.milestones()) == _sorted(clean.milestones())
+    assert _sorted(resumed.runs()) == _sorted(clean.runs())
