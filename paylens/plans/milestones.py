@@ -125,6 +125,10 @@ def avg_days_to_nth_truncated_query(spark: SparkSession, root: str) -> DataFrame
     return avg_days_to_nth_truncated(store_milestones_query(spark, root))
 
 
+def mean_interval_query(spark: SparkSession, root: str) -> DataFrame:
+    return mean_interval(store_milestones_query(spark, root))
+
+
 def days_to_first_transaction_query(spark: SparkSession, root: str) -> DataFrame:
     return days_to_first_transaction(transactions_flat_query(spark, root), read_stores(spark, root))
 
