@@ -53,8 +53,9 @@ def test_per_store_ranking_is_limited_before_the_shuffle(spark, sf0001):
 def test_grand_total_is_a_scalar_subquery(spark, sf0001):
     text = plan(metrics.device_share_query(spark, sf0001))
     tree = text[: text.index("\n\n")]
-    # The only join is the enrichment of transactions; the total adds none.
-    assert "Subquery" in text and tree.count("Join") == 1
+    # The only joins build the fact (devices to stores, transactions to devices); the
+    # total adds none.
+    assert "Subquery" in text and tree.count("Join") == 2
 
 
 def test_history_fold_stays_in_the_jvm(spark, sf0001):
