@@ -13,11 +13,15 @@ otherwise a sort-merge join runs and adaptive execution splits a hot device's pa
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import schemas
 from paylens.operators.keys import has_key_violation
+from paylens.session import fresh_dir
+from paylens.sources.store import TableStore
 from paylens.sources.tables import read_devices, read_extracts, read_stores, read_transactions
 
 
@@ -132,19 +136,30 @@ def checked_dimension(dim: DataFrame, key: str, table: str) -> DataFrame:
     return dim
 
 
-def write_dimension(dim: DataFrame, key: str, table: str, path: str) -> str:
-    """Check the key, then replace the dimension table at `path`; nothing is written on refusal."""
-    checked_dimension(dim, key, table).write.mode("overwrite").parquet(path)
-    return path
+def publish_dimension(spark: SparkSession, dim: DataFrame, key: str, table: str, out_root: str) -> DataFrame:
+    """Check the key, then write the dimension as a new version under `out_root`.
+
+    Nothing is written when the key check fails. The new version replaces the previous
+    one for readers; the written copy is returned.
+    """
+    store = TableStore(spark, out_root)
+    checked = checked_dimension(dim, key, table)
+    version = "v=" + _utc_stamp()
+    return store.read_path(store.write(checked, table, version), dim.schema)
+
+
+def _utc_stamp() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
 
 
 def dim_stores_query(spark: SparkSession, root: str) -> DataFrame:
-    return checked_dimension(dim_stores(read_stores(spark, root)), "store_id", "staging_stores")
+    dim = dim_stores(read_stores(spark, root))
+    return publish_dimension(spark, dim, "store_id", "dim_stores", fresh_dir(spark, "dimensions"))
 
 
 def dim_devices_query(spark: SparkSession, root: str) -> DataFrame:
     dim = dim_devices(read_devices(spark, root), read_stores(spark, root))
-    return checked_dimension(dim, "device_id", "staging_devices")
+    return publish_dimension(spark, dim, "device_id", "dim_devices", fresh_dir(spark, "dimensions"))
 
 
 # Reference SQL (DuckDB) over the extracts registered as views under their table names.

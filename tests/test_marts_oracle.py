@@ -61,3 +61,16 @@ ODD_SAFE = sorted(n for n in CASES if not n.startswith("dim_"))
 def test_matches_reference_sql_on_dirty_rows(spark, odd, name):
     query, sql = CASES[name]
     assert_same(query(spark, odd), odd, sql)
+
+
+def test_dimension_load_is_refused_on_a_repeated_key(spark, scratch):
+    import pytest
+
+    from paylens import schemas
+    from paylens.plans.facts import KeyViolationError, dim_stores, publish_dimension
+    from paylens.sources.store import TableStore
+
+    stores = spark.createDataFrame([(1, "a", None, None, None, None, None, 1), (1, "b", None, None, None, None, None, 2)], schemas.STORES)
+    with pytest.raises(KeyViolationError):
+        publish_dimension(spark, dim_stores(stores), "store_id", "dim_stores", scratch)
+    assert TableStore(spark, scratch).versions("dim_stores") == []
