@@ -6,9 +6,9 @@ Each run, for one batch (the first extract, then one per batch date in order):
 1. stage the batch with the fixed schema, card number and CVV dropped before any write;
 2. reject it when an id is NULL or repeated: no stored table changes;
 3. classify each batch row against the stored facts (inserted / updated / unchanged),
-   keep that classification as the run's change log, and write the new fact version;
-4. append the stores that now reach five transactions, ranking the whole fact table for
-   stores without a milestone yet, never revising a written milestone;
+   keep that classification as the run's change log, and write the touched buckets;
+4. append the stores that now reach five transactions, over all rows of stores without
+   a milestone yet, never revising a written milestone;
 5. rebuild the five marts from the stored tables;
 6. record the run (rows in, applied, inserted, updated, unchanged).
 
@@ -18,10 +18,13 @@ version for this run is already committed. Repeating a run, or resuming one that
 midway, therefore redoes only the missing steps and ends with the same tables as one
 clean run. Each step reads its inputs back from stored tables, which also cuts lineage.
 
-Scale: steps 3 and 4 read the whole fact table. The classification joins the batch with
-only the stored rows it touches (a semi join on the batch's ids, broadcast when the batch
-is small), and the rewrite is a left join against the batch's updates, so the large side
-is streamed once and not shuffled while the batch fits the broadcast threshold.
+Scale: the fact table is stored in buckets of consecutive transaction ids, and the
+current table is the newest committed copy of each bucket. A run reads and rewrites only
+the buckets its batch touches (ids are serial, so mostly the newest ones), classifying
+the batch against those rows with a semi join that broadcasts the batch when small.
+Milestones never scan the fact table: the candidate table keeps every timed row of each
+store without a milestone (at most four per store), and only those plus the run's
+inserted rows are ranked. The marts are rebuilt in full from the current buckets.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ from paylens.operators.keys import INSERTED, UNCHANGED, UPDATED, apply_outcomes,
 from paylens.plans import replay
 from paylens.plans.facts import enrich
 from paylens.plans.metrics import avg_amount_by_segment, device_share, top_products, top_stores
-from paylens.plans.milestones import avg_days_to_nth, store_milestones
+from paylens.plans.milestones import avg_days_to_nth
 from paylens.session import fresh_dir
 from paylens.sources.store import TableStore
 from paylens.sources.tables import read_batches, read_devices, read_stores, read_transactions
@@ -49,6 +52,12 @@ MILESTONE_TABLE = "transaction_rate"
 STAGING_TABLE = "staging_transactions"
 OUTCOME_TABLE = "batch_outcomes"
 RUN_TABLE = "load_runs"
+CANDIDATE_TABLE = "milestone_candidates"
+BUCKET_COLUMN = "id_bucket"
+# Transaction ids per fact bucket. Ids are serial, so new rows fill the newest buckets
+# and a run rewrites those plus the few older ones its re-sent rows touch.
+DEFAULT_BUCKET_WIDTH = 1 << 22
+CLOCK = "transaction_happened_at"
 CATCH_UP_TABLE = "staging_batches"
 FOLD_TABLE = "batch_history"
 EVENT_TABLE = "batch_events"
@@ -56,6 +65,11 @@ _TRIPLE = ("created_at", "amount", "status")
 
 STAGED = T.StructType([f for f in schemas.TRANSACTIONS.fields if f.name not in schemas.SENSITIVE_COLUMNS])
 
+# Every timed row of a store without a milestone (fewer than five per store).
+CANDIDATES = T.StructType(
+    [f for f in schemas.FACT_PUBLIC.fields if f.name in ("store_id", "customer_id", "transaction_id", CLOCK)]
+)
+
 STAGED_BATCHES = T.StructType(STAGED.fields + [T.StructField("batch_date", T.DateType(), True)])
 
 # One applied batch row of a catch-up: its outcome and the values before and after.
@@ -116,6 +130,7 @@ class IncrementalRefresh:
     warehouse: str
     devices: DataFrame
     stores: DataFrame
+    bucket_width: int = DEFAULT_BUCKET_WIDTH
 
     def __post_init__(self) -> None:
         self.store = TableStore(self.spark, self.warehouse)
@@ -123,6 +138,45 @@ class IncrementalRefresh:
     def ensure_tables(self) -> None:
         self.store.ensure(FACT_TABLE, schemas.FACT_PUBLIC)
         self.store.ensure(MILESTONE_TABLE, schemas.MILESTONES)
+        self.store.ensure(CANDIDATE_TABLE, CANDIDATES)
+
+    def _bucket(self, key: str = "transaction_id") -> F.Column:
+        return F.floor(F.col(key) / F.lit(self.bucket_width)).cast(T.LongType())
+
+    def _touched_buckets(self, ids: DataFrame) -> set[str]:
+        """Folder names of the fact buckets holding the given transaction ids.
+
+        One small row per touched bucket reaches the driver; the bucket count is bounded
+        by the id range divided by the bucket width.
+        """
+        rows = ids.select(self._bucket().alias("b")).where(F.col("b").isNotNull()).distinct().collect()
+        return {f"{BUCKET_COLUMN}={r['b']}" for r in rows}
+
+    def _write_fact(self, rows: DataFrame, v: str) -> None:
+        self.store.write_buckets(rows.withColumn(BUCKET_COLUMN, self._bucket()), FACT_TABLE, v, BUCKET_COLUMN)
+
+    def _advance_milestones(self, v: str, inserted: DataFrame) -> DataFrame:
+        """Append stores that reach five timed transactions; keep the rest as candidates.
+
+        `inserted` holds the rows this step inserted (store_id, customer_id,
+        transaction_id, transaction_happened_at, insert_run). A store without a milestone
+        has fewer than five timed rows, all kept in the candidate table, so candidates
+        plus new timed rows are every timed row of every unfinished store: the fact
+        table is never scanned. Milestones follow in closed form (`write_once_milestones`)
+        from each row's inserting run, stored candidates counting as run 0.
+        """
+        if not self.store.has(CANDIDATE_TABLE, v):
+            finished = self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, before=v)
+            stored = self.store.read(CANDIDATE_TABLE, CANDIDATES, before=v).withColumn("insert_run", F.lit(0))
+            new = inserted.where(F.col("store_id").isNotNull() & F.col(CLOCK).isNotNull()).select(
+                *CANDIDATES.names, F.col("insert_run").cast(T.IntegerType())
+            )
+            pool = exclude_finished(stored.unionByName(new), finished, "store_id")
+            if not self.store.has(MILESTONE_TABLE, v):
+                self.store.write(replay.write_once_milestones(pool), MILESTONE_TABLE, v)
+            now = self.store.read_version(MILESTONE_TABLE, v, schemas.MILESTONES).select("store_id")
+            self.store.write(pool.join(now, "store_id", "left_anti").select(*CANDIDATES.names), CANDIDATE_TABLE, v)
+        return self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, upto=v)
 
     def covered(self) -> set:
         """Batch dates with a recorded run (None stands for the first extract)."""
@@ -143,8 +197,9 @@ class IncrementalRefresh:
             self._record(v, batch_date, rows_in, False, {})
             return
         outcomes = self._upsert(v, staged)
-        fact = self.store.read_version(FACT_TABLE, v, schemas.FACT_PUBLIC)
-        milestones = self._milestones(v, fact, outcomes)
+        fact = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, upto=v)
+        inserted = outcomes.where(F.col("outcome") == INSERTED).withColumn("insert_run", F.lit(1))
+        milestones = self._advance_milestones(v, inserted)
         for name, build in MARTS.items():
             if not self.store.has(name, v):
                 self.store.write(build(fact, milestones), name, v)
@@ -219,7 +274,8 @@ class IncrementalRefresh:
         self.store.write(self.spark.createDataFrame(records, RUN_RECORD).coalesce(1), RUN_TABLE, v)
 
     def _catch_up_tables(self, v: str, versions: DataFrame) -> None:
-        prior = self.store.read(FACT_TABLE, schemas.FACT_PUBLIC, before=v)
+        touched = self._touched_buckets(versions.select(F.col("id").alias("transaction_id")))
+        prior = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, before=v)
         if not self.store.has(EVENT_TABLE, v):
             ids = versions.select(F.col("id").alias("transaction_id")).distinct()
             stored = replay.stored_as_versions(prior.join(ids, "transaction_id", "left_semi"))
@@ -234,8 +290,9 @@ class IncrementalRefresh:
             events = folded.events().join(F.broadcast(dates), "run_seq").select(*schemas.column_names(EVENTS))
             self.store.write(events, EVENT_TABLE, v)
         folded = replay.Replay(status=None, folded=self.spark.read.parquet(self.store.path_of(FOLD_TABLE, v)))
+        final = folded.stored_rows()
+        inserts = enrich(final.where(F.col("insert_run") > 0), self.devices, self.stores)
         if not self.store.has(FACT_TABLE, v):
-            final = folded.stored_rows()
             kept = final.where(F.col("insert_run") == 0).select(
                 F.col("id").alias("transaction_id"),
                 F.lit(True).alias("_touched"),
@@ -249,21 +306,9 @@ class IncrementalRefresh:
                     for c in schemas.column_names(schemas.FACT_PUBLIC)
                 ]
             )
-            inserts = enrich(final.where(F.col("insert_run") > 0).drop("insert_run"), self.devices, self.stores)
-            self.store.write(rewritten.unionByName(inserts), FACT_TABLE, v)
-        fact = self.store.read_version(FACT_TABLE, v, schemas.FACT_PUBLIC)
-        if not self.store.has(MILESTONE_TABLE, v):
-            finished = self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, before=v)
-            inserted = folded.stored_rows().where(F.col("insert_run") > 0).select(
-                F.col("id").alias("transaction_id"), "insert_run"
-            )
-            touched = fact.join(inserted, "transaction_id").select("store_id").distinct()
-            rows = exclude_finished(fact.join(touched, "store_id", "left_semi"), finished, "store_id")
-            with_run = rows.join(inserted, "transaction_id", "left").withColumn(
-                "insert_run", F.coalesce(F.col("insert_run"), F.lit(0))
-            )
-            self.store.write(replay.write_once_milestones(with_run), MILESTONE_TABLE, v)
-        milestones = self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, upto=v)
+            self._write_fact(rewritten.unionByName(inserts.drop("insert_run")), v)
+        fact = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, upto=v)
+        milestones = self._advance_milestones(v, inserts)
         for name, build in MARTS.items():
             if not self.store.has(name, v):
                 self.store.write(build(fact, milestones), name, v)
@@ -276,33 +321,19 @@ class IncrementalRefresh:
         return staged
 
     def _upsert(self, v: str, staged: DataFrame) -> DataFrame:
+        """Classify the batch against the buckets it touches and rewrite only those."""
+        touched = self._touched_buckets(staged.select(F.col("id").alias("transaction_id")))
+        prior = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, before=v)
         outcomes = self.store.read_version(OUTCOME_TABLE, v, OUTCOMES)
-        prior = self.store.read(FACT_TABLE, schemas.FACT_PUBLIC, before=v)
         if outcomes is None:
             batch = enrich(staged, self.devices, self.stores, keep_sensitive=False)
             classified = classify_batch(prior, batch, "transaction_id", schemas.UPDATABLE_COLUMNS)
             self.store.write(classified.select(*schemas.column_names(OUTCOMES)), OUTCOME_TABLE, v)
             outcomes = self.store.read_version(OUTCOME_TABLE, v, OUTCOMES)
         if not self.store.has(FACT_TABLE, v):
-            fact = apply_outcomes(prior, outcomes, "transaction_id", schemas.UPDATABLE_COLUMNS)
-            self.store.write(fact, FACT_TABLE, v)
+            self._write_fact(apply_outcomes(prior, outcomes, "transaction_id", schemas.UPDATABLE_COLUMNS), v)
         return outcomes
 
-    def _milestones(self, v: str, fact: DataFrame, outcomes: DataFrame) -> DataFrame:
-        """Append the stores that reach five transactions in this run.
-
-        Only inserted rows add to a store (updates never change its rows' store or time),
-        so only stores that received inserts can newly finish. Their whole history is
-        ranked; the fact scan reads four columns and the batch's store ids are broadcast
-        when small, so the window never sees untouched stores.
-        """
-        if not self.store.has(MILESTONE_TABLE, v):
-            finished = self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, before=v)
-            touched = outcomes.where(F.col("outcome") == INSERTED).select("store_id").distinct()
-            candidates = exclude_finished(fact.join(touched, "store_id", "left_semi"), finished, "store_id")
-            self.store.write(store_milestones(candidates), MILESTONE_TABLE, v)
-        return self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, upto=v)
-
     def _record(self, v: str, batch_date, rows_in: int, applied: bool, counts: dict) -> None:
         row = (
             batch_date,
@@ -315,7 +346,7 @@ class IncrementalRefresh:
         self.store.write(self.spark.createDataFrame([row], RUN_RECORD).coalesce(1), RUN_TABLE, v)
 
     def fact(self) -> DataFrame:
-        return self.store.read(FACT_TABLE, schemas.FACT_PUBLIC)
+        return self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC)
 
     def milestones(self) -> DataFrame:
         return self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES)
@@ -354,9 +385,10 @@ def incremental_refresh(
     devices: DataFrame,
     stores: DataFrame,
     warehouse: str,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> IncrementalRefresh:
     """Apply the first extract, then every batch date in order; completed runs are skipped."""
-    job = IncrementalRefresh(spark, warehouse, devices, stores)
+    job = IncrementalRefresh(spark, warehouse, devices, stores, bucket_width)
     job.ensure_tables()
     job.apply(None, extract)
     job.apply_batches(batches)

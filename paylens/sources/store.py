@@ -99,6 +99,41 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def write_buckets(self, df: DataFrame, table: str, version: str, column: str) -> str:
+        """Write `df` split into one folder per value of `column` (`<column>=<value>`).
+
+        A bucketed table's current state is, per bucket, the newest committed version
+        holding that bucket, so a version needs to hold only the buckets it changes.
+        """
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        path = f"{self.root}/{table}/{version}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        return path
+
+    def bucket_paths(self, table: str, before: str | None = None, upto: str | None = None) -> dict[str, str]:
+        """Newest committed folder of each bucket, by bucket folder name."""
+        out: dict[str, str] = {}
+        for version, path in self.versions(table):
+            if (before is not None and version >= before) or (upto is not None and version > upto):
+                continue
+            for child in self._children(path):
+                out[child] = f"{path}/{child}"
+        return out
+
+    def read_buckets(
+        self,
+        table: str,
+        schema: T.StructType,
+        names: set[str] | None = None,
+        before: str | None = None,
+        upto: str | None = None,
+    ) -> DataFrame:
+        """The current rows of a bucketed table, or of the buckets in `names` only."""
+        paths = [p for n, p in sorted(self.bucket_paths(table, before, upto).items()) if names is None or n in names]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def ensure(self, table: str, schema: T.StructType, version: str = "v=0-created") -> None:
         """Create the table empty when it has no committed version; keep existing rows."""
         if not self.versions(table):

@@ -48,7 +48,7 @@ def _sorted(df):
 
 def test_daily_job_matches_one_pass_history_and_reruns_cleanly(spark, scratch):
     extract, batches, devices, stores = _inputs(spark)
-    job = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/wh")
+    job = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/wh", bucket_width=2)
     history = replay.replay(extract, batches)
     want_fact = replay.final_fact(history, devices, stores, keep_sensitive=False).drop("insert_run")
     assert _sorted(job.fact()) == _sorted(want_fact)
@@ -60,7 +60,7 @@ def test_daily_job_matches_one_pass_history_and_reruns_cleanly(spark, scratch):
     assert [r.applied for r in job.runs().orderBy(F.col("batch_date").asc_nulls_first()).collect()] == [True, True, False, True]
     before = {t: _sorted(job.mart(t)) for t in ("top_10_stores", "avg_time_to_5_transactions")}
     fact_before = _sorted(job.fact())
-    again = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/wh")
+    again = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/wh", bucket_width=2)
     assert _sorted(again.fact()) == fact_before
     assert {t: _sorted(again.mart(t)) for t in before} == before
     assert again.runs().count() == 4
@@ -98,7 +98,7 @@ def test_full_refresh_writes_fact_and_answers_without_card_data(spark, scratch):
 
 
 def _one_run_at_a_time(spark, extract, batches, devices, stores, warehouse):
-    job = IncrementalRefresh(spark, warehouse, devices, stores)
+    job = IncrementalRefresh(spark, warehouse, devices, stores, bucket_width=3)
     job.ensure_tables()
     job.apply(None, extract)
     for d in sorted({r.batch_date for r in batches.select("batch_date").collect()}):
@@ -109,7 +109,7 @@ def _one_run_at_a_time(spark, extract, batches, devices, stores, warehouse):
 def test_catch_up_equals_one_run_at_a_time(spark, scratch):
     extract, batches, devices, stores = _inputs(spark)
     single = _one_run_at_a_time(spark, extract, batches, devices, stores, f"{scratch}/single")
-    together = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/together")
+    together = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/together", bucket_width=2)
     assert together.store.versions("staging_batches"), "the batches were applied as one catch-up"
     assert _sorted(together.fact()) == _sorted(single.fact())
     assert _sorted(together.milestones()) == _sorted(single.milestones())
@@ -139,3 +139,17 @@ def test_catch_up_resumes_from_its_staged_plan(spark, scratch):
     assert _sorted(resumed.fact()) == _sorted(clean.fact())
     assert _sorted(resumed.milestones()) == _sorted(clean.milestones())
     assert _sorted(resumed.runs()) == _sorted(clean.runs())
+
+
+def test_a_run_rewrites_only_the_buckets_it_touches(spark, scratch):
+    extract, batches, devices, stores = _inputs(spark)
+    job = IncrementalRefresh(spark, f"{scratch}/b", devices, stores, bucket_width=3)
+    job.ensure_tables()
+    job.apply(None, extract)
+    first = dt.date(2024, 2, 1)
+    job.apply(first, batches.where(F.col("batch_date") == F.lit(first)))
+    version_path = job.store.path_of("transactions", "v=2-2024-02-01")
+    written = sorted(job.store._children(version_path))
+    # The batch holds ids 7 (bucket 2) and 2 (bucket 0); bucket 1 (ids 3 to 5) is untouched.
+    assert written == ["id_bucket=0", "id_bucket=2"]
+    assert sorted(r.transaction_id for r in job.fact().collect()) == [1, 2, 3, 4, 5, 6, 7]
