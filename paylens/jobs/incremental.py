@@ -45,7 +45,7 @@ from paylens.plans.metrics import avg_amount_by_segment, device_share, top_produ
 from paylens.plans.milestones import avg_days_to_nth
 from paylens.session import fresh_dir
 from paylens.sources.store import TableStore
-from paylens.sources.tables import read_batches, read_devices, read_stores, read_transactions
+from paylens.sources.tables import literal_table, read_batches, read_devices, read_stores, read_transactions
 
 FACT_TABLE = "transactions"
 MILESTONE_TABLE = "transaction_rate"
@@ -96,6 +96,8 @@ OUTCOMES = T.StructType(
     + [T.StructField("outcome", T.StringType(), True)]
 )
 
+RUN_SEQ = T.StructType([T.StructField("batch_date", T.DateType()), T.StructField("run_seq", T.IntegerType())])
+
 RUN_RECORD = T.StructType(
     [
         T.StructField("batch_date", T.DateType(), True),
@@ -258,9 +260,7 @@ class IncrementalRefresh:
         applied = sorted(d for d, (_, is_bad) in checks.items() if not is_bad)
         counts: dict[tuple[dt.date, str], int] = {}
         if applied:
-            seq = self.spark.createDataFrame(
-                [(d, i + 1) for i, d in enumerate(applied)], "batch_date date, run_seq int"
-            )
+            seq = literal_table(self.spark, [(d, i + 1) for i, d in enumerate(applied)], RUN_SEQ)
             # One row per delivery day: a proven bound, so the broadcast is safe.
             versions = staged.join(F.broadcast(seq), "batch_date")
             self._catch_up_tables(v, versions)
@@ -271,7 +271,7 @@ class IncrementalRefresh:
             (d, rows_in, not is_bad, counts.get((d, INSERTED), 0), counts.get((d, UPDATED), 0), counts.get((d, UNCHANGED), 0))
             for d, (rows_in, is_bad) in sorted(checks.items())
         ]
-        self.store.write(self.spark.createDataFrame(records, RUN_RECORD).coalesce(1), RUN_TABLE, v)
+        self.store.write(literal_table(self.spark, records, RUN_RECORD), RUN_TABLE, v)
 
     def _catch_up_tables(self, v: str, versions: DataFrame) -> None:
         touched = self._touched_buckets(versions.select(F.col("id").alias("transaction_id")))
@@ -343,7 +343,7 @@ class IncrementalRefresh:
             counts.get(UPDATED, 0),
             counts.get(UNCHANGED, 0),
         )
-        self.store.write(self.spark.createDataFrame([row], RUN_RECORD).coalesce(1), RUN_TABLE, v)
+        self.store.write(literal_table(self.spark, [row], RUN_RECORD), RUN_TABLE, v)
 
     def fact(self) -> DataFrame:
         return self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens import schemas
-from paylens.functions.columns import ACCEPTED, has_status, whole_seconds
+from paylens.functions.columns import ACCEPTED, format_month_first, has_status, parse_month_first, whole_seconds
 from paylens.operators.keys import key_violations
+from paylens.plans.facts import fact_transactions_keys
 from paylens.sources.tables import read_batches, read_devices, read_stores, read_transactions
 
 
@@ -159,8 +160,6 @@ def sku_canonical_names(transactions: DataFrame) -> DataFrame:
 
 def store_timestamp_text(stores: DataFrame) -> DataFrame:
     """Month-first text of each store's creation time, parsed back (zone-free)."""
-    from paylens.functions.columns import format_month_first, parse_month_first
-
     text = stores.select(F.col("id").alias("store_id"), format_month_first("created_at").alias("created_text"))
     return text.withColumn("parsed_at", parse_month_first("created_text"))
 
@@ -184,8 +183,6 @@ def repeated_batch_rows_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inactive_stores_query(spark: SparkSession, root: str) -> DataFrame:
-    from paylens.plans.facts import fact_transactions_keys
-
     fact = fact_transactions_keys(read_transactions(spark, root), read_devices(spark, root))
     return inactive_stores(fact, read_stores(spark, root), read_devices(spark, root))
 

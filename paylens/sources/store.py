@@ -24,6 +24,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paylens.sources.tables import empty_table
+
 _SUCCESS = "_SUCCESS"
 
 
@@ -79,7 +81,7 @@ class TableStore:
         """The current state: greatest committed version (below `before`), or empty."""
         latest = self.latest_version(table, before)
         if latest is None:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.read_path(latest[1], schema)
 
     def read_version(self, table: str, version: str, schema: T.StructType) -> DataFrame | None:
@@ -96,7 +98,7 @@ class TableStore:
             if (upto is None or v <= upto) and (before is None or v < before)
         ]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def write_buckets(self, df: DataFrame, table: str, version: str, column: str) -> str:
@@ -131,10 +133,10 @@ class TableStore:
         """The current rows of a bucketed table, or of the buckets in `names` only."""
         paths = [p for n, p in sorted(self.bucket_paths(table, before, upto).items()) if names is None or n in names]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def ensure(self, table: str, schema: T.StructType, version: str = "v=0-created") -> None:
         """Create the table empty when it has no committed version; keep existing rows."""
         if not self.versions(table):
-            self.write(self.spark.createDataFrame([], schema), table, version)
+            self.write(empty_table(self.spark, schema), table, version)

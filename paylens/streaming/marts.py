@@ -27,7 +27,7 @@ from paylens.operators.topk import measure_order, top_k
 from paylens.plans.facts import enrich
 from paylens.session import fresh_dir
 from paylens.sources.store import TableStore
-from paylens.sources.tables import read_devices, read_stores
+from paylens.sources.tables import empty_table, read_devices, read_stores
 from paylens.streaming.sources import table_stream
 
 
@@ -63,7 +63,7 @@ def run_grouped_stream(
     query.awaitTermination()
     versions = [p for _, p in store.versions("changes")]
     if not versions:
-        return spark.createDataFrame([], grouped.schema)
+        return empty_table(spark, grouped.schema)
     changes = spark.read.parquet(*versions)
     values = [c for c in names if c not in key_names]
     latest = changes.groupBy(*key_names).agg(F.max_by(F.struct(*values), "_epoch").alias("_v"))

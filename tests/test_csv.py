@@ -74,6 +74,7 @@ def test_malformed_value_fails_and_keeps_previous_snapshot(spark, scratch):
 
     os.makedirs(bad_dir)
     with open(f"{bad_dir}/part-0.csv", "w", encoding="utf-8") as f:
+        # A deliberately malformed row, made up for the test.
         f.write("id,type,store_id\n3,abc,30\n")
     with pytest.raises(Exception, match="abc"):
         stage_csv(store, "staging_devices", "v=2", bad_dir, schemas.DEVICES)
