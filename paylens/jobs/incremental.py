@@ -9,7 +9,8 @@ Each run, for one batch (the first extract, then one per batch date in order):
    keep that classification as the run's change log, and write the touched buckets;
 4. append the stores that now reach five transactions, over all rows of stores without
    a milestone yet, never revising a written milestone;
-5. rebuild the five marts from the stored tables;
+5. update the accepted-row rollups from the touched buckets and rebuild the five marts
+   from them and the milestone table;
 6. record the run (rows in, applied, inserted, updated, unchanged).
 
 Tables live in a `TableStore`: every step writes a new version named by the run and is
@@ -24,7 +25,9 @@ the buckets its batch touches (ids are serial, so mostly the newest ones), class
 the batch against those rows with a semi join that broadcasts the batch when small.
 Milestones never scan the fact table: the candidate table keeps every timed row of each
 store without a milestone (at most four per store), and only those plus the run's
-inserted rows are ranked. The marts are rebuilt in full from the current buckets.
+inserted rows are ranked. The marts are rebuilt in full from small additive rollups
+(per store, SKU, segment and device type) that each run updates from its touched
+buckets alone.
 """
 
 from __future__ import annotations
@@ -41,7 +44,15 @@ from paylens import schemas
 from paylens.operators.keys import INSERTED, UNCHANGED, UPDATED, apply_outcomes, classify_batch, exclude_finished
 from paylens.plans import replay
 from paylens.plans.facts import enrich
-from paylens.plans.metrics import avg_amount_by_segment, device_share, top_products, top_stores
+from paylens.plans.metrics import (
+    ROLLUP_KEYS,
+    accepted_contributions,
+    avg_amount_from_rollup,
+    device_share_from_rollup,
+    merge_rollup,
+    top_products_from_rollup,
+    top_stores_from_rollup,
+)
 from paylens.plans.milestones import avg_days_to_nth
 from paylens.session import fresh_dir
 from paylens.sources.store import TableStore
@@ -109,14 +120,28 @@ RUN_RECORD = T.StructType(
     ]
 )
 
-# The marts rebuilt after every run, from the fact table and the milestone table.
-MARTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "top_10_stores": lambda fact, milestones: top_stores(fact),
-    "top_10_products": lambda fact, milestones: top_products(fact),
-    "avg_transaction_amount": lambda fact, milestones: avg_amount_by_segment(fact),
-    "transactions_per_device": lambda fact, milestones: device_share(fact),
-    "avg_time_to_5_transactions": lambda fact, milestones: avg_days_to_nth(milestones),
+# The marts rebuilt after every run: four from the accepted-row rollups, one from the
+# milestone table.
+MARTS: dict[str, Callable[[dict[str, DataFrame], DataFrame], DataFrame]] = {
+    "top_10_stores": lambda rollups, milestones: top_stores_from_rollup(rollups["store_totals"]),
+    "top_10_products": lambda rollups, milestones: top_products_from_rollup(rollups["sku_counts"]),
+    "avg_transaction_amount": lambda rollups, milestones: avg_amount_from_rollup(rollups["segment_sums"]),
+    "transactions_per_device": lambda rollups, milestones: device_share_from_rollup(rollups["device_counts"]),
+    "avg_time_to_5_transactions": lambda rollups, milestones: avg_days_to_nth(milestones),
 }
+CHANGE_TABLE = "mart_changes"
+_FACT_TYPES_ALL = {f.name: f.dataType for f in schemas.FACT_PUBLIC.fields}
+_MEASURES = [
+    T.StructField("rows", T.LongType(), True),
+    T.StructField("amount_sum", T.DecimalType(38, 0), True),
+    T.StructField("amounts", T.LongType(), True),
+]
+_ALL_KEYS = sorted({k for ks in ROLLUP_KEYS.values() for k in ks})
+CHANGES = T.StructType([T.StructField(k, _FACT_TYPES_ALL[k], True) for k in _ALL_KEYS] + _MEASURES)
+
+
+def rollup_schema(keys: tuple[str, ...]) -> T.StructType:
+    return T.StructType([T.StructField(k, _FACT_TYPES_ALL[k], True) for k in keys] + _MEASURES)
 
 
 def run_version(batch_date: dt.date | None) -> str:
@@ -198,13 +223,10 @@ class IncrementalRefresh:
         if bad_key:
             self._record(v, batch_date, rows_in, False, {})
             return
-        outcomes = self._upsert(v, staged)
-        fact = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, upto=v)
+        outcomes, touched = self._upsert(v, staged)
         inserted = outcomes.where(F.col("outcome") == INSERTED).withColumn("insert_run", F.lit(1))
         milestones = self._advance_milestones(v, inserted)
-        for name, build in MARTS.items():
-            if not self.store.has(name, v):
-                self.store.write(build(fact, milestones), name, v)
+        self._refresh_marts(v, touched, milestones)
         counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
         self._record(v, batch_date, rows_in, True, counts)
 
@@ -307,11 +329,40 @@ class IncrementalRefresh:
                 ]
             )
             self._write_fact(rewritten.unionByName(inserts.drop("insert_run")), v)
-        fact = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, upto=v)
         milestones = self._advance_milestones(v, inserts)
+        self._refresh_marts(v, touched, milestones)
+
+    def _refresh_marts(self, v: str, touched: set[str], milestones: DataFrame) -> None:
+        """Update the accepted-row rollups from the touched buckets, then rebuild the marts.
+
+        The rollups are additive, so the change is the new copy of the touched buckets
+        counted in and their previous copy counted out: untouched rows cancel, and the
+        fact table is never scanned as a whole. The marts are rewritten in full from the
+        (small) rollups and the milestone table.
+        """
+        if all(self.store.has(name, v) for name in MARTS):
+            return
+        if not self.store.has(CHANGE_TABLE, v):
+            before = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, before=v)
+            after = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, upto=v)
+            changes = accepted_contributions(after, 1).unionByName(accepted_contributions(before, -1))
+            net = changes.groupBy(*_ALL_KEYS).agg(
+                F.sum("rows").cast(T.LongType()).alias("rows"),
+                F.sum("amount_sum").cast(T.DecimalType(38, 0)).alias("amount_sum"),
+                F.sum("amounts").cast(T.LongType()).alias("amounts"),
+            )
+            self.store.write(net, CHANGE_TABLE, v)
+        changes = self.store.read_version(CHANGE_TABLE, v, CHANGES)
+        rollups = {}
+        for name, keys in ROLLUP_KEYS.items():
+            schema = rollup_schema(keys)
+            if not self.store.has(name, v):
+                current = self.store.read(name, schema, before=v)
+                self.store.write(merge_rollup(current, changes, keys), name, v)
+            rollups[name] = self.store.read_version(name, v, schema)
         for name, build in MARTS.items():
             if not self.store.has(name, v):
-                self.store.write(build(fact, milestones), name, v)
+                self.store.write(build(rollups, milestones), name, v)
 
     def _stage(self, v: str, rows: DataFrame) -> DataFrame:
         staged = self.store.read_version(STAGING_TABLE, v, STAGED)
@@ -320,7 +371,7 @@ class IncrementalRefresh:
             staged = self.store.read_version(STAGING_TABLE, v, STAGED)
         return staged
 
-    def _upsert(self, v: str, staged: DataFrame) -> DataFrame:
+    def _upsert(self, v: str, staged: DataFrame) -> tuple[DataFrame, set[str]]:
         """Classify the batch against the buckets it touches and rewrite only those."""
         touched = self._touched_buckets(staged.select(F.col("id").alias("transaction_id")))
         prior = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, before=v)
@@ -332,7 +383,7 @@ class IncrementalRefresh:
             outcomes = self.store.read_version(OUTCOME_TABLE, v, OUTCOMES)
         if not self.store.has(FACT_TABLE, v):
             self._write_fact(apply_outcomes(prior, outcomes, "transaction_id", schemas.UPDATABLE_COLUMNS), v)
-        return outcomes
+        return outcomes, touched
 
     def _record(self, v: str, batch_date, rows_in: int, applied: bool, counts: dict) -> None:
         row = (

@@ -485,3 +485,68 @@ WHERE p > 0 AND p < 1 AND n >= 20 AND (bad - n * p) / sqrt(n * p * (1 - p)) >= 3
 ABNORMAL_REFUSAL_DEVICES_SQL = abnormal_refusals_sql("device_id")
 ABNORMAL_REFUSAL_STORES_SQL = abnormal_refusals_sql("store_id")
 ABNORMAL_REFUSAL_OWNERS_SQL = abnormal_refusals_sql("customer_id")
+
+
+# ---------------------------------------------------------------------------------
+# Additive rollups: the accepted-row measures behind questions 1 to 4, kept per group so
+# a job can update them from changed rows instead of rescanning the fact table.
+
+ROLLUP_KEYS = {
+    "store_totals": ("store_id",),
+    "sku_counts": ("product_sku",),
+    "segment_sums": ("store_type", "store_country"),
+    "device_counts": ("device_type",),
+}
+
+
+def accepted_contributions(fact: DataFrame, sign: int, status: str = ACCEPTED) -> DataFrame:
+    """Each accepted row's contribution to the rollups, signed (+1 to add, -1 to remove)."""
+    keys = sorted({k for ks in ROLLUP_KEYS.values() for k in ks})
+    amount = F.col("transaction_amount").cast(T.DecimalType(38, 0))
+    return accepted_rows(fact, status).select(
+        *keys,
+        F.lit(sign).cast(T.LongType()).alias("rows"),
+        (amount * F.lit(sign)).cast(T.DecimalType(38, 0)).alias("amount_sum"),
+        F.when(amount.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast(T.LongType()).alias("amounts"),
+    )
+
+
+def merge_rollup(current: DataFrame, contributions: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rollup after adding signed contributions; groups left with no rows disappear."""
+    measures = [
+        F.sum("rows").cast(T.LongType()).alias("rows"),
+        F.sum("amount_sum").cast(T.DecimalType(38, 0)).alias("amount_sum"),
+        F.sum("amounts").cast(T.LongType()).alias("amounts"),
+    ]
+    delta = contributions.groupBy(*keys).agg(*measures)
+    return current.select(*keys, "rows", "amount_sum", "amounts").unionByName(delta).groupBy(*keys).agg(*measures).where(
+        F.col("rows") != 0
+    )
+
+
+def _rollup_total() -> F.Column:
+    # NULL when the group has no non-NULL amount, as a SUM over the rows would be.
+    return F.when(F.col("amounts") > 0, F.col("amount_sum").cast(T.LongType())).alias("total_amount")
+
+
+def top_stores_from_rollup(store_totals: DataFrame, k: int = 10) -> DataFrame:
+    return top_k(store_totals.select("store_id", _rollup_total()), measure_order("total_amount", ["store_id"]), k)
+
+
+def top_products_from_rollup(sku_counts: DataFrame, k: int = 10) -> DataFrame:
+    counts = sku_counts.select("product_sku", F.col("rows").alias("num_sold"))
+    return top_k(counts, measure_order("num_sold", ["product_sku"]), k)
+
+
+def avg_amount_from_rollup(segment_sums: DataFrame) -> DataFrame:
+    return segment_sums.select(
+        "store_type", "store_country", ratio_half_up("amount_sum", "amounts", 2, 12).alias("avg_amount")
+    )
+
+
+def device_share_from_rollup(device_counts: DataFrame) -> DataFrame:
+    counts = device_counts.select("device_type", F.col("rows").alias("num_transactions"))
+    total = counts.agg(F.sum("num_transactions")).scalar()
+    return counts.select("device_type", "num_transactions", total.alias("total_transactions")).withColumn(
+        "percent_transactions", ratio_half_up("num_transactions", "total_transactions", 2, 3)
+    )

@@ -153,3 +153,16 @@ def test_a_run_rewrites_only_the_buckets_it_touches(spark, scratch):
     # The batch holds ids 7 (bucket 2) and 2 (bucket 0); bucket 1 (ids 3 to 5) is untouched.
     assert written == ["id_bucket=0", "id_bucket=2"]
     assert sorted(r.transaction_id for r in job.fact().collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_marts_from_rollups_equal_marts_from_the_whole_fact(spark, scratch):
+    from paylens.plans import metrics, milestones
+
+    extract, batches, devices, stores = _inputs(spark)
+    job = _one_run_at_a_time(spark, extract, batches, devices, stores, f"{scratch}/m")
+    fact = job.fact()
+    assert _sorted(job.mart("top_10_stores")) == _sorted(metrics.top_stores(fact))
+    assert _sorted(job.mart("top_10_products")) == _sorted(metrics.top_products(fact))
+    assert _sorted(job.mart("avg_transaction_amount")) == _sorted(metrics.avg_amount_by_segment(fact))
+    assert _sorted(job.mart("transactions_per_device")) == _sorted(metrics.device_share(fact))
+    assert _sorted(job.mart("avg_time_to_5_transactions")) == _sorted(milestones.avg_days_to_nth(job.milestones()))
