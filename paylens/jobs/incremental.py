@@ -144,9 +144,13 @@ def rollup_schema(keys: tuple[str, ...]) -> T.StructType:
     return T.StructType([T.StructField(k, _FACT_TYPES_ALL[k], True) for k in keys] + _MEASURES)
 
 
-def run_version(batch_date: dt.date | None) -> str:
-    """Version name of a run; names sort in run order (the first extract first)."""
-    return "v=1-extract" if batch_date is None else f"v=2-{batch_date.isoformat()}"
+def run_label(batch_date: dt.date | None) -> str:
+    return "extract" if batch_date is None else batch_date.isoformat()
+
+
+def label_date(version: str) -> dt.date | None:
+    label = version.split("-", 1)[1]
+    return None if label == "extract" else dt.date.fromisoformat(label)
 
 
 @dataclass
@@ -212,13 +216,42 @@ class IncrementalRefresh:
     def done(self, batch_date: dt.date | None) -> bool:
         return batch_date in self.covered()
 
+    def _next_version(self, label: str) -> str:
+        """Version name of the next run: its place in application order, then its label.
+
+        Runs are named by the order they are applied in, not by batch date, so every
+        table's versions sort in application order even if a batch date arrives late.
+        """
+        return f"v={len(self.store.versions(RUN_TABLE)):08d}-{label}"
+
+    def resume_unfinished(self) -> None:
+        """Finish any run whose input is staged but whose record is missing.
+
+        Staging is a run's first write and its record the last, so this finds exactly the
+        runs that stopped midway; finishing them before anything else keeps a later run
+        from reading half-written state.
+        """
+        recorded = {v for v, _ in self.store.versions(RUN_TABLE)}
+        unfinished = sorted(
+            [(v, "run") for v, _ in self.store.versions(STAGING_TABLE) if v not in recorded]
+            + [(v, "catch_up") for v, _ in self.store.versions(CATCH_UP_TABLE) if v not in recorded]
+        )
+        for v, kind in unfinished:
+            if kind == "run":
+                self._run(v, label_date(v), self.store.read_version(STAGING_TABLE, v, STAGED))
+            else:
+                self._finish_catch_up(v)
+
     def apply(self, batch_date: dt.date | None, rows: DataFrame) -> None:
         """One run for the batch `rows` delivered on `batch_date` (None: the first extract)."""
-        v = run_version(batch_date)
+        self.ensure_tables()
+        self.resume_unfinished()
         if self.done(batch_date):
             return
-        self.ensure_tables()
-        staged = self._stage(v, rows)
+        v = self._next_version(run_label(batch_date))
+        self._run(v, batch_date, self._stage(v, rows))
+
+    def _run(self, v: str, batch_date: dt.date | None, staged: DataFrame) -> None:
         rows_in, bad_key = key_check(staged, "id")
         if bad_key:
             self._record(v, batch_date, rows_in, False, {})
@@ -237,7 +270,7 @@ class IncrementalRefresh:
         same fact, milestone and run tables as applying them one run at a time.
         """
         self.ensure_tables()
-        self.resume_catch_up()
+        self.resume_unfinished()
         covered = self.covered()
         dates = [d for d in batch_dates(batches) if d not in covered]
         if len(dates) == 1:
@@ -249,8 +282,8 @@ class IncrementalRefresh:
         """Apply several batch dates (`rows` carry `batch_date`) in one pass, as if each
         had its own run.
 
-        1. All pending rows are staged as one snapshot named by the last date; the
-           snapshot is also the plan a resumed catch-up finishes.
+        1. All pending rows are staged as one snapshot; the snapshot is also the plan a
+           resumed catch-up finishes (see `resume_unfinished`).
         2. One aggregation finds each date's row count and key violations; dates with a
            NULL or repeated id are rejected and contribute nothing.
         3. The applied rows, with the stored rows they touch as run-0 versions, are
@@ -260,17 +293,10 @@ class IncrementalRefresh:
            (a store finishes at the date that inserts its fifth timed row), the marts
            are rebuilt once, and one run record per date is written.
         """
-        v = run_version(max(dates))
-        if not self.store.has(CATCH_UP_TABLE, v):
-            self.store.write(rows.select(*schemas.column_names(STAGED_BATCHES)), CATCH_UP_TABLE, v)
+        v = self._next_version(run_label(max(dates)))
+        self.store.write(rows.select(*schemas.column_names(STAGED_BATCHES)), CATCH_UP_TABLE, v)
         self._finish_catch_up(v)
 
-    def resume_catch_up(self) -> None:
-        """Finish any catch-up whose staged plan is committed but whose runs are not."""
-        for v, _ in self.store.versions(CATCH_UP_TABLE):
-            if not self.store.has(RUN_TABLE, v):
-                self._finish_catch_up(v)
-
     def _finish_catch_up(self, v: str) -> None:
         staged = self.store.read_version(CATCH_UP_TABLE, v, STAGED_BATCHES)
         per_key = staged.groupBy("batch_date", F.col("id").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))

@@ -67,18 +67,26 @@ def test_daily_job_matches_one_pass_history_and_reruns_cleanly(spark, scratch):
 
 
 def test_daily_job_resumes_after_a_stop_midway(spark, scratch):
+    import pytest
+
     extract, batches, devices, stores = _inputs(spark)
     clean = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/clean")
     job = IncrementalRefresh(spark, f"{scratch}/resumed", devices, stores)
     job.ensure_tables()
     job.apply(None, extract)
-    # A run that stopped after staging and classifying, before the fact write.
+
+    def stop(*args):
+        raise RuntimeError("stopped after staging")
+
+    # A run that stops after staging its batch, before the upsert.
+    job._upsert = stop
     day = dt.date(2024, 2, 1)
-    v = "v=2-2024-02-01"
-    job._stage(v, batches.where(F.col("batch_date") == F.lit(day)))
+    with pytest.raises(RuntimeError):
+        job.apply(day, batches.where(F.col("batch_date") == F.lit(day)))
     resumed = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/resumed")
     assert _sorted(resumed.fact()) == _sorted(clean.fact())
     assert _sorted(resumed.milestones()) == _sorted(clean.milestones())
+    assert _sorted(resumed.runs()) == _sorted(clean.runs())
     assert _sorted(resumed.mart("top_10_products")) == _sorted(clean.mart("top_10_products"))
 
 
@@ -148,7 +156,7 @@ def test_a_run_rewrites_only_the_buckets_it_touches(spark, scratch):
     job.apply(None, extract)
     first = dt.date(2024, 2, 1)
     job.apply(first, batches.where(F.col("batch_date") == F.lit(first)))
-    version_path = job.store.path_of("transactions", "v=2-2024-02-01")
+    version_path = job.store.versions("transactions")[-1][1]
     written = sorted(job.store._children(version_path))
     # The batch holds ids 7 (bucket 2) and 2 (bucket 0); bucket 1 (ids 3 to 5) is untouched.
     assert written == ["id_bucket=0", "id_bucket=2"]

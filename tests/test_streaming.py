@@ -63,3 +63,37 @@ def test_stream_milestones_cover_the_same_stores(spark, sf001, scratch):
 def test_stream_milestones_equal_batch_when_rows_arrive_in_time_order(spark, sf001, scratch):
     got = stream_milestones(spark, _split_stream(spark, sf001, scratch, ordered=True), f"{scratch}/w")
     assert _rows(got) == _rows(milestones.store_milestones(transactions_flat_query(spark, sf001)))
+
+
+def test_continuous_refresh_survives_a_restart_between_file_waves(spark, sf0001, scratch):
+    from paylens.jobs.incremental import IncrementalRefresh
+    from paylens.plans import replay
+    from paylens.sources.tables import read_batches
+    from paylens.streaming.milestones import continuous_refresh
+
+    batches = read_batches(spark, sf0001)
+    days = sorted(r.batch_date for r in batches.select("batch_date").distinct().collect())
+    half = days[len(days) // 2]
+    inbox = f"{scratch}/inbox"
+    work = f"{scratch}/work"
+    job = IncrementalRefresh(spark, f"{work}/warehouse", read_devices(spark, sf0001), read_stores(spark, sf0001), bucket_width=512)
+    job.ensure_tables()
+    job.apply(None, read_transactions(spark, sf0001))
+    # Each wave's files hold whole batch dates, earliest first.
+    batches.where(F.col("batch_date") < F.lit(half)).coalesce(1).write.parquet(f"{inbox}/wave1")
+    stream1 = file_stream(spark, f"{inbox}/wave1", schemas.BATCHES)
+    continuous_refresh(spark, stream1, job, f"{work}/w1")
+    later = [d for d in days if d >= half]
+    for chunk in (later[: len(later) // 2], later[len(later) // 2 :]):
+        # Files arrive in date order, one after another, each holding whole dates.
+        batches.where(F.col("batch_date").isin(chunk)).coalesce(1).write.mode("append").parquet(f"{inbox}/wave2")
+        time.sleep(1.1)
+    stream2 = file_stream(spark, f"{inbox}/wave2", schemas.BATCHES, max_files_per_trigger=1)
+    restarted = IncrementalRefresh(spark, f"{work}/warehouse", read_devices(spark, sf0001), read_stores(spark, sf0001), bucket_width=512)
+    continuous_refresh(spark, stream2, restarted, f"{work}/w2")
+    # Replaying the first wave's stream on its own checkpoint applies nothing again.
+    continuous_refresh(spark, file_stream(spark, f"{inbox}/wave1", schemas.BATCHES), restarted, f"{work}/w1")
+    want = replay.transactions_incremental_query(spark, sf0001).drop("card_number", "cvv")
+    assert _rows(restarted.fact()) == _rows(want)
+    assert _rows(restarted.milestones()) == _rows(replay.time_to_nth_query(spark, sf0001))
+    assert restarted.runs().count() == len(days) + 1
