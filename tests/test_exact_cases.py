@@ -134,3 +134,25 @@ def test_daylight_saving_gap_does_not_change_days(spark):
 def test_transactions_on_unknown_devices_make_no_milestone(spark):
     rows = [(k, None, None, None, 1, "accepted", dt.datetime(2024, 1, 1)) for k in range(5)]
     assert milestones.store_milestones(_simple_fact(spark, rows)).count() == 0
+
+
+def test_scalar_building_blocks(spark):
+    from paylens.functions import (
+        coalesce_default,
+        exact_ratio,
+        null_if_zero,
+        parse_typed_timestamp,
+        round_half_up,
+    )
+
+    df = spark.createDataFrame([(29, 200, "3/24/2023 4:52:21"), (1, 0, "2023-03-24 04:52:21"), (None, 3, None)], "a long, b long, t string")
+    got = df.select(
+        round_half_up(exact_ratio("a", "b"), 2).alias("r"),
+        null_if_zero("b").alias("nz"),
+        coalesce_default("a", 0).alias("c"),
+        parse_typed_timestamp("t").alias("ts"),
+    ).collect()
+    assert [r.r for r in got] == [D("0.15"), None, None]
+    assert [r.nz for r in got] == [200, None, 3]
+    assert [r.c for r in got] == [29, 1, 0]
+    assert [r.ts for r in got] == [dt.datetime(2023, 3, 24, 4, 52, 21)] * 2 + [None]
