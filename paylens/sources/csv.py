@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paylens import schemas
 from paylens.sources.store import TableStore
+from paylens.sources.tables import Extracts
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _NULL_MARKER = "\u0000null\u0000"
@@ -68,3 +70,17 @@ def stage_csv(store: TableStore, table: str, version: str, path: str, schema: T.
     its attempt is never committed, and the previous snapshot stays the current one.
     """
     return store.write(load_csv(store.spark, path, schema), table, version)
+
+
+def read_csv_extracts(spark: SparkSession, folder: str) -> Extracts:
+    """The three extracts from CSV folders `<folder>/<table>`, with their fixed schemas.
+
+    Values are parsed as a job reads them, so only the columns it uses are checked; stage
+    the folders first (`stage_csv`) to check every value before a job runs.
+    """
+    base = folder.rstrip("/")
+    return Extracts(
+        transactions=load_csv(spark, f"{base}/staging_transactions", schemas.TRANSACTIONS),
+        devices=load_csv(spark, f"{base}/staging_devices", schemas.DEVICES),
+        stores=load_csv(spark, f"{base}/staging_stores", schemas.STORES),
+    )

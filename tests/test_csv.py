@@ -88,3 +88,17 @@ def test_jdbc_key_slices_cover_the_range_once():
         slices = key_slices(lo, hi, n)
         covered = [k for a, b in slices for k in range(a, b)]
         assert covered == list(range(lo, hi + 1))
+
+
+def test_full_refresh_from_csv_equals_full_refresh_from_parquet(spark, sf0001, scratch):
+    from paylens.jobs.full_refresh import full_refresh
+    from paylens.sources.csv import read_csv_extracts
+    from paylens.sources.tables import read_extracts
+
+    export_tables(spark, sf0001, f"{scratch}/csv")
+    from_csv = full_refresh(spark, read_csv_extracts(spark, f"{scratch}/csv"), f"{scratch}/a")
+    from_parquet = full_refresh(spark, read_extracts(spark, sf0001), f"{scratch}/b")
+    for table in ("transactions", "top_10_stores", "avg_transaction_amount", "avg_time_to_5_transactions"):
+        a = spark.read.parquet(from_csv.latest_version(table)[1])
+        b = spark.read.parquet(from_parquet.latest_version(table)[1])
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
