@@ -43,3 +43,10 @@ def round_trip_counts(spark: SparkSession, root: str, folders: dict[str, str]) -
 def extract_to_csv_query(spark: SparkSession, root: str) -> DataFrame:
     folders = export_tables(spark, root, fresh_dir(spark, "csv_export"))
     return round_trip_counts(spark, root, folders)
+
+
+# Reference SQL (DuckDB): every exported table reads back with all of its rows.
+EXTRACT_TO_CSV_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_written, count(*) AS rows_read FROM {name}"
+    for name in EXPORTED_TABLES
+)

@@ -102,3 +102,11 @@ def test_full_refresh_from_csv_equals_full_refresh_from_parquet(spark, sf0001, s
         a = spark.read.parquet(from_csv.latest_version(table)[1])
         b = spark.read.parquet(from_parquet.latest_version(table)[1])
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_extract_to_csv_matches_its_reference_sql(spark, sf001):
+    from oracle import assert_same
+
+    from paylens.plans.exports import EXTRACT_TO_CSV_SQL, extract_to_csv_query
+
+    assert_same(extract_to_csv_query(spark, sf001), sf001, EXTRACT_TO_CSV_SQL)
