@@ -184,7 +184,10 @@ class IncrementalRefresh:
         return {f"{BUCKET_COLUMN}={r['b']}" for r in rows}
 
     def _write_fact(self, rows: DataFrame, v: str) -> None:
-        self.store.write_buckets(rows.withColumn(BUCKET_COLUMN, self._bucket()), FACT_TABLE, v, BUCKET_COLUMN)
+        """Write rows into their buckets, each bucket's rows gathered in one task first,
+        so a bucket gets its files from one writer instead of a file from every task."""
+        bucketed = rows.withColumn(BUCKET_COLUMN, self._bucket())
+        self.store.write_buckets(bucketed.repartition(F.col(BUCKET_COLUMN)), FACT_TABLE, v, BUCKET_COLUMN)
 
     def _advance_milestones(self, v: str, inserted: DataFrame) -> DataFrame:
         """Append stores that reach five timed transactions; keep the rest as candidates.
