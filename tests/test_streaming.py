@@ -97,3 +97,13 @@ def test_continuous_refresh_survives_a_restart_between_file_waves(spark, sf0001,
     assert _rows(restarted.fact()) == _rows(want)
     assert _rows(restarted.milestones()) == _rows(replay.time_to_nth_query(spark, sf0001))
     assert restarted.runs().count() == len(days) + 1
+
+
+def test_single_file_stream_milestones_match_the_batch_sql(spark, sf001):
+    from oracle import assert_same
+
+    from paylens.plans.milestones import STORE_MILESTONES_SQL
+    from paylens.streaming.milestones import stream_milestones_query
+
+    # One file arrives as one micro-batch, so the result is the from-scratch milestones.
+    assert_same(stream_milestones_query(spark, sf001), sf001, STORE_MILESTONES_SQL)
