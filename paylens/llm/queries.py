@@ -2,16 +2,58 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paylens.llm import decontamination
+from paylens.llm import decontamination, importance, pieces, secret_scan, site_boilerplate, token_ledger
+from paylens.session import fresh_dir
+from paylens.sources.store import TableStore
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents drawn because they read like the good labelled ones, with their weights."""
+    return importance.sampled_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def secrets_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its credentials; a source's documents of one language count as a repository."""
+    docs = _table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, repository=F.concat_ws("/", "source", "lang"))
+    return secret_scan.secret_report(found)
+
+
+def sentencepiece_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SentencePiece ids and whether they decode to the same text."""
+    return pieces.token_rows(_table(spark, folder, "documents"), pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model")))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it repeats benchmark items, and which ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return decontamination.contamination_report(decontamination.benchmark_matches(docs, _table(spark, folder, "benchmark")))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals after two batches: all documents come in, then the repeated ones go."""
+    docs = _table(spark, folder, "documents")
+    ledger = token_ledger.TokenLedger(TableStore(spark, fresh_dir(spark, "token-ledger")))
+    count = token_ledger.byte_pair_counter(tokenizer_file("byte_bpe_50k.tiktoken"))
+    ledger.apply("1-load", docs, "byte_bpe_50k", count)
+    ledger.apply("2-repeats", token_ledger.repeated_documents(docs), "byte_bpe_50k", count)
+    return ledger.totals()
+
+
+def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without the lines that recur across sites; a document's source is its site."""
+    return site_boilerplate.remove_boilerplate(_table(spark, folder, "documents"))
