@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm import decontamination, importance, pieces, secret_scan, site_boilerplate, token_ledger
+from paylens.llm import (
+    bit_sliced,
+    decontamination,
+    importance,
+    pieces,
+    repeated_passages,
+    secret_scan,
+    similar_documents,
+    site_boilerplate,
+    token_ledger,
+)
 from paylens.session import fresh_dir
 from paylens.sources.store import TableStore
 
@@ -26,6 +36,12 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     return importance.sampled_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words repeat an earlier document's passages, and a digest of the rest."""
+    kept = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secrets_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its credentials; a source's documents of one language count as a repository."""
     docs = _table(spark, folder, "documents")
@@ -33,11 +49,22 @@ def secrets_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.secret_report(found)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for each one whose id is divisible by 20."""
+    vectors = bit_sliced.quantise(_table(spark, folder, "embeddings"))
+    return bit_sliced.top_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def sentencepiece_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SentencePiece ids and whether they decode to the same text."""
     return pieces.token_rows(_table(spark, folder, "documents"), pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model")))
 
 
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of its shingles and the group of similar documents it is in."""
+    return similar_documents.similar_groups(_table(spark, folder, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much of it repeats benchmark items, and which ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")

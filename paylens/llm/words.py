@@ -81,10 +81,12 @@ class Words:
 
     def windows(self, length: int, base: int = 0xD6E8FEB86659FD93) -> tuple[np.ndarray, np.ndarray]:
         """Start word and hash of every window of `length` consecutive words of one text."""
-        last = np.repeat(self.first[1:], self.counts)
-        starts = np.flatnonzero(np.arange(len(self.hashes)) + length <= last)
+        starts = self.window_starts(length)
         return starts, self.hash_windows(starts, length, base)
 
+    def window_starts(self, length: int) -> np.ndarray:
+        return np.flatnonzero(np.arange(len(self.hashes)) + length <= np.repeat(self.first[1:], self.counts))
+
     def hash_windows(self, starts: np.ndarray, length: int, base: int = 0xD6E8FEB86659FD93) -> np.ndarray:
         total = np.zeros(len(starts), np.uint64)
         for k in range(length):
