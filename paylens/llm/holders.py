@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from paylens.llm.words import mix
 
 #: `settled` lists the keys for which a smaller document of the same block was found.
-HOLDERS = "key long, check long, doc long, many boolean, settled array<long>"
+HOLDERS = "key long, check int, doc long, many boolean, settled array<long>"
 
 
 def block_holders(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-    """Rows of HOLDERS for the keys of one block; equal keys have equal `checks` too."""
+    """Rows of HOLDERS for the keys of one block; equal keys have equal `checks` too.
+
+    Rows are in order of their documents, which repeat and so compress well in a shuffle.
+    """
+    checks = (checks >> np.uint64(32)).astype(np.uint32).view(np.int32)
     order = np.lexsort((docs, checks, keys))
-    keys, checks, docs = keys[order].view(np.int64), checks[order].view(np.int64), docs[order]
+    keys, checks, docs = keys[order].view(np.int64), checks[order], docs[order]
     opens = np.ones(len(keys), bool)
     opens[1:] = (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])
     first = np.flatnonzero(opens)
@@ -29,6 +33,9 @@ def block_holders(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> pa.
     later = docs != np.repeat(docs[first], last - first + 1)
     later[1:] &= opens[1:] | (docs[1:] != docs[:-1])
 
+    many = docs[first] != docs[last]
+    order = np.argsort(docs[first], kind="stable")
+    first, many = first[order], many[order]
     by_doc = np.flatnonzero(later)
     by_doc = by_doc[np.argsort(docs[by_doc], kind="stable")]
     owners, begins = np.unique(docs[by_doc], return_index=True)
@@ -38,9 +45,9 @@ def block_holders(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> pa.
     return pa.record_batch(
         {
             "key": np.concatenate([keys[first], mix(owners.view(np.uint64)).view(np.int64)]),
-            "check": np.concatenate([checks[first], np.zeros(m, np.int64)]),
+            "check": np.concatenate([checks[first], np.zeros(m, np.int32)]),
             "doc": np.concatenate([docs[first], owners]),
-            "many": np.concatenate([docs[first] != docs[last], np.zeros(m, bool)]),
+            "many": np.concatenate([many, np.zeros(m, bool)]),
             "settled": settled,
         }
     )
