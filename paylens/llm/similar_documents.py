@@ -5,9 +5,10 @@ more partitions than two linked sets can have differences, and at least one fill
 is the same in both: the subsets of partitions that must match are single ones, which costs
 the fewest signatures. Sets of neighbouring sizes use the same number of partitions.
 
-Documents that share a signature are only candidates. Each is compared with the smallest
-document of its signature, which settles groups of copies with one comparison a copy; what
-then still shares a signature across two groups is compared pair by pair.
+Documents that share signatures are only candidates, and only if they share as many as linked
+sets must. Each is compared with the smallest document of its signatures, which settles groups
+of copies with a few comparisons a copy; what then still shares enough signatures across two
+groups is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -62,15 +63,18 @@ def _sums(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def signatures(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """Text and signature of every filled partition of every set.
+def signatures(
+    owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int = PERCENT
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and signature of every filled partition of every set, and how many a linked set shares at least.
 
-    A set also takes part in the next size class if a linked set can lie there. A set that
-    fills no more partitions than it may have differences gets one signature for all such.
+    A set also takes part in the next size class if a linked set can lie there. One difference
+    spoils one partition, so linked sets share all but as many as they can have differences. A
+    set that fills no more partitions than that gets one signature for all such.
     """
     rate = (100 - percent) / (100 + percent)
     own, largest = np.searchsorted(SIZES, sizes, side="right") - 1, sizes * 100 // percent
-    texts, keys = [], []
+    texts, keys, needs = [], [], []
     for step in (0, 1):
         size_class = own + step
         there = (sizes > 0) & (np.searchsorted(SIZES, largest, side="right") - 1 >= size_class)
@@ -86,10 +90,13 @@ def signatures(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent
         texts.append(text)
         keys.append(mix(total[filled] + mix(((filled - offset[text]) * 64 + size_class[text]).astype(np.uint64))))
         differences = np.floor((sizes + np.minimum(top, largest)) * rate + 1e-9)
-        few = np.flatnonzero(there & (np.bincount(text, minlength=len(sizes)) <= differences))
+        need = (np.bincount(text, minlength=len(sizes)) - differences).astype(np.int32)
+        needs.append(np.maximum(need[text], 1))
+        few = np.flatnonzero(there & (need < 1))
         texts.append(few)
         keys.append(mix(size_class[few].astype(np.uint64)))
-    return np.concatenate(texts), np.concatenate(keys)
+        needs.append(np.ones(len(few), np.int32))
+    return np.concatenate(texts), np.concatenate(keys), np.concatenate(needs)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,25 +117,32 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stands = np.zeros(len(block), bool)
         stands[np.unique(digests, axis=0, return_index=True)[1]] = True
         mine = stands[owner]
-        text, keys = signatures(owner[mine], hashes[mine], np.where(stands, sizes, 0))
+        text, keys, needs = signatures(owner[mine], hashes[mine], np.where(stands, sizes, 0))
         order = np.lexsort((text, keys))
-        text, keys = text[order], keys[order]
+        text, keys, needs = text[order], keys[order], needs[order]
         first = np.ones(len(keys), bool)
         first[1:] = keys[1:] != keys[:-1]
         leader = text[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
         more = np.zeros(len(keys), bool)
         more[:-1] = first[:-1] & ~first[1:]
-        yield pa.record_batch({"key": keys.view(np.int64), "doc": docs[text], "leader": pa.array(docs[leader], mask=first), "more": more})
+        order = np.argsort(text, kind="stable")  # repeated documents compress well in a shuffle
+        columns = {"key": keys.view(np.int64), "doc": docs[text], "need": needs, "leader": docs[leader], "more": more}
+        columns = {name: values[order] for name, values in columns.items()}
+        yield pa.record_batch(columns | {"leader": pa.array(columns["leader"], mask=first[order])})
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
     """Documents (`doc`) that share a signature (`key`) with others, each with a smaller or equal `leader`."""
-    signed = rows.mapInArrow(_sign, "key long, doc long, leader long, more boolean")
+    signed = rows.mapInArrow(_sign, "key long, doc long, need int, leader long, more boolean")
     # what a block settled stays where it is dealt; only a block's smallest documents meet by key
-    alone = F.when(F.col("leader").isNull(), F.col("key")).otherwise(F.xxhash64("key", "doc"))
+    settled = F.col("leader").isNotNull()
+    dealt = signed.select(
+        F.when(settled, F.xxhash64("key", "doc")).otherwise(F.col("key")).alias("meet"), F.when(settled, F.col("key")).alias("key"), "doc", "need", "leader", "more"
+    )
     same = Window.partitionBy("meet")
-    asked = signed.withColumn("meet", alone).withColumns({"least": F.min("doc").over(same), "n": F.count("*").over(same), "any": F.max("more").over(same)})
-    return asked.where(F.col("leader").isNotNull() | (F.col("n") > 1) | F.col("any")).select("key", "doc", F.coalesce("leader", "least").alias("leader"))
+    asked = dealt.withColumns({"least": F.min("doc").over(same), "n": F.count("*").over(same), "any": F.max("more").over(same)})
+    shared = asked.where(settled | (F.col("n") > 1) | F.col("any"))
+    return shared.select(F.coalesce("key", "meet").alias("key"), "doc", F.coalesce("leader", "least").alias("leader"), "need")
 
 
 def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -194,8 +208,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return frame.join(known, column, "left").withColumn(column, F.coalesce("_first", column)).drop("_first")
 
     candidates = store(of_first(of_first(_candidates(rows), "doc"), "leader").where("doc is not null").distinct(), "candidates")
-    tried = candidates.where(F.col("doc") != F.col("leader")).select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
-    tried = store(tried, "tried-pairs")
+    tried = store(_often_together(candidates.where("doc != leader"), "doc", "leader"), "tried-pairs")
     links = store(_linked(rows, tried, percent), "links")
 
     rest = store(_pairs_across(candidates, components(links)).join(tried, ["a", "b"], "left_anti"), "pairs-across")
@@ -207,21 +220,27 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return joined.select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
+def _often_together(pairs: DataFrame, x: str, y: str) -> DataFrame:
+    """Pairs `a`, `b` that come with as many signatures (rows) as linked sets share at least."""
+    counted = pairs.groupBy(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).agg(F.count("*").alias("n"), F.min("need").alias("need"))
+    return counted.where("n >= need").select("a", "b")
+
+
 def _pairs_across(candidates: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a signature and are in different groups so far.
+    """Pairs that share enough signatures and are in different groups so far.
 
     Only documents outside the group that is most frequent under a signature look for
     partners, so a large group of copies isn't paired with itself.
     """
-    members = candidates.select("key", F.explode(F.array("doc", "leader")).alias("doc")).distinct()
-    placed = members.join(groups, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
+    members = candidates.select("key", "doc", "need").distinct()
+    placed = members.join(groups, "doc", "left").select("key", "doc", "need", F.coalesce("component", "doc").alias("component"))
     placed = store(placed, "placed")
     counted = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = counted.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
     there = store(placed.join(mixed.select("key", "main"), "key"), "mixed-signatures")
     asking = there.where("component != main").select("key", F.col("doc").alias("x"), F.col("component").alias("own"))
     partners = asking.join(there, "key").where((F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("doc"))))
-    return partners.select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
+    return _often_together(partners, "x", "doc")
 
 
 def remove_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
