@@ -17,23 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.llm.storage import store
-from paylens.llm.words import LETTERS_AND_DIGITS, NOT_SPACE, split_words, text_blocks
+from paylens.llm.words import NOT_SPACE, split_words, text_blocks
 
 BUCKETS = 1 << 18
 #: Labelled documents that the models and the cut are fitted on, at most.
 LABELLED = 20_000
 #: Occurrences in the target that every bucket has on top of those counted.
-SMOOTHING = 30.0
+SMOOTHING = 10.0
 #: Share of good labelled documents whose log weight may lie below what is kept.
-GOOD_LOST = 0.002
+GOOD_LOST = 0.005
 
 
 def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text and bucket of every n-gram: single words without punctuation, and pairs with it."""
-    single, written = split_words(texts, LETTERS_AND_DIGITS, lower=True), split_words(texts, NOT_SPACE, lower=True)
-    starts, pairs = written.windows(2)
-    hashes = np.concatenate([single.hashes, pairs]) % np.uint64(BUCKETS)
-    return np.concatenate([single.texts, written.texts[starts]]), hashes.astype(np.int64)
+    """Text and bucket of every n-gram: single words and pairs, with their punctuation."""
+    words = split_words(texts, NOT_SPACE, lower=True)
+    starts, pairs = words.windows(2)
+    hashes = np.concatenate([words.windows(1)[1], pairs]) % np.uint64(BUCKETS)
+    return np.concatenate([words.texts, words.texts[starts]]), hashes.astype(np.int64)
 
 
 def labelled_sample(labels: DataFrame, most: int = LABELLED) -> dict[int, tuple[bool, bool]]:

@@ -8,7 +8,7 @@ the fewest signatures. Sets of neighbouring sizes use the same number of partiti
 Documents that share signatures are only candidates, and only if they share as many as linked
 sets must. Each is compared with the smallest document of its signatures, which settles groups
 of copies with a few comparisons a copy; what then still shares enough signatures across two
-groups is compared pair by pair.
+groups is compared with one document of the larger group, and at last pair by pair.
 """
 
 from __future__ import annotations
@@ -208,38 +208,60 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return frame.join(known, column, "left").withColumn(column, F.coalesce("_first", column)).drop("_first")
 
     candidates = store(of_first(of_first(_candidates(rows), "doc"), "leader").where("doc is not null").distinct(), "candidates")
-    tried = store(_often_together(candidates.where("doc != leader"), "doc", "leader"), "tried-pairs")
+    # a document meets one leader under some signatures and another one under others
+    tried = store(_often_together(candidates.where("doc != leader"), "doc", "leader", part=4), "tried-pairs")
     links = store(_linked(rows, tried, percent), "links")
 
-    rest = store(_pairs_across(candidates, components(links)).join(tried, ["a", "b"], "left_anti"), "pairs-across")
-    if not rest.isEmpty():
-        links = links.unionByName(store(_linked(rows, rest, percent), "links"))
+    while True:
+        mixed = _mixed_signatures(candidates, components(links))
+        heads = store(_pairs_with_heads(mixed).join(tried, ["a", "b"], "left_anti"), "tried-pairs")
+        found = store(_linked(rows, heads, percent), "links")
+        tried, links = tried.unionByName(heads), links.unionByName(found)
+        if found.isEmpty():
+            break
+    rest = store(_pairs_across(mixed).join(tried, ["a", "b"], "left_anti"), "pairs-across")
+    links = links.unionByName(store(_linked(rows, rest, percent), "links"))
     copies = stands.select(F.col("first").alias("a"), F.col("doc").alias("b"))
     groups = components(links.unionByName(copies))
     joined = described.join(groups, "doc", "left")
     return joined.select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
-def _often_together(pairs: DataFrame, x: str, y: str) -> DataFrame:
-    """Pairs `a`, `b` that come with as many signatures (rows) as linked sets share at least."""
+def _often_together(pairs: DataFrame, x: str, y: str, part: int = 1) -> DataFrame:
+    """Pairs `a`, `b` that come with as many signatures (rows) as linked sets share at least, or a `part` of them."""
     counted = pairs.groupBy(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).agg(F.count("*").alias("n"), F.min("need").alias("need"))
-    return counted.where("n >= need").select("a", "b")
+    return counted.where(F.col("n") * part >= F.col("need")).select("a", "b")
 
 
-def _pairs_across(candidates: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share enough signatures and are in different groups so far.
+def _mixed_signatures(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Documents by signature, with their group so far, where a signature has several groups.
 
-    Only documents outside the group that is most frequent under a signature look for
-    partners, so a large group of copies isn't paired with itself.
+    `main` is the group with the most documents under the signature, `head` its smallest one there.
     """
     members = candidates.select("key", "doc", "need").distinct()
     placed = members.join(groups, "doc", "left").select("key", "doc", "need", F.coalesce("component", "doc").alias("component"))
     placed = store(placed, "placed")
-    counted = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = counted.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    there = store(placed.join(mixed.select("key", "main"), "key"), "mixed-signatures")
-    asking = there.where("component != main").select("key", F.col("doc").alias("x"), F.col("component").alias("own"))
-    partners = asking.join(there, "key").where((F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("doc"))))
+    counted = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("doc").alias("least"))
+    largest = F.max_by(F.struct("component", "least"), F.struct("n", "component")).alias("main")
+    mixed = counted.groupBy("key").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    return store(placed.join(mixed.select("key", F.col("main.component").alias("main"), F.col("main.least").alias("head")), "key"), "mixed-signatures")
+
+
+def _pairs_with_heads(mixed: DataFrame) -> DataFrame:
+    """For each document and large group that may be linked, the document of the group to try first."""
+    met = mixed.where("component != main").groupBy("doc", "main", "head").agg(F.count("*").alias("n"), F.min("need").alias("need"))
+    best = met.groupBy("doc", "main").agg(F.max_by("head", F.struct("n", "head")).alias("head"), F.sum("n").alias("n"), F.min("need").alias("need"))
+    return best.where("n >= need").select(F.least("doc", "head").alias("a"), F.greatest("doc", "head").alias("b")).distinct()
+
+
+def _pairs_across(mixed: DataFrame) -> DataFrame:
+    """Pairs that share enough signatures and are in different groups so far.
+
+    Only documents outside the main group of a signature look for partners, so a large group
+    of copies isn't paired with itself.
+    """
+    asking = mixed.where("component != main").select("key", F.col("doc").alias("x"), F.col("component").alias("own"))
+    partners = asking.join(mixed, "key").where((F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("doc"))))
     return _often_together(partners, "x", "doc")
 
 
