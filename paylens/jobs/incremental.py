@@ -269,18 +269,24 @@ class IncrementalRefresh:
     def apply_batches(self, batches: DataFrame) -> None:
         """Apply every batch date of `batches` (rows with `batch_date`) not yet applied.
 
-        Several pending dates are applied together (see `catch_up`), which leaves the
-        same fact, milestone and run tables as applying them one run at a time.
+        Pending dates are applied together (see `catch_up`), which leaves the same fact,
+        milestone and run tables as applying them one run at a time.
         """
         self.ensure_tables()
         self.resume_unfinished()
         covered = self.covered()
         dates = [d for d in batch_dates(batches) if d not in covered]
-        if len(dates) == 1:
-            self.apply(dates[0], batches.where(F.col("batch_date") == F.lit(dates[0])))
-        elif dates:
+        if dates:
             self.catch_up(dates, batches.where(F.col("batch_date").isin(dates)))
 
+    def apply_arrivals(self, rows: DataFrame) -> None:
+        """Apply rows that were never applied before, also those of dates that had a run."""
+        self.ensure_tables()
+        self.resume_unfinished()
+        dates = batch_dates(rows)
+        if dates:
+            self.catch_up(dates, rows)
+
     def catch_up(self, dates: list[dt.date], rows: DataFrame) -> None:
         """Apply several batch dates (`rows` carry `batch_date`) in one pass, as if each
         had its own run.

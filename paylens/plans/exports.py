@@ -23,17 +23,24 @@ def export_tables(spark: SparkSession, root: str, out_root: str) -> dict[str, st
 
 
 def round_trip_counts(spark: SparkSession, root: str, folders: dict[str, str]) -> DataFrame:
-    """table_name, rows_written (rows in the source) and rows_read (rows read back)."""
+    """table_name, rows_written (rows in the source) and rows_read (rows read back).
+
+    Every value is parsed and goes into a checksum; a table that reads back with other
+    values fails the query.
+    """
     parts = []
     for name, folder in folders.items():
         schema = schemas.EXTRACT_SCHEMAS[name]
-        # One aggregate over both sides: each row counts toward its side's column.
-        source = read_table(spark, root, name, schema).select(F.lit(1).alias("_w"), F.lit(0).alias("_r"))
-        back = load_csv(spark, folder, schema).select(F.lit(0).alias("_w"), F.lit(1).alias("_r"))
+        nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in schemas.column_names(schema)])
+        row = F.xxhash64(nulls, *schemas.column_names(schema)).cast("decimal(38,0)")
+        source = read_table(spark, root, name, schema).select(F.lit(1).alias("_w"), F.lit(0).alias("_r"), row.alias("_sum"))
+        back = load_csv(spark, folder, schema).select(F.lit(0).alias("_w"), F.lit(1).alias("_r"), (-row).alias("_sum"))
         counts = source.unionByName(back).agg(
-            F.sum("_w").cast("long").alias("rows_written"), F.sum("_r").cast("long").alias("rows_read")
+            F.sum("_w").cast("long").alias("rows_written"), F.sum("_r").cast("long").alias("rows_read"), F.sum("_sum").alias("_sum")
         )
-        parts.append(counts.select(F.lit(name).alias("table_name"), "rows_written", "rows_read"))
+        differs = F.raise_error(F.lit(f"{name} reads back with other values than were exported")).cast("long")
+        read = F.when(F.coalesce("_sum", F.lit(0)) == 0, F.col("rows_read")).otherwise(differs)
+        parts.append(counts.select(F.lit(name).alias("table_name"), "rows_written", read.alias("rows_read")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -20,12 +20,18 @@ from paylens.sources.store import TableStore
 SOURCE_TABLES = {"staging_devices": "devices", "staging_stores": "stores", "staging_transactions": "transactions"}
 
 
-def key_slices(lower: int, upper: int, num_partitions: int) -> list[tuple[int, int]]:
-    """The half-open key ranges Spark reads for bounds [lower, upper] in n slices."""
-    n = max(1, min(num_partitions, upper - lower + 1))
-    step = (upper - lower + 1) / n
-    edges = [lower + round(i * step) for i in range(n)] + [upper + 1]
-    return [(edges[i], edges[i + 1]) for i in range(n)]
+def bounds_options(table: str, key: str) -> dict[str, str]:
+    """Options of the load that finds the least and greatest key."""
+    return {"query": f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}"}
+
+
+def table_options(table: str, key: str, bounds: tuple[int, int] | None, num_partitions: int) -> dict[str, str]:
+    """Options of the load of all rows, in slices of the key where the table has one."""
+    if bounds is None:
+        return {"dbtable": table}
+    low, high = bounds
+    sliced = {"partitionColumn": key, "lowerBound": low, "upperBound": high + 1, "numPartitions": num_partitions}
+    return {"dbtable": table} | {name: str(value) for name, value in sliced.items()}
 
 
 def read_jdbc_table(
@@ -37,20 +43,14 @@ def read_jdbc_table(
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """All rows and columns of `table`, read in parallel slices of `key`."""
-    props = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true").options(**props)
-    bounds = reader.option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}").load().first()
-    if bounds is None or bounds[0] is None:
-        return reader.option("dbtable", table).load()
-    n = num_partitions or spark.sparkContext.defaultParallelism
-    return (
-        reader.option("dbtable", table)
-        .option("partitionColumn", key)
-        .option("lowerBound", str(int(bounds[0])))
-        .option("upperBound", str(int(bounds[1]) + 1))
-        .option("numPartitions", str(n))
-        .load()
-    )
+
+    def load(options: dict[str, str]) -> DataFrame:
+        common = {"url": url, "preferTimestampNTZ": "true", **(properties or {})}
+        return spark.read.format("jdbc").options(**common, **options).load()
+
+    low, high = load(bounds_options(table, key)).first()
+    bounds = None if low is None else (int(low), int(high))
+    return load(table_options(table, key, bounds, num_partitions or spark.sparkContext.defaultParallelism))
 
 
 def extract_sources(

@@ -37,14 +37,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """Scan one stored table; with `schema`, the columns are checked and put in its order."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(root, name))
-    if schema is not None:
-        df = df.select(*schemas.column_names(schema))
-    return df
+    """Scan one stored table; with `schema`, its columns must be there and are put in that order."""
+    stored = spark.read.parquet(table_path(root, name))
+    if schema is None:
+        return stored
+    missing = [c for c in schemas.column_names(schema) if c not in stored.columns]
+    if missing:
+        raise ValueError(f"{table_path(root, name)} has no column {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schemas.column_names(schema))
 
 
 def read_stores(spark: SparkSession, root: str) -> DataFrame:

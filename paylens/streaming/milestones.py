@@ -11,11 +11,9 @@ their work in `foreachBatch`, where each micro-batch is an ordinary DataFrame:
   the next candidates. A store's first five rows over all rows seen so far are the first
   five of its previous first five plus the new rows, so this equals ranking everything
   seen so far.
-- Continuous refresh. Each micro-batch of batch files is handed to the daily job, which
-  applies its batch dates in ascending order (several at once through the job's
-  catch-up). The job records each date's run, so an epoch replayed after a restart
-  re-applies nothing, and the stream's checkpoint ensures no file is skipped. A batch
-  date must arrive whole within one micro-batch (one file holds whole dates).
+- Continuous refresh. Micro-batches are staged as they arrive. When everything available has
+  been read, the daily job applies the staged batch dates whole and in ascending order, so it
+  doesn't matter how a date's rows were spread over files or in which order those came.
 
 Every write is a version named by the epoch; a replayed epoch finds its versions
 committed and skips them.
@@ -39,6 +37,7 @@ from paylens.streaming.marts import epoch_version
 from paylens.streaming.sources import table_stream
 
 CLOCK = "transaction_happened_at"
+_ARRIVED, _APPLIED = "micro_batches", "applied"
 _CANDIDATE_COLUMNS = ("store_id", "customer_id", "transaction_id", CLOCK)
 
 
@@ -89,18 +88,31 @@ def stream_milestones_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def continuous_refresh(spark: SparkSession, batch_stream: DataFrame, job: IncrementalRefresh, work: str) -> IncrementalRefresh:
-    """Apply every batch date arriving on `batch_stream` as a run of the daily job."""
+    """Apply what has arrived on `batch_stream` as runs of the daily job.
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        job.apply_batches(batch)
+    Micro-batches are only staged. Once everything available has been read, its batch dates
+    are applied whole and in order, however their rows were spread over files. Rows for a date
+    that an earlier call applied are upserted as a further run of that date.
+    """
+    arrived = TableStore(spark, f"{work}/arrived")
+
+    def stage(batch: DataFrame, epoch_id: int) -> None:
+        if not arrived.has(_ARRIVED, f"{epoch_id:012d}"):
+            arrived.write(batch, _ARRIVED, f"{epoch_id:012d}")
 
     query = (
-        batch_stream.writeStream.foreachBatch(apply)
+        batch_stream.writeStream.foreachBatch(stage)
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    applied = arrived.latest_version(_APPLIED)
+    new = [(v, path) for v, path in arrived.versions(_ARRIVED) if applied is None or v > applied[0]]
+    if new:
+        rows = spark.read.schema(batch_stream.schema).parquet(*[path for _, path in new])
+        job.apply_arrivals(rows)
+        arrived.write(spark.range(0), _APPLIED, new[-1][0])
     return job
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from paylens.sources.tables import table_path
+
 
 def file_stream(
     spark: SparkSession,
@@ -27,5 +29,9 @@ def file_stream(
 
 
 def table_stream(spark: SparkSession, root: str, table: str, schema: T.StructType, **kw) -> DataFrame:
-    """The files of `table` in an extract folder (`<root>/<table>.parquet`) as a stream."""
+    """The files of `<root>/<table>.parquet` as a stream, be it one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, table))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return file_stream(spark, table_path(root, table), schema, **kw)
     return file_stream(spark, root, schema, glob=f"{table}.parquet", **kw)

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens import schemas
@@ -81,13 +82,29 @@ def test_malformed_value_fails_and_keeps_previous_snapshot(spark, scratch):
     assert sorted(tuple(r) for r in store.read("staging_devices", schemas.DEVICES).collect()) == [(1, 1, 10), (2, 2, 20)]
 
 
-def test_jdbc_key_slices_cover_the_range_once():
-    from paylens.sources.jdbc import key_slices
+def test_jdbc_loads_name_either_a_query_or_a_table():
+    from paylens.sources.jdbc import bounds_options, table_options
 
-    for lo, hi, n in [(1, 100, 8), (5, 5, 4), (0, 9, 20), (-10, 10, 3)]:
-        slices = key_slices(lo, hi, n)
-        covered = [k for a, b in slices for k in range(a, b)]
-        assert covered == list(range(lo, hi + 1))
+    assert set(bounds_options("stores", "id")) == {"query"}
+    assert table_options("stores", "id", None, 4) == {"dbtable": "stores"}
+    sliced = table_options("stores", "id", (3, 90), 4)
+    assert sliced == {"dbtable": "stores", "partitionColumn": "id", "lowerBound": "3", "upperBound": "91", "numPartitions": "4"}
+
+
+def test_a_changed_value_in_an_export_is_reported(spark, sf0001, scratch):
+    folders = export_tables(spark, sf0001, f"{scratch}/csv")
+    assert all(r["rows_written"] == r["rows_read"] > 0 for r in round_trip_counts(spark, sf0001, folders).collect())
+    devices = read_table(spark, sf0001, "staging_devices", schemas.DEVICES)
+    changed = devices.withColumn("type", F.when(F.col("id") == 2, 8).otherwise(F.col("type")))
+    folders["staging_devices"] = export_csv(changed, f"{scratch}/changed")
+    with pytest.raises(Exception, match="staging_devices reads back with other values"):
+        round_trip_counts(spark, sf0001, folders).collect()
+
+
+def test_a_table_without_a_column_is_refused(spark, sf0001, scratch):
+    read_table(spark, sf0001, "staging_devices").drop("type").write.parquet(f"{scratch}/staging_devices.parquet")
+    with pytest.raises(ValueError, match="has no column type"):
+        read_table(spark, scratch, "staging_devices", schemas.DEVICES)
 
 
 def test_full_refresh_from_csv_equals_full_refresh_from_parquet(spark, sf0001, scratch):

@@ -107,3 +107,39 @@ def test_single_file_stream_milestones_match_the_batch_sql(spark, sf001):
 
     # One file arrives as one micro-batch, so the result is the from-scratch milestones.
     assert_same(stream_milestones_query(spark, sf001), sf001, STORE_MILESTONES_SQL)
+
+
+def test_a_date_may_come_in_parts_and_out_of_order(spark, sf0001, scratch):
+    from paylens.jobs.incremental import IncrementalRefresh
+    from paylens.plans import replay
+    from paylens.sources.tables import read_batches
+    from paylens.streaming.milestones import continuous_refresh
+
+    # rows of every date, and the repeated ids of broken ones, lie in both files; the later half comes first
+    batches = read_batches(spark, sf0001).withColumn("_part", F.monotonically_increasing_id() % 2).persist()
+    for part in (1, 0):
+        batches.where(F.col("_part") == part).drop("_part").orderBy(F.desc("batch_date")).coalesce(1).write.mode("append").parquet(f"{scratch}/inbox")
+        time.sleep(1.1)
+    job = IncrementalRefresh(spark, f"{scratch}/warehouse", read_devices(spark, sf0001), read_stores(spark, sf0001))
+    job.ensure_tables()
+    job.apply(None, read_transactions(spark, sf0001))
+    continuous_refresh(spark, file_stream(spark, f"{scratch}/inbox", schemas.BATCHES, max_files_per_trigger=1), job, f"{scratch}/work")
+    assert _rows(job.fact()) == _rows(replay.transactions_incremental_query(spark, sf0001).drop("card_number", "cvv"))
+
+    # a row for a date that has had its run is still applied
+    late = batches.where("id is not null and device_id is not null").drop("_part").limit(1).withColumn("id", F.lit(10**9).cast("long"))
+    late.write.mode("append").parquet(f"{scratch}/inbox")
+    continuous_refresh(spark, file_stream(spark, f"{scratch}/inbox", schemas.BATCHES), job, f"{scratch}/work")
+    assert job.fact().where(F.col("transaction_id") == 10**9).count() == 1
+
+
+def test_a_folder_of_part_files_streams_like_one_file(spark, sf0001, scratch):
+    from paylens.streaming.sources import table_stream
+
+    whole = read_transactions(spark, sf0001)
+    whole.repartition(3).write.parquet(f"{scratch}/staging_transactions.parquet")
+    for root in (sf0001, scratch):
+        stream = table_stream(spark, root, "staging_transactions", schemas.TRANSACTIONS)
+        name = f"rows_{abs(hash(root))}"
+        stream.groupBy().count().writeStream.format("memory").queryName(name).outputMode("complete").trigger(availableNow=True).start().awaitTermination()
+        assert spark.table(name).first()[0] == whole.count()
