@@ -13,13 +13,14 @@ one segmentation of every prefix satisfies: the one that merging makes.
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +30,10 @@ from paylens.llm.words import text_blocks
 MARK = "▁"
 #: Text that a block holds as separate words.
 BLOCK_BYTES = 4 << 20
-#: Words that a task remembers from one block to the next.
-KNOWN_WORDS = 400_000
+#: Words that a worker remembers from one block to the next.
+KNOWN_WORDS = 600_000
+#: Pairs of pieces, and of beginnings with a next character, that a worker remembers.
+KNOWN_PAIRS = 500_000
 #: What an unknown character costs in a unigram vocabulary, below the least score.
 UNKNOWN = 10.0
 
@@ -46,51 +49,67 @@ class Vocabulary:
     merges: bool
     silent: frozenset[int] = frozenset()
     apart: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
+    reached: dict[str, tuple[str, list[tuple[int, str, float]]]] = field(default_factory=dict, repr=False)
 
     @cached_property
-    def endings(self) -> dict[str, float | None]:
-        """Every ending of a piece, with its score if it is a piece itself.
-
-        Where a text's last characters are no such ending, no longer piece fits either.
-        """
-        return {piece[k:]: self.scores.get(piece[k:]) for piece in self.ids for k in range(len(piece))}
+    def beginnings(self) -> frozenset[str]:
+        """Every beginning of a piece, the pieces included."""
+        return frozenset(piece[:k] for piece in self.ids for k in range(1, len(piece) + 1))
 
     @cached_property
-    def word_pattern(self) -> re.Pattern:
-        """Marked words; a line break is a word of its own unless a longer piece holds one."""
-        if any("\n" in piece and len(piece) > 1 for piece in self.ids):
-            return re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-        return re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+    def lines_apart(self) -> bool:
+        """Whether no piece joins a line break to other characters."""
+        return not any("\n" in piece and len(piece) > 1 for piece in self.ids)
 
     @cached_property
     def unknown_score(self) -> float:
         return min(self.scores.values(), default=0.0) - UNKNOWN
 
     @cached_property
-    def spelling(self) -> dict[int, bytes]:
-        """The UTF-8 bytes that each id stands for; an unknown character is lost."""
-        nothing = dict.fromkeys([self.unknown_id, *self.silent], b"")
-        return nothing | {i: piece.encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+    def spelling(self) -> pa.Array:
+        """By id, the UTF-8 bytes that it stands for; an unknown character is lost."""
+        spelled = {i: piece.encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        last = max([self.unknown_id, *self.silent, *spelled])
+        return pa.array([spelled.get(i, b"") for i in range(last + 1)], pa.large_binary())
+
+    def reach(self, text: str) -> tuple[str, list[tuple[int, str, float]]]:
+        """The longest end of the text that a piece could still go on from, and the pieces that end with the text.
+
+        Pieces come with their lengths and scores, the longest first; a character that is none counts as unknown.
+        """
+        if len(self.reached) > KNOWN_PAIRS:
+            self.reached.clear()
+        ending = text
+        while len(ending) > 1 and ending not in self.beginnings:
+            ending = ending[1:]
+        fitting = [(len(p), p, self.scores[p]) for p in (ending[k:] for k in range(len(ending))) if p in self.scores]
+        if not fitting or fitting[-1][0] > 1:
+            fitting.append((1, text[-1], self.unknown_score))
+        self.reached[text] = ending, fitting
+        return ending, fitting
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces ends in these two pieces."""
         known = self.apart.get((left, right))
         if known is None:
-            if len(self.apart) > 1_000_000:
+            if len(self.apart) > KNOWN_PAIRS:
                 self.apart.clear()
             known = self.apart[left, right] = self.merged(left + right) == [left, right]
         return known
 
     def merged(self, text: str) -> list[str]:
         """Characters merged pair by pair, the best-scored piece first, the leftmost of equals."""
+        least, score = float("-inf"), self.scores.get
         parts = list(text)
-        while len(parts) > 1:
-            pairs = [a + b for a, b in zip(parts, parts[1:])]
-            best = max(pairs, key=lambda p: self.scores.get(p, float("-inf")))
-            if best not in self.scores:
-                break
+        pairs = [score(a + b, least) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > least:
             at = pairs.index(best)
-            parts[at : at + 2] = [best]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = score(parts[at - 1] + parts[at], least)
+            if at < len(pairs):
+                pairs[at] = score(parts[at] + parts[at + 1], least)
         return parts
 
     def piece_ids(self, piece: str) -> list[int]:
@@ -127,14 +146,8 @@ def read_vocabulary(model_file: str) -> Vocabulary:
 
 def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[int]]:
     """Ids of each distinct marked word."""
-    endings, apart, merges, ids, unknown = (
-        vocabulary.endings,
-        vocabulary.apart,
-        vocabulary.merges,
-        vocabulary.ids,
-        vocabulary.unknown_score,
-    )
-    best, last = [0.0], [""]
+    reached, apart, merges, ids = vocabulary.reached, vocabulary.apart, vocabulary.merges, vocabulary.ids
+    best, last, longest = [0.0], [""], [""]
     coded, before = {}, ""
     for word in sorted(words):
         shared = 0
@@ -142,20 +155,14 @@ def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list
             if a != b:
                 break
             shared += 1
-        del best[shared + 1 :], last[shared + 1 :]
-        for end in range(shared + 1, len(word) + 1):
-            start = end - 1
-            piece = word[start]
-            score = endings.get(piece)
-            fitting = [(start, piece, unknown if score is None else score)]
-            while start and piece in endings:
-                start -= 1
-                piece = word[start:end]
-                score = endings.get(piece)
-                if score is not None:
-                    fitting.append((start, piece, score))
+        del best[shared + 1 :], last[shared + 1 :], longest[shared + 1 :]
+        ending = longest[-1]
+        for end, character in enumerate(word[shared:], shared + 1):
+            ending += character
+            ending, fitting = reached[ending] if ending in reached else vocabulary.reach(ending)
             top, chosen = float("-inf"), ""
-            for start, piece, score in reversed(fitting):
+            for size, piece, score in fitting:
+                start = end - size
                 if merges and start:
                     pair = (last[start], piece)
                     if not (apart[pair] if pair in apart else vocabulary.stay_apart(*pair)):
@@ -166,6 +173,7 @@ def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list
                     break
             best.append(top)
             last.append(chosen)
+            longest.append(ending)
         pieces, end = [], len(word)
         while end:
             pieces.append(last[end])
@@ -179,39 +187,100 @@ def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list
     return coded
 
 
-def encode_texts(texts: list[str | None], vocabulary: Vocabulary, coded: dict[str, list[int]] | None = None) -> list[list[int] | None]:
-    """Ids of each text; a null text stays null and an empty one has none.
+class Encoder:
+    """Encodes blocks of texts and remembers the words it has seen.
 
-    `coded` holds words that are known already and takes up the new ones.
+    The words of a block are one Arrow array over the text's own bytes, so that only distinct
+    words become Python objects.
     """
-    coded = {} if coded is None else coded
-    find = vocabulary.word_pattern.findall
-    marked = [find(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-    coded |= encode_words(set().union(*marked).difference(coded), vocabulary)
-    return [None if t is None else list(chain.from_iterable(map(coded.__getitem__, w))) for t, w in zip(texts, marked)]
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # each known word's place in `starts`
+        self.ids, self.starts = array("i"), array("q", [0])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text; a null text stays null and an empty one has none."""
+        words, first = self._marked_words(texts)
+        words = words.dictionary_encode()
+        distinct = pc.replace_substring(words.dictionary, " ", MARK).to_pylist()
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        new = [word for word in distinct if word not in self.known]
+        for word, ids in encode_words(new, self.vocabulary).items():
+            self.known[word] = len(self.known)
+            self.ids.extend(ids)
+            self.starts.append(len(self.ids))
+        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        starts = np.array(self.starts)
+        lengths = starts[places + 1] - starts[places]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.array(self.ids)[np.arange(ends[-1]) + np.repeat(starts[places] - ends[:-1], lengths)]
+        return pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids, pa.int32()), mask=texts.is_null())
+
+    def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All marked words of the texts in order, and the index of each text's first one, then the end.
+
+        A word is a run of marks with what follows it; a line break is a word of its own unless
+        a longer piece holds one.
+        """
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        spaced = pc.replace_substring(texts, MARK, " ")
+        nothing, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
+        spaced = pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(space, spaced, nothing))
+        _, offsets, data = spaced.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[spaced.offset : spaced.offset + len(spaced) + 1]
+        data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.zeros(0, np.uint8)
+        bounds = bounds - bounds[0]
+        mark = data == 0x20
+        opens = mark.copy()
+        opens[1:] &= ~mark[:-1]
+        if self.vocabulary.lines_apart:
+            line = data == 0x0A
+            opens |= line
+            opens[1:] |= line[:-1]
+        opens[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(opens)
+        ends = pa.py_buffer(np.append(starts, len(data)))
+        words = pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(data))
+        return words, np.searchsorted(starts, bounds)
+
+
+def decode_ids(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The text of each row of ids; bytes that are no UTF-8 become U+FFFD, control ids nothing."""
+    pieces = vocabulary.spelling.take(ids.flatten())
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    spelled = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(ids), [None, pa.py_buffer(_starts(pieces)[ends]), pieces.buffers()[2]]
+    )
+    try:
+        texts = spelled.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = pa.array([row.decode(errors="replace") for row in spelled.to_pylist()], pa.large_string())
+    texts = pc.replace_substring(texts, MARK, " ")
+    texts = pc.replace_substring_regex(texts, r"\A ", "").cast(pa.string())
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.string()), texts)
 
 
-def decode_ids(ids: list[int] | None, vocabulary: Vocabulary) -> str | None:
-    """The text of a row of ids; bytes that are no UTF-8 become U+FFFD, control ids nothing."""
-    if ids is None:
-        return None
-    parts = b"".join(map(vocabulary.spelling.__getitem__, ids))
-    return parts.decode(errors="replace").replace(MARK, " ").removeprefix(" ")
+def _starts(pieces: pa.Array) -> np.ndarray:
+    """Byte positions at which the values of a large binary array start, then the end."""
+    return np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "ids") -> DataFrame:
     """The documents with their ids in column `name`, which replaces a column of that name."""
     kept = docs.drop(name)
     schema = T.StructType([*kept.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))])
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # so that a worker's next task knows its pairs of pieces
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))  # so that a worker's next task knows its words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coded: dict[str, list[int]] = {}
+        encoder = shared.value
         for block in text_blocks(batches, text, BLOCK_BYTES):
-            if len(coded) > KNOWN_WORDS:
-                coded.clear()
-            ids = pa.array(encode_texts(block.column(text).to_pylist(), shared.value, coded), pa.list_(pa.int32()))
-            yield pa.record_batch([*block.columns, ids], names=[*block.schema.names, name])
+            yield pa.record_batch([*block.columns, encoder.encode(block.column(text))], names=[*block.schema.names, name])
 
     return kept.mapInArrow(run, schema)
 
@@ -228,8 +297,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: s
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                texts = pa.array([decode_ids(i, vocabulary) for i in part.column(ids).to_pylist()], pa.string())
-                yield pa.record_batch([*part.columns, texts], names=[*part.schema.names, name])
+                yield pa.record_batch([*part.columns, decode_ids(part.column(ids), vocabulary)], names=[*part.schema.names, name])
 
     return kept.mapInArrow(run, schema)
 

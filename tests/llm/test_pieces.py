@@ -2,11 +2,12 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paylens.llm.pieces import Vocabulary, decode, encode, encode_texts, encode_words, read_vocabulary, token_rows
+from paylens.llm.pieces import Encoder, Vocabulary, decode, decode_ids, encode, encode_words, read_vocabulary, token_rows
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 needs_model = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the model")
@@ -29,7 +30,11 @@ def vocabulary():
 @settings(deadline=None, max_examples=300)
 @given(text=st.text(max_size=60) | st.text(alphabet="thein gos\n▁é1", max_size=60))
 def test_ids_equal_the_library(model, vocabulary, text):
-    assert encode_texts([text], vocabulary) == [model.encode(text)]
+    texts = [None, text, "", text + " a"]
+    found = Encoder(vocabulary).encode(pa.array(texts))
+    assert found.to_pylist() == [None if t is None else model.encode(t) for t in texts]
+    decoded = [None if t is None else t.replace("▁", " ") for t in texts]
+    assert decode_ids(found, vocabulary).to_pylist() == decoded
 
 
 @needs_model
