@@ -8,7 +8,9 @@ the fewest signatures. Sets of neighbouring sizes use the same number of partiti
 Documents that share signatures are only candidates, and only if they share as many as linked
 sets must. Each is compared with the smallest document of its signatures, which settles groups
 of copies with a few comparisons a copy; what then still shares enough signatures across two
-groups is compared with one document of the larger group, and at last pair by pair.
+groups is compared with one document of the larger group, and at last pair by pair. There each
+document leaves out its most frequent signatures, as many as still leave one in common with any
+linked set. Every pair must also pass a comparison of parity bits before texts are moved.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.storage import store
@@ -27,6 +29,9 @@ from paylens.llm.words import NOT_SPACE, mix, split_words, text_blocks
 SHINGLE = 5
 #: Two sets are linked if 100 * common elements >= PERCENT * all elements.
 PERCENT = 80
+#: 64-bit words of parity bits for each set: an element flips one bit, so two sets differ in no
+#: fewer elements than their bits do.
+PARITY_WORDS = 8
 #: Ids up to this number are broadcast to pick their documents before texts are shuffled.
 BROADCAST_IDS = 1_000_000
 
@@ -63,6 +68,14 @@ def _sums(owner: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def parity_bits(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """PARITY_WORDS words for each of the `n` sets, one set after the other."""
+    bits, hashes = np.zeros(n * PARITY_WORDS, np.uint64), mix(hashes)
+    word = owner * PARITY_WORDS + ((hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (hashes & np.uint64(63)))
+    return bits
+
+
 def signatures(
     owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int = PERCENT
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,7 +116,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "text"):
         owner, hashes, sizes = shingle_sets(block.column("text"))
         digests = [_sums(owner, mix(hashes ^ np.uint64(seed)), len(block)).view(np.int64) for seed in (1, 2)]
-        yield pa.record_batch([block.column("doc"), pa.array(sizes), *map(pa.array, digests)], names=["doc", "size", "digest", "check"])
+        bits = pa.array(parity_bits(owner, hashes, len(block)).view(np.int64))
+        bits = pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1) * PARITY_WORDS, pa.int32()), bits)
+        yield pa.record_batch([block.column("doc"), pa.array(sizes), *map(pa.array, digests), bits], names=["doc", "size", "digest", "check", "bits"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +167,19 @@ def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows
 
 
+def _near(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets with these sketches (`size`, `bits`) can be linked."""
+    differ = sum(F.bit_count(a["bits"][k].bitwiseXOR(b["bits"][k])) for k in range(PARITY_WORDS))
+    return (100 + percent) * F.greatest(differ, F.abs(a["size"] - b["size"])) <= (100 - percent) * (a["size"] + b["size"])
+
+
+def _near_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs `a`, `b` whose sketches allow a link."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("doc").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
+    return pairs.where(_near(F.col("a_sketch"), F.col("b_sketch"), percent)).select("a", "b")
+
+
 def _linked(rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs `a`, `b` of documents whose shingle sets are similar enough."""
 
@@ -197,7 +225,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     every = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     rows = every.where(F.col("doc").isNotNull())
-    described = store(every.mapInArrow(_describe, "doc long, size long, digest long, check long"), "shingle-sets")
+    described = store(every.mapInArrow(_describe, "doc long, size long, digest long, check long, bits array<long>"), "shingle-sets")
+    sketches = described.where("doc is not null").select("doc", F.struct("size", "bits").alias("sketch")).dropDuplicates(["doc"])
     equal = described.where((F.col("size") > 0) & F.col("doc").isNotNull())
     first = store(equal.groupBy("size", "digest", "check").agg(F.min("doc").alias("first")), "equal-sets")
     stands = equal.join(first, ["size", "digest", "check"]).select("doc", "first").distinct()
@@ -209,17 +238,19 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     candidates = store(of_first(of_first(_candidates(rows), "doc"), "leader").where("doc is not null").distinct(), "candidates")
     # a document meets one leader under some signatures and another one under others
-    tried = store(_often_together(candidates.where("doc != leader"), "doc", "leader", part=4), "tried-pairs")
+    often = _often_together(candidates.where("doc != leader"), "doc", "leader", part=4)
+    tried = store(_near_pairs(often, sketches, percent), "tried-pairs")
     links = store(_linked(rows, tried, percent), "links")
 
     while True:
         mixed = _mixed_signatures(candidates, components(links))
-        heads = store(_pairs_with_heads(mixed).join(tried, ["a", "b"], "left_anti"), "tried-pairs")
+        heads = _near_pairs(_pairs_with_heads(mixed), sketches, percent)
+        heads = store(heads.join(tried, ["a", "b"], "left_anti"), "tried-pairs")
         found = store(_linked(rows, heads, percent), "links")
         tried, links = tried.unionByName(heads), links.unionByName(found)
         if found.isEmpty():
             break
-    rest = store(_pairs_across(mixed).join(tried, ["a", "b"], "left_anti"), "pairs-across")
+    rest = store(_pairs_across(mixed, sketches, percent).join(tried, ["a", "b"], "left_anti"), "pairs-across")
     links = links.unionByName(store(_linked(rows, rest, percent), "links"))
     copies = stands.select(F.col("first").alias("a"), F.col("doc").alias("b"))
     groups = components(links.unionByName(copies))
@@ -243,8 +274,8 @@ def _mixed_signatures(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     placed = store(placed, "placed")
     counted = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("doc").alias("least"))
     largest = F.max_by(F.struct("component", "least"), F.struct("n", "component")).alias("main")
-    mixed = counted.groupBy("key").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    return store(placed.join(mixed.select("key", F.col("main.component").alias("main"), F.col("main.least").alias("head")), "key"), "mixed-signatures")
+    mixed = counted.groupBy("key").agg(largest, F.count("*").alias("groups"), F.sum("n").alias("often")).where("groups > 1")
+    return store(placed.join(mixed.select("key", F.col("main.component").alias("main"), F.col("main.least").alias("head"), "often"), "key"), "mixed-signatures")
 
 
 def _pairs_with_heads(mixed: DataFrame) -> DataFrame:
@@ -254,15 +285,21 @@ def _pairs_with_heads(mixed: DataFrame) -> DataFrame:
     return best.where("n >= need").select(F.least("doc", "head").alias("a"), F.greatest("doc", "head").alias("b")).distinct()
 
 
-def _pairs_across(mixed: DataFrame) -> DataFrame:
-    """Pairs that share enough signatures and are in different groups so far.
+def _pairs_across(mixed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs `a`, `b` in different groups so far that share a signature and whose sketches allow a link.
 
-    Only documents outside the main group of a signature look for partners, so a large group
-    of copies isn't paired with itself.
+    Linked sets share at least `need` signatures, so one of them is left when each document
+    gives up its `need` - 1 most frequent ones. What many documents have in common, such as a
+    quoted passage, mostly goes that way. Only documents outside the main group of a signature
+    look for partners, so a large group of copies isn't paired with itself.
     """
-    asking = mixed.where("component != main").select("key", F.col("doc").alias("x"), F.col("component").alias("own"))
-    partners = asking.join(mixed, "key").where((F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("doc"))))
-    return _often_together(partners, "x", "doc")
+    frequent_first = Window.partitionBy("doc", "need").orderBy(F.desc("often"), "key")
+    rare = mixed.join(sketches, "doc").withColumn("rank", F.row_number().over(frequent_first)).where("rank >= need")
+    rare = store(rare.select("key", "doc", "component", "main", "sketch"), "rare-signatures")
+    asking = rare.where("component != main").select("key", F.col("doc").alias("x"), F.col("component").alias("own"), F.col("sketch").alias("x_sketch"))
+    new = (F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("doc")))
+    pairs = asking.withColumnRenamed("key", "same").join(rare, (F.col("same") == F.col("key")) & new & _near(F.col("x_sketch"), F.col("sketch"), percent))
+    return pairs.select(F.least("x", "doc").alias("a"), F.greatest("x", "doc").alias("b")).distinct()
 
 
 def remove_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:

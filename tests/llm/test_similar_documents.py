@@ -2,7 +2,9 @@
 
 import random
 
-from paylens.llm.similar_documents import SHINGLE, remove_similar, similar_groups
+import numpy as np
+
+from paylens.llm.similar_documents import SHINGLE, parity_bits, remove_similar, similar_groups
 
 
 def expected(rows):
@@ -65,3 +67,13 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, similar_groups(docs).collect()), key=str) == [(1, 1, 1), (1, 1, 1), (None, 0, None), (None, 1, None)]
     assert remove_similar(docs).count() == 3
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_sets_differ_in_no_fewer_elements_than_their_parity_bits():
+    rng = np.random.default_rng(3)
+    for size, changed in ((1, 1), (40, 3), (900, 100), (5000, 5000)):
+        pool = rng.integers(0, 1 << 63, size + changed).astype(np.uint64)
+        sets = [pool[:size], pool[changed:]]
+        bits = parity_bits(np.repeat([0, 1], [len(s) for s in sets]), np.concatenate(sets), 2).reshape(2, -1)
+        differ = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
+        assert 0 < differ <= len(np.setxor1d(*sets))
