@@ -93,7 +93,7 @@ def repeated_batch_rows(batches: DataFrame) -> DataFrame:
 
 def inactive_stores(fact_store_ids: DataFrame, stores: DataFrame, devices: DataFrame) -> DataFrame:
     """Stores that never took a payment, and whether any device sits in them."""
-    paid = fact_store_ids.select("store_id").where(F.col("store_id").isNotNull())
+    paid = fact_store_ids.select("store_id").where(F.col("store_id").isNotNull()).distinct()
     with_device = devices.select("store_id").where(F.col("store_id").isNotNull()).distinct().withColumn("_dev", F.lit(True))
     s = stores.select(F.col("id").alias("store_id"), "customer_id")
     return (
@@ -105,7 +105,7 @@ def inactive_stores(fact_store_ids: DataFrame, stores: DataFrame, devices: DataF
 
 def idle_devices(devices: DataFrame, transactions: DataFrame) -> DataFrame:
     """Devices that never recorded a transaction."""
-    used = transactions.select(F.col("device_id").alias("id")).where(F.col("id").isNotNull())
+    used = transactions.select(F.col("device_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     return devices.join(used, "id", "left_anti").select(
         F.col("id").alias("device_id"), F.col("type").alias("device_type"), "store_id"
     )
