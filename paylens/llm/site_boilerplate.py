@@ -15,8 +15,8 @@ from paylens.llm.storage import store
 
 #: A line on at least this many distinct sites is boilerplate.
 LEAST_SITES = 10
-#: Shorter lines recur by chance in unrelated texts and stay.
-LEAST_CHARS = 20
+#: Shorter lines stay. Menus and footers are short too, so only blank lines are left out.
+LEAST_CHARS = 1
 #: log2 of the sketch's registers; its relative error is about 1.04 / sqrt(2 ** LOG_REGISTERS).
 LOG_REGISTERS = 10
 #: Estimates within this many standard errors of the threshold are checked exactly.
@@ -27,8 +27,12 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _is_long(line: Column, least_chars: int) -> Column:
+    return F.length(F.btrim(line, F.lit(" \t\r\f\v\u00a0"))) >= least_chars
+
+
 def _keyed_lines(docs: DataFrame, text: str, least_chars: int, *others: Column) -> DataFrame:
-    long = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(line)) >= least_chars)
+    long = F.filter(F.split(text, "\n"), lambda line: _is_long(line, least_chars))
     return docs.select(*others, F.explode(F.transform(long, _line_key)).alias("line"))
 
 
@@ -44,7 +48,8 @@ def boilerplate_lines(
 
     `sites` is the sketch's estimate, or the exact number where the estimate was near the
     threshold; `keeper` is the smallest document id that shows the line. Lines are compared
-    without the spaces around them. A null site counts as no site.
+    without the spaces around them; lines of fewer than `least_chars` characters don't count,
+    nor do blank ones. A null site counts as no site.
     """
     keyed = _keyed_lines(docs, text, least_chars, F.col(doc_id).alias("doc"), F.col(site).cast("string").alias("site"))
     estimates = keyed.groupBy("line").agg(
@@ -80,7 +85,7 @@ def remove_boilerplate(
     kept = docs.drop("lines_removed")
     joined = kept.join(removable, kept[doc_id].eqNullSafe(removable["doc"]), "left")
     lines = F.split(kept[text], "\n")
-    stays = lambda line: ~F.array_contains("removable_lines", _line_key(line)) | (F.length(F.trim(line)) < least_chars)
+    stays = lambda line: ~F.array_contains("removable_lines", _line_key(line)) | ~_is_long(line, least_chars)
     left = F.filter(lines, stays)
     touched = F.col("removable_lines").isNotNull()
     return joined.select(

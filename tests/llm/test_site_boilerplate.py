@@ -39,6 +39,13 @@ def test_lines_on_many_sites_go_from_all_but_the_first_document(spark):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected(rows, 8, 10)))
 
 
+def test_short_lines_go_and_blank_ones_stay(spark):
+    rows = [(i, f"Home\n\n\r\n \t\nLog in \nown {i}", f"site{i}") for i in range(12)] + [(20, "Home\nHelp", "site1"), (21, "Help", "site2")]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).orderBy("doc_id").collect()
+    want = [(i, f"\n\r\n \t\nown {i}" if i else rows[0][1], f"site{i}", 2 if i else 0) for i in range(12)]
+    assert found == [*want, (20, "Help", "site1", 1), (21, "Help", "site2", 0)]
+
+
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
     docs = spark.createDataFrame([(1, "a", "s", "kept", 5)], "doc_id long, text string, source string, line string, lines_removed long")
     assert remove_boilerplate(docs).collect() == [(1, "a", "s", "kept", 0)]
