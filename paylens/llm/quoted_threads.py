@@ -33,18 +33,20 @@ def link_replies(messages: DataFrame, scope: str = "scope", message: str = "mess
 
     `message` numbers the messages of a `scope` (a mailbox, forum or export) in time order. The
     parent is the earlier message of the same scope whose own lines make up most of the lines
-    quoted at the first level; each quoted line speaks for the latest message that has it, and
-    equal votes go to the later message. Deeper levels link the quoted messages, not this one.
+    quoted at one level; each quoted line speaks for the latest message that has it, and equal
+    votes go to the later message. The shallowest level with a line of an earlier message
+    decides, so where the answered message is missing, the one that it answered takes its place.
     """
     rows = messages.select(F.col(scope).alias("scope"), F.col(message).alias("message"), _lines(text).alias("lines"))
-    lines = rows.select("scope", "message", F.explode("lines").alias("line")).where(F.col("line.hash").isNotNull() & (F.col("line.level") <= 1))
+    lines = rows.select("scope", "message", F.explode("lines").alias("line")).where(F.col("line.hash").isNotNull())
     # one row for each message, line and level, however often it repeats; a line's history is read once, in order
     seen = lines.select("scope", "message", F.col("line.hash").alias("hash"), F.col("line.level").alias("level")).distinct()
     before = Window.partitionBy("scope", "hash").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
     source = F.max(F.when(F.col("level") == 0, F.col("message"))).over(before)
-    votes = seen.withColumn("parent", source).where((F.col("level") == 1) & F.col("parent").isNotNull())
-    counted = votes.groupBy("scope", "message", "parent").agg(F.count("*").alias("votes"))
-    parents = counted.groupBy("scope", "message").agg(F.max_by("parent", F.struct("votes", "parent")).alias("parent"))
+    votes = seen.withColumn("parent", source).where((F.col("level") > 0) & F.col("parent").isNotNull())
+    counted = votes.groupBy("scope", "message", "level", "parent").agg(F.count("*").alias("votes"))
+    best = F.max_by("parent", F.struct(-F.col("level"), "votes", "parent"))
+    parents = counted.groupBy("scope", "message").agg(best.alias("parent"))
     own = F.array_join(F.transform(F.filter(_lines(text), lambda line: line["level"] == 0), lambda line: line["text"]), "\n")
     kept = messages.drop("parent", "own_text").withColumn("own_text", F.regexp_replace(own, r"^\s+|\s+$", ""))
     same = kept[scope].eqNullSafe(parents["scope"]) & (kept[message] == parents["message"])
@@ -55,20 +57,20 @@ def reply_order(linked: DataFrame, scope: str = "scope", message: str = "message
     """The messages with `thread` (its first message), `depth` and `position` in reply order.
 
     A thread goes by depth and then by message number, so what is answered comes before every
-    answer. Steps to an ancestor double in each round.
+    answer. Steps to an ancestor double in each round, and only messages that haven't reached
+    the first one of their thread go on.
     """
     start = linked.select(
-        F.col(scope).alias("s"), F.col(message).alias("m"), F.coalesce("parent", message).alias("up"), F.col("parent").isNotNull().cast("long").alias("steps")
+        F.col(scope).alias("s"), F.col(message).alias("m"), F.coalesce("parent", message).alias("up"), F.col("parent").isNotNull().cast("long").alias("steps"), F.col("parent").isNull().alias("arrived")
     ).distinct()
     climbed = store(start, "threads")
-    while True:
-        above = climbed.select(F.col("s").alias("s2"), F.col("m").alias("m2"), F.col("up").alias("up2"), F.col("steps").alias("more"))
-        joined = climbed.join(above, F.col("s").eqNullSafe(F.col("s2")) & (F.col("up") == F.col("m2")), "left")
-        after = joined.select("s", "m", F.coalesce("up2", "up").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), (F.col("more") > 0).alias("moved"))
-        after = store(after, "threads")
-        if after.where("moved").isEmpty():
-            break
-        climbed = after.drop("moved")
+    after, moving = climbed.where("arrived"), climbed.where("not arrived")
+    while not moving.isEmpty():
+        above = after.union(moving).select(F.col("s").alias("s2"), F.col("m").alias("m2"), F.col("up").alias("up2"), F.col("steps").alias("more"), F.col("arrived").alias("last"))
+        joined = moving.join(above, F.col("s").eqNullSafe(F.col("s2")) & (F.col("up") == F.col("m2")), "left")
+        climbed = joined.select("s", "m", F.coalesce("up2", "up").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"), F.coalesce("last", F.lit(True)).alias("arrived"))
+        climbed = store(climbed, "threads")
+        after, moving = after.union(climbed.where("arrived")), climbed.where("not arrived")
     kept = linked.drop("thread", "depth", "position")
     placed = kept.join(after, kept[scope].eqNullSafe(after["s"]) & (kept[message] == after["m"]), "left")
     thread = F.coalesce(after["up"], kept[message])

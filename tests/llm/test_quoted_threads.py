@@ -24,6 +24,16 @@ def test_replies_follow_what_they_quote(spark):
     assert [r["content"] for r in found] == [first, "It is on the shared drive.", "So do I.", "Thanks, found it.", other, "No.", other, "Yes."]
 
 
+def test_deeper_quotations_link_where_the_message_between_is_missing(spark):
+    rows = [
+        ("s", 1, "x", "Who has the key?"), ("s", 2, "y", None), ("s", 3, "x", "> It was lost.\n>> Who has the key?\nThen call someone."),
+        ("s", 4, "y", "Other news."), ("s", 5, "z", "> Then call someone.\n>>> Who has the key?\n>>> Other news.\nDone."),
+        ("s", 6, "x", "> gone\n>> gone too\n>>> Other news.\nGood."),
+    ]
+    found = conversations(spark.createDataFrame(rows, SCHEMA)).orderBy("message").collect()
+    assert [(r["message"], r["thread"], r["parent"]) for r in found] == [(1, 1, None), (2, 2, None), (3, 1, 1), (4, 4, None), (5, 1, 3), (6, 4, 4)]
+
+
 def test_long_threads_and_repeated_texts(spark):
     rows, before = [], ""
     for i in range(40):
