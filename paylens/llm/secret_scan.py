@@ -2,8 +2,9 @@
 
 Three patterns always count as findings: assignments to names such as `password`, access
 keys, and long hexadecimal strings. Other long random-looking strings are candidates. A
-candidate's hash is followed through the whole corpus: a string that many owners hold was
-copied from a manual or a template, while one that a single owner holds is likely theirs.
+candidate's hash is followed through the whole corpus: a string that many owners hold in
+texts of their own was copied from a manual or a template, while one that only a few hold, or
+that only copies of the same text spread, is likely live.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ PATTERNS = {
 KINDS = ("assign", "access", "hex", "owned")
 #: Long strings without spaces that mix digits, capitals and small letters.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
-#: A candidate held by more owners than this is a copied example.
-MOST_OWNERS = 1
+#: A candidate that more owners than this hold in different texts is a copied example.
+MOST_OWNERS = 5
 
 SPAN = T.StructType(
     [
@@ -75,8 +76,9 @@ def find_secrets(
 
     A secret has `kind`, `start`, `end` (code points, end exclusive), and the numbers of
     `owners` and `repositories` that hold its value. Findings of the three fixed patterns
-    always stay, and `copied` says that more than `most_owners` hold the value; candidates
-    stay, as kind `owned`, only where they are not copied.
+    always stay, and `copied` says that more than `most_owners` hold the value in different
+    texts; candidates stay, as kind `owned`, only where they are not copied. A text that several
+    owners hold speaks for one of them, the one with its smallest document id.
 
     A null text has no secrets. A null owner or repository counts as one of its own kind.
     Repeated documents each keep their row. Values never leave the scan: only their hashes do.
@@ -85,6 +87,7 @@ def find_secrets(
         F.col(doc_id).alias("doc_id"),
         (F.col(owner) if isinstance(owner, str) else owner).cast("string").alias("owner"),
         (F.col(repository) if isinstance(repository, str) else repository).cast("string").alias("repository"),
+        F.xxhash64(text).alias("content"),
         F.col(text).alias("text"),
     )
     schema = T.StructType([f for f in rows.schema.fields if f.name != "text"] + [T.StructField("found", T.ArrayType(SPAN))])
@@ -92,16 +95,19 @@ def find_secrets(
     scanned = rows.mapInArrow(_scan, schema).withColumn("found", hidden).withColumn("row", F.monotonically_increasing_id())
     scanned = store(scanned, "secret-spans")
 
-    spans = scanned.where(F.size("found") > 0).select("row", "owner", "repository", F.explode("found").alias("span"))
+    spans = scanned.where(F.size("found") > 0).select("row", "doc_id", "owner", "repository", "content", F.explode("found").alias("span"))
     # a value that a whole corpus repeats comes down to one row per holder before it is counted
     held = spans.groupBy(F.col("span.value").alias("value"), "owner", "repository").agg(F.count("*").alias("times"))
     spread = held.groupBy("value").agg(
         F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct(F.struct("repository")).alias("repositories")
     )
+    first = spans.groupBy(F.col("span.value").alias("value"), "content").agg(F.min(F.struct("doc_id", "owner")).alias("first"))
+    authors = first.groupBy("value", "first.owner").agg(F.count("*").alias("texts")).groupBy("value").agg(F.count("*").alias("authors"))
+    spread = spread.join(authors, "value")
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("span.rank") + 1)
     judged = (
         spans.join(store(spread, "secret-spread"), F.col("span.value") == F.col("value"))
-        .withColumn("copied", F.col("owners") > most_owners)
+        .withColumn("copied", F.col("authors") > most_owners)
         .where((kind != "owned") | ~F.col("copied"))
         .select("row", F.struct("span.start", "span.rank", kind.alias("kind"), "span.end", "owners", "repositories", "copied").alias("s"))
         .groupBy("row")
