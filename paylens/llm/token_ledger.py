@@ -58,7 +58,8 @@ class TokenLedger:
         A document that is new is inserted, one that is known is revised, also when its source,
         language or tokenizer version changed. Deleting an unknown document does nothing. Of
         several rows for one document, the one with the most tokens counts, and a deletion only
-        if it stands alone. An empty text is a document of no tokens.
+        if it stands alone. An empty text is a document of no tokens. Each row without an id is
+        a document of its own, which is inserted and can't be revised or deleted later.
         """
         if self.store.has("rollup", batch):
             return
@@ -71,13 +72,21 @@ class TokenLedger:
         rows = changes.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string"), "text")
         counted = rows.mapInArrow(_counting(count), "doc_id long, source string, lang string, tokens long")
         newest = F.max(F.when(F.col("tokens").isNotNull(), F.struct("tokens", "source", "lang")))
-        changed = counted.groupBy("doc_id").agg(newest.alias("now"))
+        unnamed = F.col("doc_id").isNull()
+        # rows without an id are added up by source and language
+        apart = [F.when(unnamed, F.struct("source", "lang")).alias("apart")]
+        changed = counted.groupBy("doc_id", *apart).agg(newest.alias("now"), F.count("tokens").alias("rows"), F.sum("tokens").alias("sum"))
         now = changed.where(F.col("now").isNotNull()).select(
-            "doc_id", "now.source", "now.lang", F.lit(tokenizer).alias("tokenizer"), F.lit(1).cast("long").alias("documents"), "now.tokens"
+            "doc_id",
+            "now.source",
+            "now.lang",
+            F.lit(tokenizer).alias("tokenizer"),
+            F.when(unnamed, F.col("rows")).otherwise(1).alias("documents"),
+            F.when(unnamed, F.col("sum")).otherwise(F.col("now.tokens")).alias("tokens"),
         )
         earlier = self.store.read_appended("entries", ENTRY, before=batch)
         ids = rows.select(F.col("doc_id").alias("changed_id")).distinct()
-        before = earlier.join(ids, F.col("doc_id").eqNullSafe(F.col("changed_id")), "left_semi")
+        before = earlier.join(ids, F.col("doc_id") == F.col("changed_id"), "left_semi")
         before = before.withColumns({"documents": -F.col("documents"), "tokens": -F.col("tokens")})
         return _summed(now.unionByName(before), "doc_id", "source", "lang", "tokenizer")
 

@@ -40,6 +40,15 @@ def test_inserts_deletes_and_revisions(spark, scratch):
     assert totals(ledger) == want
 
 
+def test_rows_without_an_id_each_count(spark, scratch):
+    ledger = TokenLedger(TableStore(spark, scratch))
+    rows = [(None, "a", "en", "one"), (None, "a", "en", "one two"), (None, "b", None, "x y z"), (None, "a", "en", None), (1, "a", "en", "four")]
+    ledger.apply("b1", spark.createDataFrame(rows, COLUMNS), "v1", words)
+    assert totals(ledger) == {("a", "en", "v1"): (3, 4), ("b", None, "v1"): (1, 3)}
+    ledger.apply("b2", spark.createDataFrame([(None, "a", "en", "new"), (None, "b", None, None), (1, "a", "en", None)], COLUMNS), "v1", words)
+    assert totals(ledger) == {("a", "en", "v1"): (3, 4), ("b", None, "v1"): (1, 3)}
+
+
 def test_a_batch_that_stopped_half_way_is_finished(spark, scratch):
     ledger = TokenLedger(TableStore(spark, scratch))
     rows = spark.createDataFrame([(1, "a", "en", "one two")], COLUMNS)
