@@ -22,6 +22,10 @@ from paylens.session import fresh_dir
 from paylens.sources.store import TableStore
 
 
+#: Characters of a text that come in before the whole text does.
+OPENING = 1000
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -72,12 +76,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals after two batches: all documents come in, then the repeated ones go."""
+    """Token totals of all documents, after three batches.
+
+    First the documents come in with their openings only, then the repeated ones go, and at last
+    all come in whole, which revises the long ones and brings the repeated ones back.
+    """
     docs = _table(spark, folder, "documents")
     ledger = token_ledger.TokenLedger(TableStore(spark, fresh_dir(spark, "token-ledger")))
     count = token_ledger.byte_pair_counter(tokenizer_file("byte_bpe_50k.tiktoken"))
-    ledger.apply("1-load", docs, "byte_bpe_50k", count)
+    # rows without an id can't be revised, so they only come in whole
+    openings = docs.where(F.col("doc_id").isNotNull()).withColumn("text", F.substring("text", 1, OPENING))
+    ledger.apply("1-openings", openings, "byte_bpe_50k", count)
     ledger.apply("2-repeats", token_ledger.repeated_documents(docs), "byte_bpe_50k", count)
+    ledger.apply("3-whole", docs, "byte_bpe_50k", count)
     return ledger.totals()
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from paylens.llm import queries, token_ledger
 from paylens.llm.token_ledger import TokenLedger, byte_pair_counter, repeated_documents
 from paylens.sources.store import TableStore
 
@@ -65,6 +66,15 @@ def test_repeated_documents(spark):
     assert sorted(map(tuple, repeated_documents(docs).collect())) == [(3, None, None, None), (7, None, None, None)]
 
 
+def test_totals_cover_the_whole_table(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", scratch)
+    monkeypatch.setattr(token_ledger, "byte_pair_counter", lambda ranks_file: words)
+    rows = [(1, "a", "en", "one two"), (2, "b", "en", "one two"), (3, "a", "en", "x " * 5000), (4, "a", "en", "x " * 5000), (5, "a", "en", None), (None, "b", "en", "no id")]
+    spark.createDataFrame(rows, COLUMNS).write.parquet(f"{scratch}/documents.parquet")
+    found = {tuple(r)[:2]: tuple(r)[3:] for r in queries.token_totals(spark, scratch).collect()}
+    assert found == {("a", "en"): (3, 10_002), ("b", "en"): (2, 4)}
+
+
 def test_byte_pair_counts(spark):
     ranks = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
     if not os.path.exists(ranks):
