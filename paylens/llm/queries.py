@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from paylens.llm import (
     bit_sliced,
+    byte_pairs,
+    centroids,
     decontamination,
     importance,
     pieces,
+    ranked_search,
     repeated_passages,
     secret_scan,
     similar_documents,
@@ -95,3 +98,19 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without the lines that recur across sites; a document's source is its site."""
     return site_boilerplate.remove_boilerplate(_table(spark, folder, "documents"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster of eight after ten rounds, with its distance and the clusters' inertia."""
+    return centroids.cluster(centroids.quantise(_table(spark, folder, "embeddings")))
+
+
+def byte_pair_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of its byte-level BPE ids, and digests of the ids and of the text they decode to."""
+    ranks = byte_pairs.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return byte_pairs.round_trips(_table(spark, folder, "documents"), ranks)
