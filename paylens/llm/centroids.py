@@ -29,17 +29,17 @@ SCALE = 1024
 DIMENSIONS = 64
 
 
-def quantise(vectors: DataFrame, scale: int = SCALE, dimensions: int = DIMENSIONS) -> DataFrame:
-    """`vec_id` and `vector`, with each component x as the integer floor(scale * x).
+def quantise(vectors: DataFrame, scale: int = SCALE, dimensions: int = DIMENSIONS, vector: str = "embedding") -> DataFrame:
+    """`vec_id` and `vector`, with each component x of the column `vector` names as the integer floor(scale * x).
 
     Vectors that are null, have another number of components, or hold a null or non-finite one
     are left out. So are those with a component so large (2^26 after scaling, for 64 of them)
     that squared distances would exceed 64 bits.
     """
     largest = math.isqrt((1 << 60) // dimensions) // 2
-    fits = F.forall("vector", lambda x: F.coalesce(F.abs(x.cast("double") * scale) < largest, F.lit(False)))
-    kept = vectors.where((F.size("vector") == dimensions) & fits)
-    return kept.select("vec_id", F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("vector"))
+    fits = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < largest, F.lit(False)))
+    kept = vectors.where((F.size(vector) == dimensions) & fits)
+    return kept.select("vec_id", F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("vector"))
 
 
 def nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -44,13 +44,13 @@ def test_clusters_equal_the_plain_version(spark):
     rows = [(int(i), draw.normal(i % 4, 0.3, 4).tolist()) for i in range(200)]
     rows += [(5, rows[5][1]), (None, [0.0, 1.0, 2.0, 3.0])]
     odd = [(900, None), (901, []), (902, [1.0, None, 1.0, 1.0]), (903, [float("nan")] * 4), (904, [float("inf")] * 4), (905, [1e300] * 4), (906, [1.0] * 5)]
-    vectors = spark.createDataFrame(rows + odd, "vec_id long, vector array<double>")
+    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     found = cluster(quantise(vectors, dimensions=4).repartition(5), k=6, rounds=4)
     whole = [(key, [int(np.floor(1024 * x)) for x in vector]) for key, vector in rows]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(plain_clusters(whole, 6, 4, 3), key=str)
 
 
 def test_few_or_no_vectors(spark):
-    vectors = spark.createDataFrame([(1, [1.0, 2.0])], "vec_id long, vector array<float>")
+    vectors = spark.createDataFrame([(1, [1.0, 2.0])], "vec_id long, embedding array<float>")
     assert [tuple(row)[:5] for row in cluster(quantise(vectors, dimensions=2)).collect()] == [(1, 0, 0, 0, 0)]
     assert cluster(quantise(vectors.limit(0), dimensions=2)).collect() == []
