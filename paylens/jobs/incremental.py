@@ -3,7 +3,9 @@ milestones and rebuild the marts - one run per delivered batch, safe to rerun.
 
 Each run, for one batch (the first extract, then one per batch date in order):
 
-1. stage the batch with the fixed schema, card number and CVV dropped before any write;
+1. stage the devices, the stores and the batch with their fixed schemas, card number and CVV
+   dropped before any write; all later steps read these copies, so a source that changes
+   during a run, or between a stop and its resumption, can't mix into it;
 2. reject it when an id is NULL or repeated: no stored table changes;
 3. classify each batch row against the stored facts (inserted / updated / unchanged),
    keep that classification as the run's change log, and write the touched buckets;
@@ -43,7 +45,8 @@ from pyspark.sql import types as T
 from paylens import schemas
 from paylens.operators.keys import INSERTED, UNCHANGED, UPDATED, apply_outcomes, classify_batch, exclude_finished
 from paylens.plans import replay
-from paylens.plans.facts import enrich
+from paylens.plans.facts import enrich, enrich_as_of, valid_before
+from paylens.plans.history import STORE_HISTORY_SQL, store_versions_query
 from paylens.plans.metrics import (
     ROLLUP_KEYS,
     accepted_contributions,
@@ -61,6 +64,7 @@ from paylens.sources.tables import literal_table, read_batches, read_devices, re
 FACT_TABLE = "transactions"
 MILESTONE_TABLE = "transaction_rate"
 STAGING_TABLE = "staging_transactions"
+DEVICE_STAGING, STORE_STAGING = "staging_devices", "staging_stores"
 OUTCOME_TABLE = "batch_outcomes"
 RUN_TABLE = "load_runs"
 CANDIDATE_TABLE = "milestone_candidates"
@@ -70,6 +74,7 @@ BUCKET_COLUMN = "id_bucket"
 DEFAULT_BUCKET_WIDTH = 1 << 22
 CLOCK = "transaction_happened_at"
 CATCH_UP_TABLE = "staging_batches"
+_ARRIVALS = "-arrivals-"
 FOLD_TABLE = "batch_history"
 EVENT_TABLE = "batch_events"
 _TRIPLE = ("created_at", "amount", "status")
@@ -155,7 +160,13 @@ def label_date(version: str) -> dt.date | None:
 
 @dataclass
 class IncrementalRefresh:
-    """The daily job over one warehouse folder, with static device and store extracts."""
+    """The daily job over one warehouse folder.
+
+    `devices` and `stores` are staged anew for each run. If `stores` holds store versions
+    (`valid_from`, `valid_to`), each run sees every store as its last version from before the
+    batch date, and the first extract sees those with an open start. A fact row keeps the
+    store columns of the run that inserted it.
+    """
 
     spark: SparkSession
     warehouse: str
@@ -166,6 +177,24 @@ class IncrementalRefresh:
     def __post_init__(self) -> None:
         self.store = TableStore(self.spark, self.warehouse)
 
+    @property
+    def versioned_stores(self) -> bool:
+        return "valid_from" in self.stores.columns
+
+    def _stage_sources(self, v: str) -> None:
+        """Copy the devices and stores for run `v`, before its transactions are staged.
+
+        A run counts as begun once its transactions are staged; if it stops earlier, all three
+        are staged again, so that they are of one time.
+        """
+        self.store.write(self.devices.select(*schemas.column_names(schemas.DEVICES)), DEVICE_STAGING, v)
+        ends = [F.col(c) if self.versioned_stores else F.lit(None).cast(schemas.TS).alias(c) for c in ("valid_from", "valid_to")]
+        self.store.write(self.stores.select(*schemas.column_names(schemas.STORES), *ends), STORE_STAGING, v)
+
+    def _sources(self, v: str) -> tuple[DataFrame, DataFrame]:
+        devices = self.store.read_version(DEVICE_STAGING, v, schemas.DEVICES)
+        return devices, self.store.read_version(STORE_STAGING, v, schemas.STORE_VERSIONS)
+
     def ensure_tables(self) -> None:
         self.store.ensure(FACT_TABLE, schemas.FACT_PUBLIC)
         self.store.ensure(MILESTONE_TABLE, schemas.MILESTONES)
@@ -246,10 +275,15 @@ class IncrementalRefresh:
                 self._finish_catch_up(v)
 
     def apply(self, batch_date: dt.date | None, rows: DataFrame) -> None:
-        """One run for the batch `rows` delivered on `batch_date` (None: the first extract)."""
+        """One run for the batch `rows` delivered on `batch_date` (None: the first extract).
+
+        The first extract is applied once. Of a batch that had its run only new rows are applied.
+        """
         self.ensure_tables()
         self.resume_unfinished()
         if self.done(batch_date):
+            if batch_date is not None:
+                self.apply_batches(rows.withColumn("batch_date", F.lit(batch_date)))
             return
         v = self._next_version(run_label(batch_date))
         self._run(v, batch_date, self._stage(v, rows))
@@ -259,7 +293,7 @@ class IncrementalRefresh:
         if bad_key:
             self._record(v, batch_date, rows_in, False, {})
             return
-        outcomes, touched = self._upsert(v, staged)
+        outcomes, touched = self._upsert(v, batch_date, staged)
         inserted = outcomes.where(F.col("outcome") == INSERTED).withColumn("insert_run", F.lit(1))
         milestones = self._advance_milestones(v, inserted)
         self._refresh_marts(v, touched, milestones)
@@ -267,27 +301,51 @@ class IncrementalRefresh:
         self._record(v, batch_date, rows_in, True, counts)
 
     def apply_batches(self, batches: DataFrame) -> None:
-        """Apply every batch date of `batches` (rows with `batch_date`) not yet applied.
+        """Apply every row of `batches` (rows with `batch_date`) that no run has staged yet.
 
         Pending dates are applied together (see `catch_up`), which leaves the same fact,
-        milestone and run tables as applying them one run at a time.
+        milestone and run tables as applying them one run at a time. A date that has had its run
+        and holds more rows now gets a further run with the rows that are new.
         """
         self.ensure_tables()
         self.resume_unfinished()
-        covered = self.covered()
-        dates = [d for d in batch_dates(batches) if d not in covered]
-        if dates:
-            self.catch_up(dates, batches.where(F.col("batch_date").isin(dates)))
-
-    def apply_arrivals(self, rows: DataFrame) -> None:
-        """Apply rows that were never applied before, also those of dates that had a run."""
-        self.ensure_tables()
-        self.resume_unfinished()
+        staged = {r["batch_date"]: r["n"] for r in self.runs().groupBy("batch_date").agg(F.sum("rows_in").alias("n")).collect()}
+        counts = batches.where(F.col("batch_date").isNotNull()).groupBy("batch_date").agg(F.count(F.lit(1)).alias("n"))
+        held = {r["batch_date"]: r["n"] for r in counts.collect()}  # one row per delivery day
+        pending = [d for d in held if d not in staged]
+        grown = [d for d, n in held.items() if d in staged and n > staged[d]]
+        rows = batches.select(*schemas.column_names(STAGED_BATCHES))
+        due = rows.where(F.col("batch_date").isin(pending))
+        if grown:
+            due = due.unionByName(rows.where(F.col("batch_date").isin(grown)).exceptAll(self._staged_rows(grown)))
+        if pending or grown:
+            self.catch_up(pending + grown, due)
+
+    def _staged_rows(self, dates: list[dt.date]) -> DataFrame:
+        """The rows that earlier runs staged for these batch dates."""
+        rows = self.store.read_appended(CATCH_UP_TABLE, STAGED_BATCHES).where(F.col("batch_date").isin(dates))
+        for v, path in self.store.versions(STAGING_TABLE):
+            if label_date(v) in dates:
+                one = self.store.read_path(path, STAGED).withColumn("batch_date", F.lit(label_date(v)))
+                rows = rows.unionByName(one)
+        return rows
+
+    def arrived_upto(self, stream: str) -> str:
+        """The last arrival of `stream` that a finished run holds, or an empty string."""
+        names = [v.split(f"{_ARRIVALS}{stream}-", 1) for v, _ in self.store.versions(RUN_TABLE)]
+        return max((name[1] for name in names if len(name) == 2), default="")
+
+    def apply_arrivals(self, rows: DataFrame, stream: str, upto: str) -> None:
+        """Apply rows that came on `stream` up to the arrival named `upto`, also those of dates that had a run.
+
+        The run is named after them, so `arrived_upto` tells after a stop whether it has been
+        done. Finish a stopped run (`resume_unfinished`) before choosing the rows.
+        """
         dates = batch_dates(rows)
         if dates:
-            self.catch_up(dates, rows)
+            self.catch_up(dates, rows, f"{_ARRIVALS}{stream}-{upto}")
 
-    def catch_up(self, dates: list[dt.date], rows: DataFrame) -> None:
+    def catch_up(self, dates: list[dt.date], rows: DataFrame, name: str = "") -> None:
         """Apply several batch dates (`rows` carry `batch_date`) in one pass, as if each
         had its own run.
 
@@ -302,7 +360,8 @@ class IncrementalRefresh:
            (a store finishes at the date that inserts its fifth timed row), the marts
            are rebuilt once, and one run record per date is written.
         """
-        v = self._next_version(run_label(max(dates)))
+        v = self._next_version(run_label(max(dates)) + name)
+        self._stage_sources(v)
         self.store.write(rows.select(*schemas.column_names(STAGED_BATCHES)), CATCH_UP_TABLE, v)
         self._finish_catch_up(v)
 
@@ -348,7 +407,7 @@ class IncrementalRefresh:
             self.store.write(events, EVENT_TABLE, v)
         folded = replay.Replay(status=None, folded=self.spark.read.parquet(self.store.path_of(FOLD_TABLE, v)))
         final = folded.stored_rows()
-        inserts = enrich(final.where(F.col("insert_run") > 0), self.devices, self.stores)
+        inserts = self._enrich_inserts(v, final.where(F.col("insert_run") > 0), versions)
         if not self.store.has(FACT_TABLE, v):
             kept = final.where(F.col("insert_run") == 0).select(
                 F.col("id").alias("transaction_id"),
@@ -367,6 +426,14 @@ class IncrementalRefresh:
         milestones = self._advance_milestones(v, inserts)
         self._refresh_marts(v, touched, milestones)
 
+    def _enrich_inserts(self, v: str, inserts: DataFrame, versions: DataFrame) -> DataFrame:
+        devices, stores = self._sources(v)
+        if not self.versioned_stores:
+            return enrich(inserts, devices, stores)
+        # one row per delivery day
+        days = F.broadcast(versions.select(F.col("run_seq").alias("insert_run"), "batch_date").distinct())
+        return enrich_as_of(inserts.join(days, "insert_run"), devices, stores, "batch_date").drop("batch_date")
+
     def _refresh_marts(self, v: str, touched: set[str], milestones: DataFrame) -> None:
         """Update the accepted-row rollups from the touched buckets, then rebuild the marts.
 
@@ -402,17 +469,20 @@ class IncrementalRefresh:
     def _stage(self, v: str, rows: DataFrame) -> DataFrame:
         staged = self.store.read_version(STAGING_TABLE, v, STAGED)
         if staged is None:
+            self._stage_sources(v)
             self.store.write(rows.select(*schemas.column_names(STAGED)), STAGING_TABLE, v)
             staged = self.store.read_version(STAGING_TABLE, v, STAGED)
         return staged
 
-    def _upsert(self, v: str, staged: DataFrame) -> tuple[DataFrame, set[str]]:
+    def _upsert(self, v: str, batch_date: dt.date | None, staged: DataFrame) -> tuple[DataFrame, set[str]]:
         """Classify the batch against the buckets it touches and rewrite only those."""
         touched = self._touched_buckets(staged.select(F.col("id").alias("transaction_id")))
         prior = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, before=v)
         outcomes = self.store.read_version(OUTCOME_TABLE, v, OUTCOMES)
         if outcomes is None:
-            batch = enrich(staged, self.devices, self.stores, keep_sensitive=False)
+            devices, stores = self._sources(v)
+            seen = F.col("valid_from").isNull() if batch_date is None else valid_before(F.lit(batch_date))
+            batch = enrich(staged, devices, stores.where(seen), keep_sensitive=False)
             classified = classify_batch(prior, batch, "transaction_id", schemas.UPDATABLE_COLUMNS)
             self.store.write(classified.select(*schemas.column_names(OUTCOMES)), OUTCOME_TABLE, v)
             outcomes = self.store.read_version(OUTCOME_TABLE, v, OUTCOMES)
@@ -494,7 +564,33 @@ def incremental_refresh_query(spark: SparkSession, root: str) -> DataFrame:
     return job.fact()
 
 
+def daily_refresh_all_sources_query(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job with the stores as they stood at each run; the final fact table."""
+    job = incremental_refresh(
+        spark,
+        read_transactions(spark, root),
+        read_batches(spark, root),
+        read_devices(spark, root),
+        store_versions_query(spark, root),
+        fresh_dir(spark, "daily_refresh_all_sources"),
+    )
+    return job.fact()
+
+
 # Reference SQL (DuckDB): the final fact table of the daily job, without card data.
 INCREMENTAL_REFRESH_SQL = replay.REPLAY_SQL + """
 SELECT * EXCLUDE (insert_run, card_number, cvv) FROM fact
 """
+
+# The same with each store's last version from before the run that inserted the row.
+DAILY_REFRESH_ALL_SOURCES_SQL = replay.REPLAY_SQL + f"""
+, versions_of_stores AS ({STORE_HISTORY_SQL})
+SELECT f.transaction_id, f.device_id, f.store_id, h.customer_id, f.device_type, h.name AS store_name,
+       h.typology AS store_type, h.country AS store_country, h.created_at AS store_created_at,
+       f.transaction_created_at, f.transaction_happened_at, f.transaction_amount, f.transaction_status,
+       f.product_sku, f.product_name1, f.product_name2
+FROM fact f JOIN status s ON s.run_seq = f.insert_run
+LEFT JOIN versions_of_stores h ON h.store_id = f.store_id
+  AND (h.valid_from IS NULL OR h.valid_from < s.batch_date)
+  AND (h.valid_to IS NULL OR s.batch_date IS NULL OR h.valid_to >= s.batch_date)
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import schemas
@@ -74,6 +74,41 @@ def enrich(transactions: DataFrame, devices: DataFrame, stores: DataFrame, keep_
     return joined.select(*[F.col(f"t.{c}") for c in extra], *cols)
 
 
+def enrich_as_of(transactions: DataFrame, devices: DataFrame, versions: DataFrame, day: str) -> DataFrame:
+    """Fact rows whose store columns are those of the store's last version before 00:00 of date `day`.
+
+    `versions` are store rows with `valid_from` and `valid_to`. A store without a version from
+    before that day is unknown: its id stays, its other columns are NULL. Columns that the
+    extracts don't have, `day` included, are kept in front.
+    """
+    extra = [c for c in transactions.columns if c not in schemas.column_names(schemas.TRANSACTIONS)]
+    known = devices.select(F.col("id").alias("_device_key"), F.col("type").alias("device_type"), "store_id")
+    stores = versions.select(
+        F.col("id").alias("_store_key"),
+        "customer_id",
+        F.col("name").alias("store_name"),
+        F.col("typology").alias("store_type"),
+        F.col("country").alias("store_country"),
+        F.col("created_at").alias("store_created_at"),
+        "valid_from",
+        "valid_to",
+    )
+    renamed = {"id": "transaction_id", "created_at": "transaction_created_at", "happened_at": "transaction_happened_at"}
+    renamed |= {"amount": "transaction_amount", "status": "transaction_status"}
+    rows = transactions.withColumnsRenamed(renamed)
+    with_device = rows.join(known, F.col("device_id") == F.col("_device_key"), "left")
+    same_store = F.col("store_id") == F.col("_store_key")
+    joined = with_device.join(stores, same_store & valid_before(F.col(day)), "left")
+    return joined.select(*extra, *schemas.column_names(schemas.FACT_PUBLIC))
+
+
+def valid_before(day: Column) -> Column:
+    """Whether a version (`valid_from`, `valid_to`) was the last one from before 00:00 of the day."""
+    midnight = day.cast(schemas.TS)
+    begun = F.col("valid_from").isNull() | (F.col("valid_from") < midnight)
+    return begun & (F.col("valid_to").isNull() | (F.col("valid_to") >= midnight))
+
+
 def transactions_flat(transactions: DataFrame, devices: DataFrame, stores: DataFrame) -> DataFrame:
     """The 16-column fact table built from scratch; card number and CVV are left out."""
     return enrich(transactions, devices, stores, keep_sensitive=False)

@@ -103,6 +103,12 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return store_history(read_stores(spark, root), read_store_revisions(spark, root))
 
 
+def store_versions_query(spark: SparkSession, root: str) -> DataFrame:
+    """The store history as store rows with the time for which each held (`schemas.STORE_VERSIONS`)."""
+    history = _history(spark, root).withColumnRenamed("store_id", "id")
+    return history.select(*schemas.column_names(schemas.STORE_VERSIONS))
+
+
 def store_history_query(spark: SparkSession, root: str) -> DataFrame:
     return _history(spark, root)
 

@@ -55,6 +55,9 @@ BATCHES = T.StructType(TRANSACTIONS.fields + [T.StructField("batch_date", DATE,
 
 STORE_REVISIONS = T.StructType(STORES.fields + [T.StructField("revised_at", TS, True)])
 
+# A store row with the time for which it held; both ends of a plain extract's rows are open.
+STORE_VERSIONS = T.StructType(STORES.fields + [T.StructField("valid_from", TS, True), T.StructField("valid_to", TS, True)])
+
 # The fact table, one row per transaction id. The two sensitive columns sit between
 # the status and the SKU; the public form leaves them out.
 FACT = _schema(

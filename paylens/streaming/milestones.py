@@ -37,7 +37,7 @@ from paylens.streaming.marts import epoch_version
 from paylens.streaming.sources import table_stream
 
 CLOCK = "transaction_happened_at"
-_ARRIVED, _APPLIED = "micro_batches", "applied"
+_ARRIVED = "micro_batches"
 _CANDIDATE_COLUMNS = ("store_id", "customer_id", "transaction_id", CLOCK)
 
 
@@ -93,6 +93,9 @@ def continuous_refresh(spark: SparkSession, batch_stream: DataFrame, job: Increm
     Micro-batches are only staged. Once everything available has been read, its batch dates
     are applied whole and in order, however their rows were spread over files. Rows for a date
     that an earlier call applied are upserted as a further run of that date.
+
+    The run is named after the stream and its last micro-batch. After a stop it is
+    finished first, and only what came later is applied then: nothing twice, nothing skipped.
     """
     arrived = TableStore(spark, f"{work}/arrived")
 
@@ -107,12 +110,14 @@ def continuous_refresh(spark: SparkSession, batch_stream: DataFrame, job: Increm
         .start()
     )
     query.awaitTermination()
-    applied = arrived.latest_version(_APPLIED)
-    new = [(v, path) for v, path in arrived.versions(_ARRIVED) if applied is None or v > applied[0]]
+    job.ensure_tables()
+    job.resume_unfinished()
+    stream = str(query.id)  # kept in the checkpoint, so the same after a restart
+    done = job.arrived_upto(stream)
+    new = [(v, path) for v, path in arrived.versions(_ARRIVED) if v > done]
     if new:
         rows = spark.read.schema(batch_stream.schema).parquet(*[path for _, path in new])
-        job.apply_arrivals(rows)
-        arrived.write(spark.range(0), _APPLIED, new[-1][0])
+        job.apply_arrivals(rows, stream, new[-1][0])
     return job
 
 

@@ -174,3 +174,73 @@ def test_marts_from_rollups_equal_marts_from_the_whole_fact(spark, scratch):
     assert _sorted(job.mart("avg_transaction_amount")) == _sorted(metrics.avg_amount_by_segment(fact))
     assert _sorted(job.mart("transactions_per_device")) == _sorted(metrics.device_share(fact))
     assert _sorted(job.mart("avg_time_to_5_transactions")) == _sorted(milestones.avg_days_to_nth(job.milestones()))
+
+
+def _versions(stores, changed=""):
+    """Made-up store versions: store 1 changes hands between the two good batches."""
+    later = stores.where("id = 1").withColumn("customer_id", F.lit(77).cast("long")).withColumn("name", F.concat("name", F.lit(changed)))
+    moved = F.lit(dt.datetime(2024, 2, 2))
+    open_end = F.lit(None).cast(schemas.TS)
+    first = stores.withColumn("valid_from", open_end).withColumn("valid_to", F.when(F.col("id") == 1, moved).cast(schemas.TS))
+    return first.unionByName(later.withColumn("valid_from", moved.cast(schemas.TS)).withColumn("valid_to", open_end))
+
+
+def test_rows_keep_the_store_version_of_their_run(spark, scratch):
+    extract, batches, devices, stores = _inputs(spark)
+    new = spark.createDataFrame([(*_tx(9, 1, 1, "accepted", 300), dt.date(2024, 2, 3))], schemas.BATCHES)
+    job = incremental_refresh(spark, extract, batches.unionByName(new), devices, _versions(stores), f"{scratch}/wh")
+    owners = {r.transaction_id: r.customer_id for r in job.fact().collect()}
+    assert owners[1] == owners[3] == owners[7] == 10 and owners[9] == 77 and owners[6] is None
+
+
+def test_later_rows_of_a_date_are_applied(spark, scratch):
+    extract, batches, devices, stores = _inputs(spark)
+    job = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/wh")
+    day = dt.date(2024, 2, 1)
+    more = batches.unionByName(spark.createDataFrame([(*_tx(50, 2, 5, "accepted", 9), day)], schemas.BATCHES))
+    job.apply_batches(more)
+    assert job.fact().where("transaction_id = 50").count() == 1 and job.runs().count() == 5
+    job.apply_batches(more)
+    job.apply(day, more.where(F.col("batch_date") == F.lit(day)))
+    assert job.runs().count() == 5
+
+
+def test_a_stop_before_any_write_changes_nothing_in_the_end(spark, scratch, monkeypatch):
+    """Streamed batches, stopped before each write in turn, while the stores change."""
+    import shutil
+
+    from paylens.sources.store import TableStore
+    from paylens.streaming.milestones import continuous_refresh
+    from paylens.streaming.sources import file_stream
+
+    extract, batches, devices, stores = _inputs(spark)
+    new = spark.createDataFrame([(*_tx(9, 1, 1, "accepted", 300), dt.date(2024, 2, 3))], schemas.BATCHES)
+    batches.unionByName(new).coalesce(1).write.parquet(f"{scratch}/inbox")
+    IncrementalRefresh(spark, f"{scratch}/run/wh", devices, _versions(stores)).apply(None, extract)
+
+    def refresh(folder, changed=""):
+        job = IncrementalRefresh(spark, f"{folder}/wh", devices, _versions(stores, changed))
+        continuous_refresh(spark, file_stream(spark, f"{scratch}/inbox", schemas.BATCHES), job, f"{folder}/stream")
+        return _sorted(job.fact()), _sorted(job.runs()), _sorted(job.milestones())
+
+    wrote = []
+
+    def keep_state(original):
+        def run(self, df, table, *args):
+            shutil.copytree(f"{scratch}/run", f"{scratch}/stop{len(wrote)}")  # what a stop would leave
+            wrote.append(table)
+            return original(self, df, table, *args)
+
+        return run
+
+    shutil.copytree(f"{scratch}/run", f"{scratch}/changed")
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "write", keep_state(TableStore.write))
+        patched.setattr(TableStore, "write_buckets", keep_state(TableStore.write_buckets))
+        unbroken = refresh(f"{scratch}/run")
+    changed = refresh(f"{scratch}/changed", "new")
+    assert unbroken != changed and len(wrote) > 10
+    assert refresh(f"{scratch}/run", "new") == unbroken
+    begun = wrote.index("staging_batches")
+    for stop, table in enumerate(wrote):
+        assert refresh(f"{scratch}/stop{stop}", "new") == (unbroken if stop > begun else changed), f"stopped before {table}"
