@@ -172,3 +172,20 @@ def parse_typed_timestamp(c: Column | str) -> Column:
     """
     text = F.trim(_col(c))
     return F.when(text.rlike(r"^\d{4}-"), F.to_timestamp_ntz(text)).otherwise(parse_month_first(text))
+
+
+def parse_typed(c: Column | str, kind: T.DataType) -> Column:
+    """Text as a value of `kind`; text that is none raises an error, whatever the session's settings.
+
+    Times may be ISO text or month-first (3/24/2023 4:52:21) and are taken as written, in no
+    zone. NULL stays NULL, and text stays as it is.
+    """
+    text = _col(c)
+    if isinstance(kind, T.StringType):
+        return text
+    written = text
+    if isinstance(kind, T.TimestampNTZType):
+        written = F.regexp_replace(F.trim(text), r"^(\d{1,2})/(\d{1,2})/(\d{4}) ", "$3-$1-$2 ")
+    value = written.try_cast(kind)
+    wrong = F.raise_error(F.concat(F.lit("not of type " + kind.simpleString() + ": "), text)).cast(kind)
+    return F.when(value.isNotNull() | text.isNull(), value).otherwise(wrong)

@@ -67,10 +67,14 @@ class TableStore:
         found = [v for v in self.versions(table) if before is None or v[0] < before]
         return found[-1] if found else None
 
+    def new_attempt(self, table: str, version: str) -> str:
+        """A folder that the next attempt to write `version` may use."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        return f"{self.root}/{table}/{version}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
+
     def write(self, df: DataFrame, table: str, version: str) -> str:
         """Write `df` as a new attempt of `version`; returns the committed path."""
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        path = f"{self.root}/{table}/{version}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
+        path = self.new_attempt(table, version)
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -107,8 +111,7 @@ class TableStore:
         A bucketed table's current state is, per bucket, the newest committed version
         holding that bucket, so a version needs to hold only the buckets it changes.
         """
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        path = f"{self.root}/{table}/{version}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
+        path = self.new_attempt(table, version)
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
         return path
 

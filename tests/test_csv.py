@@ -127,3 +127,46 @@ def test_extract_to_csv_matches_its_reference_sql(spark, sf001):
     from paylens.plans.exports import EXTRACT_TO_CSV_SQL, extract_to_csv_query
 
     assert_same(extract_to_csv_query(spark, sf001), sf001, EXTRACT_TO_CSV_SQL)
+
+
+def test_a_second_export_replaces_the_first(spark, scratch):
+    for rows in ([(1, 1, 10)], [(2, 2, 20), (3, 3, 30)]):
+        export_csv(spark.createDataFrame(rows, schemas.DEVICES), f"{scratch}/devices")
+        assert sorted(tuple(r) for r in load_csv(spark, f"{scratch}/devices", schemas.DEVICES).collect()) == rows
+
+
+def test_files_of_other_systems_load(spark, scratch):
+    # made-up lines: repeated header names, CRLF, month-first and ISO times, empty text beside NULL
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    lines = ['id,name,name,city,country,created_at,type,owner', '1,"A ""b"", c",,"",Peru,3/24/2023 4:52:21,Hotel,7']
+    lines += ['2, x ,"two\r\nlines\nhere",é,,2023-03-26 02:30:00.25,,', '3,,,,,12/01/2023 23:00:00,,']
+    with open(f"{scratch}/in/stores.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\r\n".join(lines) + "\r\n")
+    found = [tuple(r) for r in load_csv(spark, f"{scratch}/in", schemas.STORES).orderBy("id").collect()]
+    assert found == [
+        (1, 'A "b", c', None, "", "Peru", dt.datetime(2023, 3, 24, 4, 52, 21), "Hotel", 7),
+        (2, " x ", "two\r\nlines\nhere", "é", None, dt.datetime(2023, 3, 26, 2, 30, 0, 250000), None, None),
+        (3, None, None, None, None, dt.datetime(2023, 12, 1, 23), None, None),
+    ]
+
+
+@pytest.mark.parametrize("value", ["24/13/2023 4:52:21", "soon", '""'])
+def test_a_load_with_a_malformed_value_keeps_all_previous_tables(spark, sf0001, scratch, value):
+    from paylens.sources.csv import stage_csv_extracts, staged_extracts
+
+    store = TableStore(spark, f"{scratch}/staging")
+    export_tables(spark, sf0001, f"{scratch}/first")
+    before = stage_csv_extracts(store, f"{scratch}/first", "v=1").devices.count()
+    export_tables(spark, sf0001, f"{scratch}/second")
+    export_csv(spark.createDataFrame([(1, 1, 1)], schemas.DEVICES), f"{scratch}/second/staging_devices")
+    import os
+
+    os.makedirs(f"{scratch}/bad")
+    with open(f"{scratch}/bad/stores.csv", "w", encoding="utf-8") as f:
+        f.write("id,name,address,city,country,created_at,type,owner\n1,a,b,c,d," + value + ",e,1\n")  # a deliberately malformed time
+    with pytest.raises(Exception, match="not of type"):
+        stage_csv(store, "staging_stores", "v=2", f"{scratch}/bad", schemas.STORES)
+    stage_csv(store, "staging_devices", "v=2", f"{scratch}/second/staging_devices", schemas.DEVICES)
+    assert staged_extracts(store).devices.count() == before > 1
