@@ -59,7 +59,7 @@ from paylens.plans.metrics import (
 from paylens.plans.milestones import avg_days_to_nth
 from paylens.session import fresh_dir
 from paylens.sources.store import TableStore
-from paylens.sources.tables import literal_table, read_batches, read_devices, read_stores, read_transactions
+from paylens.sources.tables import empty_table, literal_table, read_batches, read_devices, read_stores, read_transactions
 
 FACT_TABLE = "transactions"
 MILESTONE_TABLE = "transaction_rate"
@@ -74,7 +74,7 @@ BUCKET_COLUMN = "id_bucket"
 DEFAULT_BUCKET_WIDTH = 1 << 22
 CLOCK = "transaction_happened_at"
 CATCH_UP_TABLE = "staging_batches"
-_ARRIVALS = "-arrivals-"
+_ARRIVALS, BACKFILL = "-arrivals-", "-backfill-"
 FOLD_TABLE = "batch_history"
 EVENT_TABLE = "batch_events"
 _TRIPLE = ("created_at", "amount", "status")
@@ -309,7 +309,7 @@ class IncrementalRefresh:
         """
         self.ensure_tables()
         self.resume_unfinished()
-        staged = {r["batch_date"]: r["n"] for r in self.runs().groupBy("batch_date").agg(F.sum("rows_in").alias("n")).collect()}
+        staged = {r["batch_date"]: r["n"] for r in self._deliveries().groupBy("batch_date").agg(F.sum("rows_in").alias("n")).collect()}
         counts = batches.where(F.col("batch_date").isNotNull()).groupBy("batch_date").agg(F.count(F.lit(1)).alias("n"))
         held = {r["batch_date"]: r["n"] for r in counts.collect()}  # one row per delivery day
         pending = [d for d in held if d not in staged]
@@ -323,13 +323,30 @@ class IncrementalRefresh:
 
     def _staged_rows(self, dates: list[dt.date]) -> DataFrame:
         """The rows that earlier runs staged for these batch dates."""
-        rows = self.store.read_appended(CATCH_UP_TABLE, STAGED_BATCHES).where(F.col("batch_date").isin(dates))
+        caught_up = [path for v, path in self.store.versions(CATCH_UP_TABLE) if BACKFILL not in v]
+        rows = self._read_all(caught_up, STAGED_BATCHES).where(F.col("batch_date").isin(dates))
         for v, path in self.store.versions(STAGING_TABLE):
             if label_date(v) in dates:
                 one = self.store.read_path(path, STAGED).withColumn("batch_date", F.lit(label_date(v)))
                 rows = rows.unionByName(one)
         return rows
 
+    def _read_all(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _deliveries(self) -> DataFrame:
+        """The records of runs that applied delivered rows, not of those that mended rejected days."""
+        return self._read_all([path for v, path in self.store.versions(RUN_TABLE) if BACKFILL not in v], RUN_RECORD)
+
+    def rejected_dates(self) -> list[dt.date]:
+        """Batch dates whose batch was rejected, in order (at most one row per delivery day)."""
+        rejected = self._deliveries().where(~F.col("applied") & F.col("batch_date").isNotNull())
+        return sorted({r["batch_date"] for r in rejected.select("batch_date").collect()})
+
+    def run_named(self, name: str) -> str | None:
+        """The version of the finished run whose name ends so."""
+        return next((v for v, _ in self.store.versions(RUN_TABLE) if v.endswith(name)), None)
+
     def arrived_upto(self, stream: str) -> str:
         """The last arrival of `stream` that a finished run holds, or an empty string."""
         names = [v.split(f"{_ARRIVALS}{stream}-", 1) for v, _ in self.store.versions(RUN_TABLE)]
