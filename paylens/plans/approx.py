@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from paylens.functions.columns import ACCEPTED
 from paylens.plans.facts import transactions_flat_query
-from paylens.plans.metrics import accepted_rows, top_products
+from paylens.plans.metrics import accepted_rows, sales_rows, top_products
 from paylens.sources.tables import read_devices, read_transactions
 
 DISTINCT_RSD = 0.01
@@ -67,7 +67,7 @@ def approx_distinct_cards_per_store_query(spark: SparkSession, root: str) -> Dat
 
 
 def approx_top_products_query(spark: SparkSession, root: str) -> DataFrame:
-    return approx_top_products(transactions_flat_query(spark, root))
+    return approx_top_products(sales_rows(spark, root))
 
 
 def approx_amount_quantiles_by_segment_query(spark: SparkSession, root: str) -> DataFrame:

@@ -3,75 +3,121 @@
 Questions 1 to 4 count only rows whose status is exactly `accepted` (case and spaces
 count). Groups keep their keys exactly as stored, and a NULL key is one group.
 
-Every model is a filter that Catalyst pushes into the Parquet scan, a partial/final hash
-aggregate around one shuffle, and a top-k or a per-group top-k on the (small) aggregate.
-Grand totals are scalar subqueries: one row computed once and injected into the plan,
-never a cross join or a single-partition window over the groups.
+Every model takes fact rows, or rows that each sum up many (`summed_by_device`). The queries add
+transactions up per device before they join stores: the join then sees a few rows per device,
+and a terminal that holds a tenth of all payments is no larger than any other. Grand totals
+are added up from the groups, so the transactions are scanned once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylens.functions.columns import ACCEPTED, REFUSAL_STATUSES, has_status, in_statuses, mean_half_up, ratio_half_up
+from paylens.functions.columns import ACCEPTED, REFUSAL_STATUSES, has_status, in_statuses, ratio_half_up
 from paylens.operators.topk import measure_order, top_k, top_k_per_group
-from paylens.plans.facts import TRANSACTIONS_FLAT_SQL, transactions_flat_query
+from paylens.plans.facts import TRANSACTIONS_FLAT_SQL, device_context
+from paylens.schemas import TS
+from paylens.sources.tables import read_devices, read_stores, read_transactions
+
+
+def _sums(amount: Column, time: Column) -> dict[str, Column]:
+    """What a row needs to stand for many: its share in counts, sums, means and first and last times."""
+    return {
+        "num_rows": F.lit(1).cast(T.LongType()),
+        "amount_sum": amount.cast(T.LongType()),
+        "num_amounts": amount.isNotNull().cast(T.LongType()),
+        "first_at": time,
+        "last_at": time,
+    }
+
+
+def summed_by_device(transactions: DataFrame, *by: str, per_day: bool = False) -> DataFrame:
+    """Transactions (extract columns) added up per device, status, the columns `by` and, if asked, day.
+
+    Columns are named as in the fact table. Of the times only the first and last are kept, and
+    with `per_day` the day as `transaction_happened_at`.
+    """
+    keys = {"device_id": F.col("device_id"), "transaction_status": F.col("status")} | {c: F.col(c) for c in by}
+    if per_day:
+        keys["transaction_happened_at"] = F.to_date("happened_at").cast(TS)
+    sums = _sums(F.col("amount"), F.col("happened_at"))
+    added = [(F.min if n == "first_at" else F.max if n == "last_at" else F.sum)(c).alias(n) for n, c in sums.items()]
+    return transactions.groupBy(*[c.alias(name) for name, c in keys.items()]).agg(*added)
+
+
+def with_store(per_device: DataFrame, devices: DataFrame, stores: DataFrame) -> DataFrame:
+    """Rows per device with the fact table's columns on the device and its store."""
+    context = device_context(devices, stores)
+    return per_device.join(context, per_device["device_id"] == context["_device_key"], "left").drop("_device_key")
+
+
+def summed_rows(fact: DataFrame) -> DataFrame:
+    """Rows with the columns of `_sums`; a plain fact row stands for itself."""
+    if "num_rows" in fact.columns:
+        return fact
+    return fact.withColumns(_sums(F.col("transaction_amount"), F.col("transaction_happened_at")))
 
 
 def accepted_rows(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
     return fact.where(has_status("transaction_status", status))
 
 
-def _sum_amount() -> F.Column:
+def _count(name: str = "num_transactions") -> Column:
+    return F.sum("num_rows").alias(name)
+
+
+def _sum_amount() -> Column:
     # Skips NULLs; NULL when every amount of the group is NULL.
-    return F.sum("transaction_amount").alias("total_amount")
+    return F.sum("amount_sum").alias("total_amount")
+
+
+def _mean_amount() -> Column:
+    return ratio_half_up(F.sum(F.col("amount_sum").cast(T.DecimalType(38, 0))), F.sum("num_amounts"), 2, 12).alias("avg_amount")
 
 
 def top_stores(fact: DataFrame, k: int = 10, status: str = ACCEPTED) -> DataFrame:
     """Question 1: stores with the largest accepted total (NULL totals rank first)."""
-    totals = accepted_rows(fact, status).groupBy("store_id").agg(_sum_amount())
+    totals = accepted_rows(summed_rows(fact), status).groupBy("store_id").agg(_sum_amount())
     return top_k(totals, measure_order("total_amount", ["store_id"]), k)
 
 
 def top_products(fact: DataFrame, k: int = 10, status: str = ACCEPTED) -> DataFrame:
     """Question 2: SKUs sold most often; rows with a NULL amount still count."""
-    counts = accepted_rows(fact, status).groupBy("product_sku").agg(F.count(F.lit(1)).alias("num_sold"))
+    counts = accepted_rows(summed_rows(fact), status).groupBy("product_sku").agg(_count("num_sold"))
     return top_k(counts, measure_order("num_sold", ["product_sku"]), k)
 
 
 def avg_amount_by_segment(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
     """Question 3: exact mean amount per transaction, per store type and country."""
     return (
-        accepted_rows(fact, status)
+        accepted_rows(summed_rows(fact), status)
         .groupBy("store_type", "store_country")
-        .agg(mean_half_up("transaction_amount", 2, 12).alias("avg_amount"))
+        .agg(_mean_amount())
     )
 
 
-def _share(num: str, den: str) -> F.Column:
+def _share(num: str, den: str) -> Column:
     return ratio_half_up(num, den, 2, 3).alias("percent_transactions")
 
 
 def device_share(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
     """Question 4: each device type's share of accepted rows, a fraction from 0 to 1."""
-    rows = accepted_rows(fact, status)
-    counts = rows.groupBy("device_type").agg(F.count(F.lit(1)).alias("num_transactions"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
-    return counts.select(
-        "device_type", "num_transactions", total.alias("total_transactions")
-    ).select("device_type", "num_transactions", "total_transactions", _share("num_transactions", "total_transactions"))
+    rows = accepted_rows(summed_rows(fact), status)
+    counts = rows.groupBy("device_type").agg(_count())
+    total = F.sum("num_transactions").over(Window.partitionBy())  # over one row per device type
+    return counts.withColumn("total_transactions", total).select("device_type", "num_transactions", "total_transactions", _share("num_transactions", "total_transactions"))
 
 
 def top_stores_by_status(fact: DataFrame, k: int = 10) -> DataFrame:
     """Question 1 for every status value as stored, NULL status included."""
-    totals = fact.groupBy("transaction_status", "store_id").agg(_sum_amount())
+    totals = summed_rows(fact).groupBy("transaction_status", "store_id").agg(_sum_amount())
     return top_k_per_group(totals, ["transaction_status"], measure_order("total_amount", ["store_id"]), k)
 
 
 def top_products_by_status(fact: DataFrame, k: int = 10) -> DataFrame:
-    counts = fact.groupBy("transaction_status", "product_sku").agg(F.count(F.lit(1)).alias("num_sold"))
+    counts = summed_rows(fact).groupBy("transaction_status", "product_sku").agg(_count("num_sold"))
     return top_k_per_group(counts, ["transaction_status"], measure_order("num_sold", ["product_sku"]), k)
 
 
@@ -89,41 +135,41 @@ def _shares_within(counts: DataFrame, scope: str) -> DataFrame:
 
 def device_share_by_status(fact: DataFrame) -> DataFrame:
     """Device-type shares within each status value as stored (NULL status included)."""
-    counts = fact.groupBy("transaction_status", "device_type").agg(F.count(F.lit(1)).alias("num_transactions"))
+    counts = summed_rows(fact).groupBy("transaction_status", "device_type").agg(_count())
     return _shares_within(counts, "transaction_status")
 
 
 def device_share_by_country(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
     """Device-type shares of accepted rows within each store country."""
-    rows = accepted_rows(fact, status)
-    counts = rows.groupBy("store_country", "device_type").agg(F.count(F.lit(1)).alias("num_transactions"))
+    rows = accepted_rows(summed_rows(fact), status)
+    counts = rows.groupBy("store_country", "device_type").agg(_count())
     return _shares_within(counts, "store_country")
 
 
 def avg_amount_by_segment_and_status(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("transaction_status", "store_type", "store_country").agg(
-        F.count(F.lit(1)).alias("num_transactions"),
-        mean_half_up("transaction_amount", 2, 12).alias("avg_amount"),
+    return summed_rows(fact).groupBy("transaction_status", "store_type", "store_country").agg(
+        _count(),
+        _mean_amount(),
     )
 
 
 def avg_store_total_by_segment(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
     """Mean of store totals (not of transactions) per store type and country."""
     per_store = (
-        accepted_rows(fact, status)
+        accepted_rows(summed_rows(fact), status)
         .groupBy("store_type", "store_country", "store_id")
-        .agg(F.sum("transaction_amount").alias("store_total"))
+        .agg(F.sum("amount_sum").alias("store_total"))
         .where(F.col("store_total").isNotNull())
     )
     return per_store.groupBy("store_type", "store_country").agg(
         F.count(F.lit(1)).alias("num_stores"),
-        mean_half_up("store_total", 2, 22).alias("avg_store_total"),
+        ratio_half_up(F.sum(F.col("store_total").cast(T.DecimalType(38, 0))), F.count("store_total"), 2, 22).alias("avg_store_total"),
     )
 
 
 def top_owners(fact: DataFrame, k: int = 10, status: str = ACCEPTED) -> DataFrame:
     totals = (
-        accepted_rows(fact, status)
+        accepted_rows(summed_rows(fact), status)
         .groupBy("customer_id")
         .agg(_sum_amount(), F.count_distinct("store_id").alias("num_stores"))
     )
@@ -131,46 +177,46 @@ def top_owners(fact: DataFrame, k: int = 10, status: str = ACCEPTED) -> DataFram
 
 
 def top_stores_per_country(fact: DataFrame, k: int = 3, status: str = ACCEPTED) -> DataFrame:
-    totals = accepted_rows(fact, status).groupBy("store_country", "store_id").agg(_sum_amount())
+    totals = accepted_rows(summed_rows(fact), status).groupBy("store_country", "store_id").agg(_sum_amount())
     ranked = top_k_per_group(totals, ["store_country"], measure_order("total_amount", ["store_id"]), k, "rank")
     return ranked.select("store_country", "rank", "store_id", "total_amount")
 
 
 def top_products_per_store_type(fact: DataFrame, k: int = 5, status: str = ACCEPTED) -> DataFrame:
-    counts = accepted_rows(fact, status).groupBy("store_type", "product_sku").agg(F.count(F.lit(1)).alias("num_sold"))
+    counts = accepted_rows(summed_rows(fact), status).groupBy("store_type", "product_sku").agg(_count("num_sold"))
     ranked = top_k_per_group(counts, ["store_type"], measure_order("num_sold", ["product_sku"]), k, "rank")
     return ranked.select("store_type", "rank", "product_sku", "num_sold")
 
 
 def daily_store_totals(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
     """Accepted count and amount per store and calendar day of the payment (as written)."""
-    rows = accepted_rows(fact, status).where(F.col("transaction_happened_at").isNotNull())
+    rows = accepted_rows(summed_rows(fact), status).where(F.col("transaction_happened_at").isNotNull())
     return rows.groupBy("store_id", F.to_date("transaction_happened_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("num_transactions"), _sum_amount()
+        _count(), _sum_amount()
     )
 
 
 def monthly_segment_amounts(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
-    rows = accepted_rows(fact, status).where(F.col("transaction_happened_at").isNotNull())
+    rows = accepted_rows(summed_rows(fact), status).where(F.col("transaction_happened_at").isNotNull())
     month = F.trunc(F.to_date("transaction_happened_at"), "month").alias("month")
     return rows.groupBy("store_type", "store_country", month).agg(
-        F.count(F.lit(1)).alias("num_transactions"), _sum_amount()
+        _count(), _sum_amount()
     )
 
 
-def _performance_measures(status: str) -> list[F.Column]:
+def _performance_measures(status: str) -> list[Column]:
     accepted = has_status("transaction_status", status)
     return [
-        F.count(F.lit(1)).alias("num_transactions"),
-        F.count_if(accepted).alias("accepted_transactions"),
-        F.sum(F.when(accepted, F.col("transaction_amount"))).alias("accepted_amount"),
-        F.count_if(in_statuses("transaction_status", REFUSAL_STATUSES)).alias("refused_or_cancelled"),
+        _count(),
+        F.sum(F.when(accepted, F.col("num_rows")).otherwise(0)).alias("accepted_transactions"),
+        F.sum(F.when(accepted, F.col("amount_sum"))).alias("accepted_amount"),
+        F.sum(F.when(in_statuses("transaction_status", REFUSAL_STATUSES), F.col("num_rows")).otherwise(0)).alias("refused_or_cancelled"),
     ]
 
 
 def owner_performance(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
     """Per merchant: stores, devices, volumes, accepted amount and refusals."""
-    return fact.groupBy("customer_id").agg(
+    return summed_rows(fact).groupBy("customer_id").agg(
         F.count_distinct("store_id").alias("num_stores"),
         F.count_distinct("device_id").alias("num_devices"),
         *_performance_measures(status),
@@ -178,11 +224,11 @@ def owner_performance(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
 
 
 def store_performance(fact: DataFrame, status: str = ACCEPTED) -> DataFrame:
-    return fact.groupBy("store_id").agg(
+    return summed_rows(fact).groupBy("store_id").agg(
         F.count_distinct("device_id").alias("num_devices"),
         *_performance_measures(status),
-        F.min("transaction_happened_at").alias("first_happened_at"),
-        F.max("transaction_happened_at").alias("last_happened_at"),
+        F.min("first_at").alias("first_happened_at"),
+        F.max("last_at").alias("last_happened_at"),
     )
 
 
@@ -198,12 +244,12 @@ def abnormal_refusals(
     Per group, n rows and `bad` refused-or-cancelled rows; p is the overall share over
     rows with a non-NULL key. z = (bad - n p) / sqrt(n p (1 - p)) is the binomial
     z-score; groups with n >= min_rows and z >= min_z are reported. The overall share is
-    a one-row scalar subquery; no row is reported when p is 0 or 1.
+    added up from the groups, whose shuffle it reuses; no row is reported when p is 0 or 1.
     """
-    rows = fact.where(F.col(key).isNotNull())
-    bad = in_statuses("transaction_status", statuses)
-    groups = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad"))
-    p = rows.agg((F.count_if(bad).cast(T.DoubleType()) / F.count(F.lit(1))).alias("p")).scalar()
+    rows = summed_rows(fact).where(F.col(key).isNotNull())
+    bad = F.when(in_statuses("transaction_status", statuses), F.col("num_rows")).otherwise(0)
+    groups = rows.groupBy(key).agg(_count("n"), F.sum(bad).alias("bad"))
+    p = groups.agg(F.try_divide(F.sum("bad").cast(T.DoubleType()), F.sum("n")).alias("p")).scalar()
     n = F.col("n").cast(T.DoubleType())
     z = (F.col("bad") - n * p) / F.sqrt(n * p * (F.lit(1.0) - p))
     return (
@@ -214,88 +260,95 @@ def abnormal_refusals(
     )
 
 
-def _flat(spark: SparkSession, root: str) -> DataFrame:
-    return transactions_flat_query(spark, root)
+def _summed(spark: SparkSession, root: str, *by: str, per_day: bool = False) -> DataFrame:
+    summed = summed_by_device(read_transactions(spark, root), *by, per_day=per_day)
+    return with_store(summed, read_devices(spark, root), read_stores(spark, root))
+
+
+def sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    """What product reports need of the fact table; no join gives any of it."""
+    sold = {"status": "transaction_status", "amount": "transaction_amount", "happened_at": "transaction_happened_at"}
+    return read_transactions(spark, root).withColumnsRenamed(sold)
 
 
 def top_stores_query(spark: SparkSession, root: str) -> DataFrame:
-    return top_stores(_flat(spark, root))
+    return top_stores(_summed(spark, root))
 
 
 def top_products_query(spark: SparkSession, root: str) -> DataFrame:
-    return top_products(_flat(spark, root))
+    return top_products(sales_rows(spark, root))
 
 
 def avg_amount_by_segment_query(spark: SparkSession, root: str) -> DataFrame:
-    return avg_amount_by_segment(_flat(spark, root))
+    return avg_amount_by_segment(_summed(spark, root))
 
 
 def device_share_query(spark: SparkSession, root: str) -> DataFrame:
-    return device_share(_flat(spark, root))
+    return device_share(_summed(spark, root))
 
 
 def top_stores_by_status_query(spark: SparkSession, root: str) -> DataFrame:
-    return top_stores_by_status(_flat(spark, root))
+    return top_stores_by_status(_summed(spark, root))
 
 
 def top_products_by_status_query(spark: SparkSession, root: str) -> DataFrame:
-    return top_products_by_status(_flat(spark, root))
+    return top_products_by_status(sales_rows(spark, root))
 
 
 def device_share_by_status_query(spark: SparkSession, root: str) -> DataFrame:
-    return device_share_by_status(_flat(spark, root))
+    return device_share_by_status(_summed(spark, root))
 
 
 def device_share_by_country_query(spark: SparkSession, root: str) -> DataFrame:
-    return device_share_by_country(_flat(spark, root))
+    return device_share_by_country(_summed(spark, root))
 
 
 def avg_amount_by_segment_and_status_query(spark: SparkSession, root: str) -> DataFrame:
-    return avg_amount_by_segment_and_status(_flat(spark, root))
+    return avg_amount_by_segment_and_status(_summed(spark, root))
 
 
 def avg_store_total_by_segment_query(spark: SparkSession, root: str) -> DataFrame:
-    return avg_store_total_by_segment(_flat(spark, root))
+    return avg_store_total_by_segment(_summed(spark, root))
 
 
 def top_owners_query(spark: SparkSession, root: str) -> DataFrame:
-    return top_owners(_flat(spark, root))
+    return top_owners(_summed(spark, root))
 
 
 def top_stores_per_country_query(spark: SparkSession, root: str) -> DataFrame:
-    return top_stores_per_country(_flat(spark, root))
+    return top_stores_per_country(_summed(spark, root))
 
 
 def top_products_per_store_type_query(spark: SparkSession, root: str) -> DataFrame:
-    return top_products_per_store_type(_flat(spark, root))
+    return top_products_per_store_type(_summed(spark, root, "product_sku"))
 
 
 def daily_store_totals_query(spark: SparkSession, root: str) -> DataFrame:
-    return daily_store_totals(_flat(spark, root))
+    return daily_store_totals(_summed(spark, root, per_day=True))
 
 
 def monthly_segment_amounts_query(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_segment_amounts(_flat(spark, root))
+    return monthly_segment_amounts(_summed(spark, root, per_day=True))
 
 
 def owner_performance_query(spark: SparkSession, root: str) -> DataFrame:
-    return owner_performance(_flat(spark, root))
+    return owner_performance(_summed(spark, root))
 
 
 def store_performance_query(spark: SparkSession, root: str) -> DataFrame:
-    return store_performance(_flat(spark, root))
+    return store_performance(_summed(spark, root))
 
 
 def abnormal_refusal_devices_query(spark: SparkSession, root: str) -> DataFrame:
-    return abnormal_refusals(_flat(spark, root), "device_id")
+    return abnormal_refusals(summed_by_device(read_transactions(spark, root)), "device_id")
 
 
 def abnormal_refusal_stores_query(spark: SparkSession, root: str) -> DataFrame:
-    return abnormal_refusals(_flat(spark, root), "store_id")
+    return abnormal_refusals(_summed(spark, root), "store_id")
 
 
 def abnormal_refusal_owners_query(spark: SparkSession, root: str) -> DataFrame:
-    return abnormal_refusals(_flat(spark, root), "customer_id")
+    return abnormal_refusals(_summed(spark, root), "customer_id")
 
 
 # ---------------------------------------------------------------------------------
@@ -524,7 +577,7 @@ def merge_rollup(current: DataFrame, contributions: DataFrame, keys: tuple[str,
     )
 
 
-def _rollup_total() -> F.Column:
+def _rollup_total() -> Column:
     # NULL when the group has no non-NULL amount, as a SUM over the rows would be.
     return F.when(F.col("amounts") > 0, F.col("amount_sum").cast(T.LongType())).alias("total_amount")
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.functions.columns import mean_floor, ratio_half_up, whole_days
-from paylens.plans.facts import TRANSACTIONS_FLAT_SQL, transactions_flat_query
-from paylens.sources.tables import read_stores
+from paylens.operators.topk import top_k_per_group
+from paylens.plans.facts import TRANSACTIONS_FLAT_SQL, transactions_flat
+from paylens.sources.tables import read_devices, read_stores, read_transactions
 
 MILESTONE_N = 5
 
@@ -30,6 +31,15 @@ def first_rows_per_store(fact: DataFrame, clock: str, n: int = MILESTONE_N) -> D
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
 
 
+def first_rows_per_device(transactions: DataFrame, clock: str, n: int = MILESTONE_N, by: tuple[str, ...] = ()) -> DataFrame:
+    """The first n transactions (extract columns) of each device by `clock`, within each group of `by`.
+
+    A store's first n are among them, so only these need to be joined to their stores.
+    """
+    order = [F.col(clock).asc_nulls_last(), F.col("id").asc_nulls_last()]
+    return top_k_per_group(transactions.where(F.col("device_id").isNotNull()), ["device_id", *by], order, n)
+
+
 def milestones_from_ranked(
     ranked: DataFrame,
     clock: str,
@@ -113,12 +123,18 @@ def days_to_first_transaction(fact: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def _first_rows(spark: SparkSession, root: str, clock: str, n: int = MILESTONE_N) -> DataFrame:
+    """Fact rows of the transactions that can decide a store's milestone."""
+    first = first_rows_per_device(read_transactions(spark, root), clock, n)
+    return transactions_flat(first, read_devices(spark, root), read_stores(spark, root))
+
+
 def store_milestones_query(spark: SparkSession, root: str) -> DataFrame:
-    return store_milestones(transactions_flat_query(spark, root))
+    return store_milestones(_first_rows(spark, root, "happened_at"))
 
 
 def time_to_nth_by_created_query(spark: SparkSession, root: str) -> DataFrame:
-    return time_to_nth_by_created(transactions_flat_query(spark, root))
+    return time_to_nth_by_created(_first_rows(spark, root, "created_at"))
 
 
 def avg_days_to_nth_truncated_query(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +146,7 @@ def mean_interval_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def days_to_first_transaction_query(spark: SparkSession, root: str) -> DataFrame:
-    return days_to_first_transaction(transactions_flat_query(spark, root), read_stores(spark, root))
+    return days_to_first_transaction(_first_rows(spark, root, "happened_at", 1), read_stores(spark, root))
 
 
 # Reference SQL (DuckDB). Whole days come from epoch microseconds, truncated toward zero.

@@ -44,7 +44,9 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
     missing = [c for c in schemas.column_names(schema) if c not in stored.columns]
     if missing:
         raise ValueError(f"{table_path(root, name)} has no column {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schemas.column_names(schema))
+    if any(stored.schema[f.name].dataType != f.dataType for f in schema.fields):
+        stored = spark.read.schema(schema).parquet(table_path(root, name))  # fails where a file's values don't fit
+    return stored.select(*schemas.column_names(schema))
 
 
 def read_stores(spark: SparkSession, root: str) -> DataFrame:

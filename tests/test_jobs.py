@@ -244,3 +244,11 @@ def test_a_stop_before_any_write_changes_nothing_in_the_end(spark, scratch, monk
     begun = wrote.index("staging_batches")
     for stop, table in enumerate(wrote):
         assert refresh(f"{scratch}/stop{stop}", "new") == (unbroken if stop > begun else changed), f"stopped before {table}"
+
+
+def test_refresh_with_store_changes_matches_its_reference_sql(spark, sf001):
+    from oracle import assert_same
+
+    from paylens.jobs.incremental import DAILY_REFRESH_ALL_SOURCES_SQL, daily_refresh_all_sources_query
+
+    assert_same(daily_refresh_all_sources_query(spark, sf001), sf001, DAILY_REFRESH_ALL_SOURCES_SQL)
