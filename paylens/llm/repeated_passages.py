@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.llm.holders import HOLDERS, block_holders, shared_keys
+from paylens.llm.storage import store
 from paylens.llm.words import NOT_SPACE, Words, split_words, text_blocks
 
 #: Words that must repeat for a passage to count.
@@ -85,10 +86,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 names=["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    # both joins read the documents from one shuffle by id
-    shared = shared_keys(rows.mapInArrow(find_anchors, HOLDERS), later_only=False)
+    # what each step finds is stored, so that its shuffle can go before the next one begins
+    shared = store(shared_keys(rows.mapInArrow(find_anchors, HOLDERS), later_only=False), "shared-anchors")
     near = rows.join(shared, rows["doc_id"] == shared["doc"], "left").select("doc_id", "text", "keys")
-    repeated = shared_keys(near.mapInArrow(find_windows, HOLDERS), later_only=True)
+    repeated = store(shared_keys(near.mapInArrow(find_windows, HOLDERS), later_only=True), "repeated-windows")
     judged = rows.join(repeated, rows["doc_id"] == repeated["doc"], "left").select("doc_id", "text", "keys")
     return judged.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
 
