@@ -17,7 +17,7 @@ import base64
 import hashlib
 import heapq
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylens.llm.recall import Recall, spread
+from paylens.llm.recall import Recall, kept, spread
 from paylens.llm.words import text_blocks
 
 #: Text that is encoded at once.
@@ -254,21 +254,11 @@ def decode_ids(ids: pa.Array, ends: pa.Array, ranks: Ranks) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [missing, rows, data])
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def _encoder(key: str, ranks) -> Encoder:
-    """This worker's encoder for broadcast ranks, kept from one task to the next."""
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = Encoder(ranks.value)
-    return _ENCODERS[key]
-
-
-def _shared(docs: DataFrame, ranks: Ranks):
-    """What tasks need to get their worker's encoder."""
-    key = hashlib.sha256(repr(ranks.ids).encode()).hexdigest()
-    return key, docs.sparkSession.sparkContext.broadcast(ranks)
+def _shared(docs: DataFrame, ranks: Ranks) -> Callable[[], Encoder]:
+    """Gives a task its worker's encoder, which remembers the words of earlier tasks."""
+    key = "byte pairs " + hashlib.sha256(repr(ranks.ids).encode()).hexdigest()
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return lambda: kept(key, lambda: Encoder(shared.value))
 
 
 def encode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
@@ -277,34 +267,34 @@ def encode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
     A null text has null ids and an empty one has none. Rows are taken one by one, so repeated
     ones each get their ids. Columns of `docs` named `ids` or `ends` are replaced.
     """
-    kept = docs.drop("ids", "ends")
+    others = docs.drop("ids", "ends")
     integers = T.ArrayType(T.IntegerType())
-    schema = T.StructType([*kept.schema.fields, T.StructField("ids", integers), T.StructField("ends", integers)])
-    shared = _shared(docs, ranks)
+    schema = T.StructType([*others.schema.fields, T.StructField("ids", integers), T.StructField("ends", integers)])
+    encoder_here = _shared(docs, ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(*shared)
+        encoder = encoder_here()
         for block in text_blocks(batches, text, BLOCK_BYTES):
             yield pa.record_batch([*block.columns, *encoder.encode(block.column(text))], names=[*block.schema.names, "ids", "ends"])
 
-    return kept.mapInArrow(run, schema)
+    return others.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, ranks: Ranks, name: str = "decoded") -> DataFrame:
     """Rows of `encode` with the bytes of their ids in column `name`; null ids stay null."""
-    kept = encoded.drop(name)
-    schema = T.StructType([*kept.schema.fields, T.StructField(name, T.BinaryType())])
-    shared = _shared(encoded, ranks)
+    others = encoded.drop(name)
+    schema = T.StructType([*others.schema.fields, T.StructField(name, T.BinaryType())])
+    encoder_here = _shared(encoded, ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = _encoder(*shared).ranks
+        ranks = encoder_here().ranks
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 decoded = decode_ids(part.column("ids"), part.column("ends"), ranks).cast(pa.binary())
                 yield pa.record_batch([*part.columns, decoded], names=[*part.schema.names, name])
 
-    return kept.mapInArrow(run, schema)
+    return others.mapInArrow(run, schema)
 
 
 def round_trips(docs: DataFrame, ranks: Ranks, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -313,7 +303,7 @@ def round_trips(docs: DataFrame, ranks: Ranks, doc_id: str = "doc_id", text: str
     Encodes and decodes in one go, so ids never leave the worker. A null text counts as empty.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    shared = _shared(docs, ranks)
+    encoder_here = _shared(docs, ranks)
     schema = T.StructType(
         [rows.schema["doc_id"], T.StructField("n_tokens", T.LongType())]
         + [T.StructField(name, T.StringType()) for name in ("ids_sha256", "decoded_sha256")]
@@ -324,7 +314,7 @@ def round_trips(docs: DataFrame, ranks: Ranks, doc_id: str = "doc_id", text: str
         return [hashlib.sha256(view[a:b]).hexdigest() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(*shared)
+        encoder = encoder_here()
         for block in text_blocks(batches, "text", BLOCK_BYTES):
             ids, ends = encoder.encode(block.column("text"))
             decoded = decode_ids(ids, ends, encoder.ranks)

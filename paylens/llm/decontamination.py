@@ -21,6 +21,8 @@ from paylens.llm.storage import store
 from paylens.llm.words import LETTERS_AND_DIGITS, split_words, text_blocks
 
 WINDOW = 10
+#: Text of a shard; its suffix array takes some thirty times as much memory.
+BLOCK_BYTES = 2 << 20
 #: Benchmark text that one pass over the documents holds in memory.
 ITEM_BYTES = 64 << 20
 
@@ -151,7 +153,7 @@ def benchmark_matches(
 
 def _matcher(test: Suffixes, text: str):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text):
+        for block in text_blocks(batches, text, BLOCK_BYTES):
             counts, owner, item, span = find_matches(block.column(text), test)
             earlier = block.column("overlap").field("matches")
             rows = [[] for _ in range(len(block))] if earlier.null_count == len(block) else earlier.to_pylist()

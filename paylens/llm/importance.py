@@ -20,6 +20,8 @@ from paylens.llm.storage import store
 from paylens.llm.words import NOT_SPACE, split_words, text_blocks
 
 BUCKETS = 1 << 18
+#: Text whose n-grams are held at once; they take some thirty times as much memory.
+BLOCK_BYTES = 1 << 20
 #: Labelled documents that the models and the cut are fitted on, at most.
 LABELLED = 20_000
 #: Occurrences in the target that every bucket has on top of those counted.
@@ -50,7 +52,7 @@ def fit_log_ratio(docs: DataFrame, target_ids: list[int], doc_id: str = "doc_id"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             owner, buckets = ngram_buckets(block.column("text"))
             ids = block.column("doc_id").to_numpy(zero_copy_only=False)
             counts[0] += np.bincount(buckets, minlength=BUCKETS)
@@ -74,7 +76,7 @@ def with_log_weight(docs: DataFrame, log_ratio: np.ndarray, name: str = "log_wei
     schema = T.StructType([*kept.schema.fields, T.StructField(name, T.DoubleType())])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text):
+        for block in text_blocks(batches, text, BLOCK_BYTES):
             owner, buckets = ngram_buckets(block.column(text))
             weights = np.bincount(owner, log_ratio[buckets], minlength=len(block)).astype(float)
             yield pa.record_batch([*block.columns, pa.array(weights)], names=[*block.schema.names, name])

@@ -13,8 +13,9 @@ one segmentation of every prefix satisfies: the one that merging makes.
 
 from __future__ import annotations
 
+import hashlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -25,15 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paylens.llm.recall import Recall, kept, spread
 from paylens.llm.words import text_blocks
 
 MARK = "▁"
 #: Text that a block holds as separate words.
-BLOCK_BYTES = 4 << 20
-#: Words that a worker remembers from one block to the next.
-KNOWN_WORDS = 600_000
-#: Pairs of pieces, and of beginnings with a next character, that a worker remembers.
-KNOWN_PAIRS = 500_000
+BLOCK_BYTES = 2 << 20
+#: What a worker may remember of words it has encoded.
+RECALL_BYTES = 64 << 20
+#: Pairs of pieces, and beginnings of pieces with a next character, that a worker remembers.
+#: None is longer than a piece, so each takes a few hundred bytes at most.
+KNOWN_PAIRS, KNOWN_ENDINGS = 200_000, 60_000
 #: What an unknown character costs in a unigram vocabulary, below the least score.
 UNKNOWN = 10.0
 
@@ -77,7 +80,7 @@ class Vocabulary:
 
         Pieces come with their lengths and scores, the longest first; a character that is none counts as unknown.
         """
-        if len(self.reached) > KNOWN_PAIRS:
+        if len(self.reached) > KNOWN_ENDINGS:
             self.reached.clear()
         ending = text
         while len(ending) > 1 and ending not in self.beginnings:
@@ -118,6 +121,39 @@ class Vocabulary:
         return [self.byte_ids[b] for b in piece.encode()] if self.byte_ids else [self.unknown_id]
 
 
+def _fields(message: bytes) -> dict[int, int | bytes]:
+    """The last value of each field of a protocol buffer: numbers, and the bytes of texts and inner messages."""
+    found, at = {}, 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at, value, shift = at + 1, value | (byte & 0x7F) << shift, shift + 7
+            if byte < 0x80:
+                return value
+
+    while at < len(message):
+        tag = number()
+        if tag & 7 == 0:
+            found[tag >> 3] = number()
+        else:
+            size = {1: 8, 5: 4}.get(tag & 7) or number()
+            found[tag >> 3] = message[at : at + size]
+            at += size
+    return found
+
+
+def merges_pieces(model: bytes) -> bool:
+    """Whether a serialized model encodes by merging; other kinds than that and unigram are refused."""
+    trainer, kind = 2, 3  # field numbers of the training settings and, in them, of the kind of model
+    found = _fields(_fields(model).get(trainer, b"")).get(kind, 1)
+    if found not in (1, 2):  # unigram, BPE
+        raise ValueError("the model splits texts into whole words or single characters")
+    return found == 2
+
+
 def read_vocabulary(model_file: str) -> Vocabulary:
     """The vocabulary of a SentencePiece model that keeps text as it is but for a leading space.
 
@@ -139,7 +175,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
         scores=scores,
         byte_ids=[i for i in every if model.is_byte(i)],
         unknown_id=model.unk_id(),
-        merges=all(score == int(score) for score in scores.values()),  # merge ranks; log probabilities have fractions
+        merges=merges_pieces(model.serialized_model_proto()),
         silent=frozenset(i for i in every if model.is_control(i)),
     )
 
@@ -194,33 +230,21 @@ class Encoder:
     words become Python objects.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, recall_bytes: int = RECALL_BYTES):
         self.vocabulary = vocabulary
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}  # each known word's place in `starts`
-        self.ids, self.starts = array("i"), array("q", [0])
+        self.recall = Recall(recall_bytes)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text; a null text stays null and an empty one has none."""
         words, first = self._marked_words(texts)
         words = words.dictionary_encode()
         distinct = pc.replace_substring(words.dictionary, " ", MARK).to_pylist()
-        if len(self.known) > KNOWN_WORDS:
-            self._forget()
-        new = [word for word in distinct if word not in self.known]
-        for word, ids in encode_words(new, self.vocabulary).items():
-            self.known[word] = len(self.known)
-            self.ids.extend(ids)
-            self.starts.append(len(self.ids))
-        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        starts = np.array(self.starts)
-        lengths = starts[places + 1] - starts[places]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = np.array(self.ids)[np.arange(ends[-1]) + np.repeat(starts[places] - ends[:-1], lengths)]
+        ids, ends = spread(*self.recall.ids(distinct, self._code), words.indices.to_numpy())
         return pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids, pa.int32()), mask=texts.is_null())
 
+    def _code(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        return ((word, array("i", ids).tobytes()) for word, ids in encode_words(words, self.vocabulary).items())
+
     def _marked_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All marked words of the texts in order, and the index of each text's first one, then the end.
 
@@ -271,18 +295,25 @@ def _starts(pieces: pa.Array) -> np.ndarray:
     return np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
 
 
+def _shared(docs: DataFrame, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """Gives a task its worker's encoder, which remembers the words of earlier tasks."""
+    key = "pieces " + hashlib.sha256(repr((vocabulary.scores, vocabulary.ids)).encode()).hexdigest()
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return lambda: kept(key, lambda: Encoder(shared.value))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", name: str = "ids") -> DataFrame:
     """The documents with their ids in column `name`, which replaces a column of that name."""
-    kept = docs.drop(name)
-    schema = T.StructType([*kept.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))])
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))  # so that a worker's next task knows its words
+    others = docs.drop(name)
+    schema = T.StructType([*others.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))])
+    encoder_here = _shared(docs, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        encoder = encoder_here()
         for block in text_blocks(batches, text, BLOCK_BYTES):
             yield pa.record_batch([*block.columns, encoder.encode(block.column(text))], names=[*block.schema.names, name])
 
-    return kept.mapInArrow(run, schema)
+    return others.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -290,19 +321,38 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids", name: s
 
     Decoding gives back the encoded text, but for the character U+2581, which becomes a space.
     """
-    kept = encoded.drop(name)
-    schema = T.StructType([*kept.schema.fields, T.StructField(name, T.StringType())])
+    others = encoded.drop(name)
+    schema = T.StructType([*others.schema.fields, T.StructField(name, T.StringType())])
+    encoder_here = _shared(encoded, vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = encoder_here().vocabulary
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 yield pa.record_batch([*part.columns, decode_ids(part.column(ids), vocabulary)], names=[*part.schema.names, name])
 
-    return kept.mapInArrow(run, schema)
+    return others.mapInArrow(run, schema)
 
 
 def token_rows(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per document its ids, their number, and whether they decode to the very text."""
-    coded = decode(encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    """Per document its ids, their number, and whether they decode to the very text.
+
+    A null text has null ids, a null number of them, and counts as exact. An empty text has no
+    ids. Repeated rows each get theirs, and columns other than `doc_id` and `text` are left out.
+    Encoding and decoding share one worker, which so holds the vocabulary once.
+    """
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    columns = [("n_tokens", T.LongType()), ("ids", T.ArrayType(T.IntegerType())), ("exact", T.BooleanType())]
+    schema = T.StructType([rows.schema["doc_id"], *(T.StructField(name, kind) for name, kind in columns)])
+    encoder_here = _shared(docs, vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_here()
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
+            texts = block.column("text")
+            ids = encoder.encode(texts)
+            exact = pc.fill_null(pc.equal(decode_ids(ids, encoder.vocabulary), texts), True)
+            yield pa.record_batch([block.column("doc_id"), ids.value_lengths().cast(pa.int64()), ids, exact], names=schema.names)
+
+    return rows.mapInArrow(run, schema)

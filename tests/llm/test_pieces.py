@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paylens.llm.pieces import Encoder, Vocabulary, decode, decode_ids, encode, encode_words, read_vocabulary, token_rows
+from paylens.llm.pieces import Encoder, Vocabulary, decode, decode_ids, encode, encode_words, merges_pieces, read_vocabulary, token_rows
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 needs_model = pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR names no folder with the model")
@@ -64,3 +64,20 @@ def test_unigram_words_take_the_best_of_all_segmentations(words):
     for word, ids in encode_words(words, vocabulary).items():
         pieces = [spelled.get(i) for i in ids]
         assert sum(scores.get(p, vocabulary.unknown_score) for p in pieces) == pytest.approx(best(word)[0])
+
+
+@needs_model
+def test_texts_without_spaces_are_not_remembered(vocabulary):
+    # made-up lines, each one long word
+    encoder = Encoder(vocabulary, recall_bytes=100_000)
+    for block in range(20):
+        encoder.encode(pa.array([f"漢字{block}かな{line}" * 400 for line in range(20)] + [f"wort{block}{line}" for line in range(500)]))
+        held = encoder.recall.recent | encoder.recall.older
+        assert sum(len(word) + len(ids) for word, ids in held.items()) < 100_000
+        assert max(map(len, held)) <= 200
+
+
+def test_kind_of_model_comes_from_the_file():
+    assert merges_pieces(bytes([0x12, 2, 0x18, 2])) and not merges_pieces(bytes([0x12, 2, 0x18, 1])) and not merges_pieces(b"")
+    with pytest.raises(ValueError):
+        merges_pieces(bytes([0x12, 2, 0x18, 4]))
