@@ -29,6 +29,11 @@ PATTERNS = {
 KINDS = ("assign", "access", "hex", "owned")
 #: Long strings without spaces that mix digits, capitals and small letters.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: A letter or digit that doesn't go on from the one before it as in a word. Random strings have
+#: one at nearly every second character, addresses, paths and headings at few.
+BREAK = r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]"
+#: Least share of such characters in a candidate.
+LEAST_BREAKS = 0.25
 #: A candidate that more owners than this hold in different texts is a copied example.
 MOST_OWNERS = 5
 
@@ -55,13 +60,13 @@ def scan_text(text: str | None) -> list[tuple[int, int, int, str]]:
             reach, at = max(reach, known[at][1]), at + 1
         value = m[0]
         mixed = any("0" <= c <= "9" for c in value) and value.lower() != value and value.upper() != value
-        if mixed and reach <= m.start():
+        if mixed and reach <= m.start() and len(_BREAK.findall(value)) >= LEAST_BREAKS * len(value):
             found.append((m.start(), len(_COMPILED), m.end(), value))
     return sorted(found)
 
 
 _COMPILED = [(re.compile(pattern, flags), group, least) for pattern, flags, group, least in PATTERNS.values()]
-_CANDIDATE = re.compile(CANDIDATE)
+_CANDIDATE, _BREAK = re.compile(CANDIDATE), re.compile(BREAK)
 
 
 def find_secrets(
