@@ -1,5 +1,5 @@
 """How stores and merchants develop: refusal shares day by day, store cohorts, stores gained
-and lost, and amounts restated after they were first reported.
+and lost, returning shoppers, and amounts restated after they were first reported.
 
 Transactions are added up per device first and only then joined to their stores, so the join
 sees a row per device and day or month, not one per payment, and a busy device is a few rows.
@@ -125,6 +125,34 @@ def restated_owner_amounts(history: Replay, devices: DataFrame, stores: DataFram
     return named.groupBy("customer_id", "month").agg(*sums)
 
 
+def returning_shoppers(transactions: DataFrame, devices: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per merchant and month, the shoppers, those seen in an earlier month, and the accepted amounts of both.
+
+    A shopper is a card number, in which spaces don't count. One who paid at any store of the
+    merchant before returns. Only accepted payments count.
+    """
+    paid = transactions.where(has_status("status", ACCEPTED) & F.col("card_number").isNotNull() & F.col("happened_at").isNotNull())
+    shopper = F.replace("card_number", F.lit(" "), F.lit("")).alias("shopper")
+    per_device = paid.groupBy("device_id", shopper, month_of("happened_at").alias("month")).agg(F.sum("amount").alias("amount"))
+    owners = stores.where(F.col("customer_id").isNotNull()).select(F.col("id").alias("store_id"), "customer_id")
+    merchants = devices.join(owners, "store_id").select(F.col("id").alias("device_id"), "customer_id")
+    # one shuffle serves both the months of a shopper and the first of them
+    visits = per_device.join(merchants, "device_id").repartition("customer_id", "shopper")
+    monthly = visits.groupBy("customer_id", "shopper", "month").agg(F.sum("amount").alias("amount"))
+    returns = F.col("month") > F.min("month").over(Window.partitionBy("customer_id", "shopper"))
+    nothing = F.lit(0).cast(T.LongType())
+    return (
+        monthly.withColumn("returns", returns)
+        .groupBy("customer_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("shoppers"),
+            F.count_if("returns").alias("returning_shoppers"),
+            F.coalesce(F.sum("amount"), nothing).alias("accepted_amount"),
+            F.coalesce(F.sum(F.when(F.col("returns"), F.col("amount"))), nothing).alias("returning_amount"),
+        )
+    )
+
+
 def refusal_rate_trend_query(spark: SparkSession, root: str) -> DataFrame:
     return refusal_rate_trend(read_transactions(spark, root), read_devices(spark, root))
 
@@ -137,6 +165,10 @@ def owner_store_churn_query(spark: SparkSession, root: str) -> DataFrame:
     return owner_store_churn(store_history_query(spark, root))
 
 
+def returning_shoppers_query(spark: SparkSession, root: str) -> DataFrame:
+    return returning_shoppers(read_transactions(spark, root), read_devices(spark, root), read_stores(spark, root))
+
+
 def restated_owner_amounts_query(spark: SparkSession, root: str) -> DataFrame:
     history = history_of(spark, root, carried=("device_id", "happened_at"))
     return restated_owner_amounts(history, read_devices(spark, root), read_stores(spark, root))
@@ -187,6 +219,22 @@ SELECT customer_id, CAST(date_trunc('month', moved_at) AS DATE) AS month,
        CAST(sum(gained) AS BIGINT) AS stores_gained, CAST(sum(lost) AS BIGINT) AS stores_lost
 FROM events GROUP BY customer_id, date_trunc('month', moved_at)
 """
+
+RETURNING_SHOPPERS_SQL = """
+WITH visits AS (
+  SELECT s.customer_id, date_trunc('month', t.happened_at) AS month, replace(t.card_number, ' ', '') AS shopper, t.amount
+  FROM staging_transactions t JOIN staging_devices d ON d.id = t.device_id JOIN staging_stores s ON s.id = d.store_id
+  WHERE t.status = 'accepted' AND s.customer_id IS NOT NULL AND t.card_number IS NOT NULL AND t.happened_at IS NOT NULL
+), known AS (
+  SELECT *, EXISTS (SELECT 1 FROM visits e WHERE e.customer_id = v.customer_id AND e.shopper = v.shopper AND e.month < v.month) AS back
+  FROM visits v
+)
+SELECT customer_id, CAST(month AS DATE) AS month, count(DISTINCT shopper) AS shoppers,
+       count(DISTINCT shopper) FILTER (WHERE back) AS returning_shoppers, CAST(coalesce(sum(amount), 0) AS BIGINT) AS accepted_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE back), 0) AS BIGINT) AS returning_amount
+FROM known GROUP BY customer_id, month
+"""
+
 RESTATED_OWNER_AMOUNTS_SQL = REPLAY_SQL + """
 , amounts AS (
   SELECT f.customer_id, CAST(date_trunc('month', f.transaction_happened_at) AS DATE) AS month,

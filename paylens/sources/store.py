@@ -105,6 +105,12 @@ class TableStore:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def make_private(self, table: str) -> None:
+        """Create the table's folder, if need be, and let only the current user open it."""
+        path, jvm = self._path(f"{self.root}/{table}"), self.spark.sparkContext._jvm
+        self._fs.mkdirs(path)
+        self._fs.setPermission(path, jvm.org.apache.hadoop.fs.permission.FsPermission("700"))
+
     def write_buckets(self, df: DataFrame, table: str, version: str, column: str) -> str:
         """Write `df` split into one folder per value of `column` (`<column>=<value>`).
 

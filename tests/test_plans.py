@@ -8,9 +8,9 @@ import re
 
 import pytest
 
-from paylens.plans import approx, facts, history, metrics, milestones, quality, replay
+from paylens.plans import approx, facts, history, metrics, milestones, quality, reconcile, replay, streaks, trends
 
-MODULES = (facts, metrics, milestones, quality, history, replay, approx)
+MODULES = (facts, metrics, milestones, quality, history, replay, approx, trends, streaks, reconcile)
 QUERIES = sorted(
     (f"{m.__name__.rsplit('.', 1)[1]}.{name}", getattr(m, name))
     for m in MODULES
