@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from paylens.llm.storage import store
 
+#: Messages of a scope that are searched together for one line, which may stand in very many.
+STRETCH = 4096
+
 _MARKS = r"^\s*((?:>\s?)+)"
 
 
@@ -39,11 +42,18 @@ def link_replies(messages: DataFrame, scope: str = "scope", message: str = "mess
     """
     rows = messages.select(F.col(scope).alias("scope"), F.col(message).alias("message"), _lines(text).alias("lines"))
     lines = rows.select("scope", "message", F.explode("lines").alias("line")).where(F.col("line.hash").isNotNull())
-    # one row for each message, line and level, however often it repeats; a line's history is read once, in order
-    seen = lines.select("scope", "message", F.col("line.hash").alias("hash"), F.col("line.level").alias("level")).distinct()
-    before = Window.partitionBy("scope", "hash").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
-    source = F.max(F.when(F.col("level") == 0, F.col("message"))).over(before)
-    votes = seen.withColumn("parent", source).where((F.col("level") > 0) & F.col("parent").isNotNull())
+    # one row for each message, line and level, however often it repeats
+    stretch = F.floor(F.col("message") / STRETCH).alias("stretch")
+    seen = lines.select("scope", "message", stretch, F.col("line.hash").alias("hash"), F.col("line.level").alias("level")).distinct()
+    # the latest earlier message with a line is in the same stretch of messages, or the last one of an earlier stretch
+    own = F.when(F.col("level") == 0, F.col("message"))
+    line = Window.partitionBy("scope", "hash", "stretch").orderBy("message").rangeBetween(Window.unboundedPreceding, -1)
+    stretches = seen.groupBy("scope", "hash", "stretch").agg(F.max(own).alias("last"))
+    earlier = F.max("last").over(Window.partitionBy("scope", "hash").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1))
+    known = stretches.select(F.col("scope").alias("s"), F.col("hash").alias("h"), F.col("stretch").alias("t"), earlier.alias("earlier")).where("earlier is not null")
+    quoted = seen.withColumn("near", F.max(own).over(line)).where("level > 0")
+    same_line = F.col("scope").eqNullSafe(F.col("s")) & (F.col("hash") == F.col("h")) & (F.col("stretch") == F.col("t"))
+    votes = quoted.join(known, same_line, "left").withColumn("parent", F.coalesce("near", "earlier")).where("parent is not null")
     counted = votes.groupBy("scope", "message", "level", "parent").agg(F.count("*").alias("votes"))
     best = F.max_by("parent", F.struct(-F.col("level"), "votes", "parent"))
     parents = counted.groupBy("scope", "message").agg(best.alias("parent"))
@@ -87,5 +97,5 @@ def conversations(messages: DataFrame, scope: str = "scope", message: str = "mes
     thread that others join, and messages without a scope form one scope.
     """
     kept = messages.select(F.col(scope).alias("scope"), F.col(message).alias("message"), F.col(role).alias("role"), F.col(text).alias("text"))
-    ordered = reply_order(link_replies(kept))
+    ordered = reply_order(store(link_replies(kept), "linked-messages"))
     return ordered.select("scope", "thread", "position", "message", "parent", "role", F.col("own_text").alias("content"))

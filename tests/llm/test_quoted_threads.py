@@ -1,6 +1,9 @@
 """Threads rebuilt from quotations; all messages are made up for the test."""
 
-from paylens.llm.quoted_threads import conversations
+import random
+
+from paylens.llm import quoted_threads
+from paylens.llm.quoted_threads import conversations, link_replies
 
 SCHEMA = "scope string, message long, role string, text string"
 
@@ -44,6 +47,25 @@ def test_long_threads_and_repeated_texts(spark):
     assert [(r["message"], r["parent"]) for r in found] == [(i, i - 1 if i else None) for i in range(40)]
 
 
+def test_parents_equal_a_search_through_all_earlier_messages(spark, monkeypatch):
+    monkeypatch.setattr(quoted_threads, "STRETCH", 4)
+    draw, rows = random.Random(2), []
+    for message in range(120):
+        lines = [">" * draw.choice([0, 0, 1, 1, 2]) + f"line {draw.randrange(25)}" for _ in range(draw.randrange(6))]
+        rows.append((draw.choice(["a", "b", None]), message, "r", "\n".join(lines)))
+    want = {}
+    for scope, message, _, text in rows:
+        votes = {}
+        for line in set(text.split("\n")):
+            words, level = line.lstrip(">"), len(line) - len(line.lstrip(">"))
+            holders = [m for s, m, _, t in rows if s == scope and m < message and words in t.split("\n")]
+            if level and words and holders:
+                votes[-level, max(holders)] = votes.get((-level, max(holders)), 0) + 1
+        want[message] = max(((level, n, parent) for (level, parent), n in votes.items()), default=(None,))[-1]
+    found = {r["message"]: r["parent"] for r in link_replies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == want and len(set(want.values())) > 20
+
+
 def test_odd_rows(spark):
     rows = [("s", 1, None, None), ("s", 2, "r", ""), ("s", 3, "r", "> nobody wrote this"), (None, 1, "r", "a"), (None, 2, "r", "> a"), ("s", None, "r", "b"), ("s", 4, "r", "c"), ("s", 4, "r", "c")]
     rows.append(("s", 5, "r", "\n".join(f"line {k}" for k in range(20_000)) + "\n>c"))
