@@ -60,9 +60,13 @@ class TokenLedger:
         several rows for one document, the one with the most tokens counts, and a deletion only
         if it stands alone. An empty text is a document of no tokens. Each row without an id is
         a document of its own, which is inserted and can't be revised or deleted later.
+        A new batch whose name sorts before a committed one is refused.
         """
         if self.store.has("rollup", batch):
             return
+        latest = self.store.latest_version("rollup")
+        if latest is not None and latest[0] > batch:
+            raise ValueError(f"batch {batch} comes after {latest[0]} was committed; its name must sort last")
         if not self.store.has("entries", batch):
             self.store.write(self._entries(batch, changes, tokenizer, count), "entries", batch)
         entries = self.store.read_version("entries", batch, ENTRY)
@@ -114,8 +118,8 @@ def _counting(count: Callable[[list[str]], list[int]]):
 
 def repeated_documents(docs: DataFrame) -> DataFrame:
     """Deletions, as changes for a ledger, of documents whose text a smaller `doc_id` already has."""
-    keyed = docs.where(F.col("text").isNotNull()).select("doc_id", F.md5("text").alias("content"))
-    first = keyed.groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    gone = keyed.join(first, "content").where(F.col("doc_id") > F.col("first_id"))
+    named = docs.where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+    first = named.groupBy(F.md5("text")).agg(F.min("doc_id").alias("doc_id"))
+    gone = named.join(first, "doc_id", "left_anti")  # by id, so that the copies of a text don't meet in one task
     nothing = F.lit(None).cast("string")
     return gone.select("doc_id", nothing.alias("source"), nothing.alias("lang"), nothing.alias("text"))

@@ -61,6 +61,16 @@ def test_a_batch_that_stopped_half_way_is_finished(spark, scratch):
     assert totals(ledger) == {("a", "en", "v1"): (1, 2)}
 
 
+def test_a_batch_out_of_order_is_refused(spark, scratch):
+    ledger = TokenLedger(TableStore(spark, scratch))
+    rows = spark.createDataFrame([(1, "a", "en", "one two")], COLUMNS)
+    ledger.apply("b2", rows, "v1", words)
+    with pytest.raises(ValueError, match="b1"):
+        ledger.apply("b1", rows, "v1", words)
+    ledger.apply("b2", rows, "v1", words)
+    assert totals(ledger) == {("a", "en", "v1"): (1, 2)}
+
+
 def test_repeated_documents(spark):
     docs = spark.createDataFrame([(3, "x"), (1, "x"), (2, "y"), (4, None), (5, None), (7, "x")], "doc_id long, text string")
     assert sorted(map(tuple, repeated_documents(docs).collect())) == [(3, None, None, None), (7, None, None, None)]
