@@ -11,6 +11,9 @@ of copies with a few comparisons a copy; what then still shares enough signature
 groups is compared with one document of the larger group, and at last pair by pair. There each
 document leaves out its most frequent signatures, as many as still leave one in common with any
 linked set. Every pair must also pass a comparison of parity bits before texts are moved.
+
+Links never leave a group, so each document's links are counted within its group. A large group
+is dealt into blocks that meet in pairs, and no pair of documents is ever written out.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ PARITY_WORDS = 8
 #: Ids up to this number are broadcast to pick their documents before texts are shuffled.
 BROADCAST_IDS = 1_000_000
 
+#: Distinct sets, and shingles, of a block when the links of a large group are counted.
+BLOCK_SETS, BLOCK_SHINGLES = 256, 400_000
+
 #: Sets are classed by size: class c holds the sizes from SIZES[c] to below SIZES[c + 1].
 SIZES = [1]
 while SIZES[-1] < 1 << 40:
@@ -216,19 +222,62 @@ def components(links: DataFrame) -> DataFrame:
         labels = after.select("doc", "component")
 
 
+def common_elements(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """How many elements each two of the `n` sets have in common."""
+    _, column, often = np.unique(hashes, return_inverse=True, return_counts=True)
+    owner, column = owner[often[column] > 1], column[often[column] > 1]
+    _, column = np.unique(column, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both, width = np.zeros((n, n), np.float32), 4096
+    for start in range(0, int(column.max(initial=-1)) + 1, width):
+        here = slice(*np.searchsorted(column, [start, start + width]))
+        held = np.zeros((n, width), np.float32)
+        held[owner[here], column[here] - start] = 1
+        both += held @ held.T
+    return both
+
+
+def _count_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per set (`first`) that is linked with different ones, the number of their documents (`others`).
+
+    `sets` has a row for each distinct set: its first document, `size`, `copies` and `component`.
+    """
+
+    def count(group: pa.Table) -> pa.Table:
+        group = group.take(np.unique(group.column("doc").to_numpy(), return_index=True)[1])  # ids can repeat
+        n, block = len(group), group.column("block").to_numpy()
+        owner, hashes, sizes = shingle_sets(group.column("text").combine_chunks())
+        both = common_elements(owner, hashes, n).astype(np.int64)
+        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        alone = group.column("low")[0] == group.column("high")[0]  # a block meets itself only here
+        linked &= ~np.eye(n, dtype=bool) if alone else block[:, None] != block
+        return pa.table({"first": group.column("doc"), "others": linked @ group.column("copies").to_numpy()})
+
+    several = sets.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("total")).where("n > 1")
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("total") / BLOCK_SHINGLES)).alias("blocks")
+    dealt = sets.join(several.select("component", blocks), "component").withColumn("block", F.pmod(F.xxhash64("first"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    asked = store(met.select(F.col("first").alias("doc"), "component", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")), "sets-to-count")
+    texts = _with_ids(rows, asked.select("doc").distinct()).join(asked, "doc")
+    counted = texts.groupBy("component", "low", "high").applyInArrow(count, "first long, others long")
+    return counted.groupBy("first").agg(F.sum("others").alias("others"))
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
-    """Per document `doc_id`, `n_shingles` (set size) and `component_id`, the smallest id of its group.
+    """Per document `doc_id`, `n_shingles` (set size), `component_id` (smallest id of its group) and `n_links`.
 
-    Documents are in one group if links lead from one to the other. Null and empty texts have
-    no shingles and are groups of their own. A repeated id should name equal rows, which get
-    equal results; a null id has a null group.
+    Documents are in one group if links lead from one to the other. `n_links` counts the other
+    documents that one is linked with directly, copies included. Null and empty texts have
+    no shingles and no links and are groups of their own. A repeated id should name equal rows,
+    which get equal results and count as one document; a null id has a null group and no links.
     """
     every = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     rows = every.where(F.col("doc").isNotNull())
     described = store(every.mapInArrow(_describe, "doc long, size long, digest long, check long, bits array<long>"), "shingle-sets")
     sketches = described.where("doc is not null").select("doc", F.struct("size", "bits").alias("sketch")).dropDuplicates(["doc"])
     equal = described.where((F.col("size") > 0) & F.col("doc").isNotNull())
-    first = store(equal.groupBy("size", "digest", "check").agg(F.min("doc").alias("first")), "equal-sets")
+    first = store(equal.groupBy("size", "digest", "check").agg(F.min("doc").alias("first"), F.count_distinct("doc").alias("copies")), "equal-sets")
     stands = equal.join(first, ["size", "digest", "check"]).select("doc", "first").distinct()
     stands = store(stands.where(F.col("doc") != F.col("first")), "copies")
 
@@ -254,8 +303,17 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = links.unionByName(store(_linked(rows, rest, percent), "links"))
     copies = stands.select(F.col("first").alias("a"), F.col("doc").alias("b"))
     groups = components(links.unionByName(copies))
-    joined = described.join(groups, "doc", "left")
-    return joined.select(F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
+    sets = store(first.join(groups, F.col("first") == F.col("doc")).select("first", "size", "copies", "component"), "linked-sets")
+    others = _count_links(rows, sets, percent)
+    n_links = (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
+    counts = store(sets.join(others, "first", "left").select("first", n_links), "link-counts")
+    joined = of_first(described.join(groups, "doc", "left").withColumn("first", F.col("doc")), "first").join(counts, "first", "left")
+    return joined.select(
+        F.col("doc").alias("doc_id"),
+        F.col("size").alias("n_shingles"),
+        F.coalesce("component", "doc").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
 
 
 def _often_together(pairs: DataFrame, x: str, y: str, part: int = 1) -> DataFrame:

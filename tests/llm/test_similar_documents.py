@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from paylens.llm import similar_documents
 from paylens.llm.similar_documents import SHINGLE, parity_bits, remove_similar, similar_groups
 
 
@@ -20,13 +21,15 @@ def expected(rows):
             d = group[d]
         return d
 
-    ids = sorted(sets)
+    ids, links = sorted(sets), dict.fromkeys(sets, 0)
     for i, a in enumerate(ids):
         for b in ids[i + 1 :]:
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 group[y] = x
-    return sorted((d, len(s), find(d)) for d, s in sets.items())
+                links[a] += 1
+                links[b] += 1
+    return sorted((d, len(s), find(d), links[d]) for d, s in sets.items())
 
 
 def make_rows():
@@ -47,10 +50,11 @@ def make_rows():
     return rows + [(9001, None), (9002, ""), (9003, " \n"), (9004, rows[5][1].upper().replace("É", "é")), (9005, "long " * 40_000), (9006, "LONG " * 30_000)]
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch):
     rows = make_rows()
     frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, component_id long")
     for parts in (1, 6):
+        monkeypatch.setattr(similar_documents, "BLOCK_SETS", 256 // parts**3)  # the second time, groups have several blocks
         assert sorted(map(tuple, similar_groups(frame.repartition(parts)).collect())) == expected(rows)
 
 
@@ -59,12 +63,12 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, key string")
     kept = remove_similar(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g for *_, g in expected(rows)})
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g for _, _, g, _ in expected(rows)})
 
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, None), (1, "a b"), (1, "a b")], "doc_id long, text string")
-    assert sorted(map(tuple, similar_groups(docs).collect()), key=str) == [(1, 1, 1), (1, 1, 1), (None, 0, None), (None, 1, None)]
+    assert sorted(map(tuple, similar_groups(docs).collect()), key=str) == [(1, 1, 1, 0), (1, 1, 1, 0), (None, 0, None, 0), (None, 1, None, 0)]
     assert remove_similar(docs).count() == 3
     assert similar_groups(docs.limit(0)).count() == 0
 
