@@ -264,13 +264,16 @@ def _count_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.groupBy("first").agg(F.sum("others").alias("others"))
 
 
-def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT, count_links: bool = True
+) -> DataFrame:
     """Per document `doc_id`, `n_shingles` (set size), `component_id` (smallest id of its group) and `n_links`.
 
     Documents are in one group if links lead from one to the other. `n_links` counts the other
     documents that one is linked with directly, copies included. Null and empty texts have
     no shingles and no links and are groups of their own. A repeated id should name equal rows,
     which get equal results and count as one document; a null id has a null group and no links.
+    Without `count_links`, that column and the work for it are left out.
     """
     every = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
     rows = every.where(F.col("doc").isNotNull())
@@ -303,17 +306,15 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = links.unionByName(store(_linked(rows, rest, percent), "links"))
     copies = stands.select(F.col("first").alias("a"), F.col("doc").alias("b"))
     groups = components(links.unionByName(copies))
+    joined = described.join(groups, "doc", "left")
+    found = [F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")]
+    if not count_links:
+        return joined.select(*found)
     sets = store(first.join(groups, F.col("first") == F.col("doc")).select("first", "size", "copies", "component"), "linked-sets")
-    others = _count_links(rows, sets, percent)
     n_links = (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")
-    counts = store(sets.join(others, "first", "left").select("first", n_links), "link-counts")
-    joined = of_first(described.join(groups, "doc", "left").withColumn("first", F.col("doc")), "first").join(counts, "first", "left")
-    return joined.select(
-        F.col("doc").alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "doc").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    counts = store(sets.join(_count_links(rows, sets, percent), "first", "left").select("first", n_links), "link-counts")
+    counted = of_first(joined.withColumn("first", F.col("doc")), "first").join(counts, "first", "left")
+    return counted.select(*found, F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def _often_together(pairs: DataFrame, x: str, y: str, part: int = 1) -> DataFrame:
@@ -365,7 +366,7 @@ def remove_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Of rows that repeat an id, one stays. Rows without an id stay.
     """
-    groups = similar_groups(docs, doc_id, text, percent)
+    groups = similar_groups(docs, doc_id, text, percent, count_links=False)
     stay = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_stays")).distinct()
     kept = docs.join(stay, docs[doc_id] == stay["_stays"]).drop("_stays").dropDuplicates([doc_id])
     return kept.unionByName(docs.where(F.col(doc_id).isNull()))
