@@ -43,7 +43,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens import schemas
-from paylens.operators.keys import INSERTED, UNCHANGED, UPDATED, apply_outcomes, classify_batch, exclude_finished
+from paylens.operators.keys import INSERTED, UNCHANGED, UPDATED, apply_outcomes, classify_batch, exclude_finished, select_ids
+from paylens.operators.topk import top_k_per_group
 from paylens.plans import replay
 from paylens.plans.facts import enrich, enrich_as_of, valid_before
 from paylens.plans.history import STORE_HISTORY_SQL, store_versions_query
@@ -56,7 +57,7 @@ from paylens.plans.metrics import (
     top_products_from_rollup,
     top_stores_from_rollup,
 )
-from paylens.plans.milestones import avg_days_to_nth
+from paylens.plans.milestones import MILESTONE_N, avg_days_to_nth
 from paylens.session import fresh_dir
 from paylens.sources.store import TableStore
 from paylens.sources.tables import empty_table, literal_table, read_batches, read_devices, read_stores, read_transactions
@@ -77,6 +78,9 @@ CATCH_UP_TABLE = "staging_batches"
 _ARRIVALS, BACKFILL = "-arrivals-", "-backfill-"
 FOLD_TABLE = "batch_history"
 EVENT_TABLE = "batch_events"
+RESENT_TABLE = "resent_transactions"
+# Files in a bucket from which on a run gathers all of its rows again.
+MANY_FILES = 8
 _TRIPLE = ("created_at", "amount", "status")
 
 STAGED = T.StructType([f for f in schemas.TRANSACTIONS.fields if f.name not in schemas.SENSITIVE_COLUMNS])
@@ -134,7 +138,7 @@ MARTS: dict[str, Callable[[dict[str, DataFrame], DataFrame], DataFrame]] = {
     "transactions_per_device": lambda rollups, milestones: device_share_from_rollup(rollups["device_counts"]),
     "avg_time_to_5_transactions": lambda rollups, milestones: avg_days_to_nth(milestones),
 }
-CHANGE_TABLE = "mart_changes"
+CHANGE_TABLE = "rollup_changes"
 _FACT_TYPES_ALL = {f.name: f.dataType for f in schemas.FACT_PUBLIC.fields}
 _MEASURES = [
     T.StructField("rows", T.LongType(), True),
@@ -142,13 +146,21 @@ _MEASURES = [
     T.StructField("amounts", T.LongType(), True),
 ]
 _ALL_KEYS = sorted({k for ks in ROLLUP_KEYS.values() for k in ks})
-CHANGES = T.StructType([T.StructField(k, _FACT_TYPES_ALL[k], True) for k in _ALL_KEYS] + _MEASURES)
+# The changes of all rollups; `rollup` tells by which of the keys a row is grouped (see `grouping_id`).
+CHANGES = T.StructType(
+    [T.StructField(k, _FACT_TYPES_ALL[k], True) for k in _ALL_KEYS] + [T.StructField("rollup", T.LongType(), True)] + _MEASURES
+)
 
 
 def rollup_schema(keys: tuple[str, ...]) -> T.StructType:
     return T.StructType([T.StructField(k, _FACT_TYPES_ALL[k], True) for k in keys] + _MEASURES)
 
 
+def grouped_by(keys: tuple[str, ...]) -> int:
+    """What `grouping_id` gives for a grouping by these of all rollup keys."""
+    return int("".join("0" if k in keys else "1" for k in _ALL_KEYS), 2)
+
+
 def run_label(batch_date: dt.date | None) -> str:
     return "extract" if batch_date is None else batch_date.isoformat()
 
@@ -212,11 +224,20 @@ class IncrementalRefresh:
         rows = ids.select(self._bucket().alias("b")).where(F.col("b").isNotNull()).distinct().collect()
         return {f"{BUCKET_COLUMN}={r['b']}" for r in rows}
 
-    def _write_fact(self, rows: DataFrame, v: str) -> None:
+    def _write_fact(self, rows: DataFrame, v: str, in_place: DataFrame | None = None) -> None:
         """Write rows into their buckets, each bucket's rows gathered in one task first,
-        so a bucket gets its files from one writer instead of a file from every task."""
-        bucketed = rows.withColumn(BUCKET_COLUMN, self._bucket())
-        self.store.write_buckets(bucketed.repartition(F.col(BUCKET_COLUMN)), FACT_TABLE, v, BUCKET_COLUMN)
+        so a bucket gets its files from one writer instead of a file from every task.
+
+        Rows `in_place` were read from these buckets, so they are together and aren't moved."""
+        bucketed = rows.withColumn(BUCKET_COLUMN, self._bucket()).repartition(F.col(BUCKET_COLUMN))
+        if in_place is not None:
+            bucketed = bucketed.unionByName(in_place.withColumn(BUCKET_COLUMN, self._bucket()))
+        self.store.write_buckets(bucketed, FACT_TABLE, v, BUCKET_COLUMN)
+
+    def _stored_rows(self, names: set[str], v: str, new: bool = False) -> DataFrame:
+        """The fact rows of the named buckets before run `v`, or with `new` after it."""
+        upto = {"upto": v} if new else {"before": v}
+        return self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=names, **upto)
 
     def _advance_milestones(self, v: str, inserted: DataFrame) -> DataFrame:
         """Append stores that reach five timed transactions; keep the rest as candidates.
@@ -238,7 +259,10 @@ class IncrementalRefresh:
             if not self.store.has(MILESTONE_TABLE, v):
                 self.store.write(replay.write_once_milestones(pool), MILESTONE_TABLE, v)
             now = self.store.read_version(MILESTONE_TABLE, v, schemas.MILESTONES).select("store_id")
-            self.store.write(pool.join(now, "store_id", "left_anti").select(*CANDIDATES.names), CANDIDATE_TABLE, v)
+            # an unfinished store has fewer rows than the limit, which keeps most rows of others from being moved
+            order = [F.col(CLOCK).asc(), F.col("transaction_id").asc_nulls_last()]
+            few = top_k_per_group(pool, ["store_id"], order, MILESTONE_N)
+            self.store.write(few.join(now, "store_id", "left_anti").select(*CANDIDATES.names), CANDIDATE_TABLE, v)
         return self.store.read_appended(MILESTONE_TABLE, schemas.MILESTONES, upto=v)
 
     def covered(self) -> set:
@@ -296,7 +320,7 @@ class IncrementalRefresh:
         outcomes, touched = self._upsert(v, batch_date, staged)
         inserted = outcomes.where(F.col("outcome") == INSERTED).withColumn("insert_run", F.lit(1))
         milestones = self._advance_milestones(v, inserted)
-        self._refresh_marts(v, touched, milestones)
+        self._refresh_marts(v, self._stored_rows(touched, v), self._stored_rows(touched, v, new=True), milestones)
         counts = {r["outcome"]: r["n"] for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
         self._record(v, batch_date, rows_in, True, counts)
 
@@ -370,10 +394,10 @@ class IncrementalRefresh:
            resumed catch-up finishes (see `resume_unfinished`).
         2. One aggregation finds each date's row count and key violations; dates with a
            NULL or repeated id are rejected and contribute nothing.
-        3. The applied rows, with the stored rows they touch as run-0 versions, are
-           folded per transaction id in date order (`fold_versions`), giving each row's
-           outcome and each id's final state in one shuffle.
-        4. The fact table is rewritten once, new milestones are found in closed form
+        3. The stored rows that are sent again are picked out by bitmaps of ids. With them as
+           run-0 versions, the applied rows are folded per transaction id in date order
+           (`fold_versions`), giving each row's outcome and each id's final state in one shuffle.
+        4. The touched buckets are rewritten once, where only new and resent rows move, new milestones are found in closed form
            (a store finishes at the date that inserts its fifth timed row), the marts
            are rebuilt once, and one run record per date is written.
         """
@@ -407,16 +431,19 @@ class IncrementalRefresh:
         self.store.write(literal_table(self.spark, records, RUN_RECORD), RUN_TABLE, v)
 
     def _catch_up_tables(self, v: str, versions: DataFrame) -> None:
-        touched = self._touched_buckets(versions.select(F.col("id").alias("transaction_id")))
-        prior = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, before=v)
+        ids = versions.select(F.col("id").alias("transaction_id"))
+        touched = self._touched_buckets(ids)
+        span = len(touched) * self.bucket_width
+        if not self.store.has(RESENT_TABLE, v):
+            self.store.write(select_ids(self._stored_rows(touched, v), "transaction_id", ids, span), RESENT_TABLE, v)
+        resent = self.store.read_version(RESENT_TABLE, v, schemas.FACT_PUBLIC)
         if not self.store.has(EVENT_TABLE, v):
-            ids = versions.select(F.col("id").alias("transaction_id")).distinct()
-            stored = replay.stored_as_versions(prior.join(ids, "transaction_id", "left_semi"))
             cols = schemas.column_names(schemas.TRANSACTIONS)
             batch = versions.select(
                 *[F.col(c) if c in versions.columns else F.lit(None).alias(c) for c in cols], "run_seq"
             )
-            history = replay.Replay(status=None, folded=replay.fold_versions(stored.unionByName(batch)))
+            seeded = replay.stored_as_versions(resent).unionByName(batch)
+            history = replay.Replay(status=None, folded=replay.fold_versions(seeded))
             self.store.write(history.folded, FOLD_TABLE, v)
             folded = replay.Replay(status=None, folded=self.spark.read.parquet(self.store.path_of(FOLD_TABLE, v)))
             dates = versions.select("run_seq", "batch_date").distinct()
@@ -428,20 +455,18 @@ class IncrementalRefresh:
         if not self.store.has(FACT_TABLE, v):
             kept = final.where(F.col("insert_run") == 0).select(
                 F.col("id").alias("transaction_id"),
-                F.lit(True).alias("_touched"),
-                *[F.col(src).alias(f"_new_{dst}") for src, dst in zip(_TRIPLE, schemas.UPDATABLE_COLUMNS)],
-            )
-            rewritten = prior.join(kept, "transaction_id", "left").select(
-                *[
-                    F.when(F.col("_touched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-                    if c in schemas.UPDATABLE_COLUMNS
-                    else F.col(c)
-                    for c in schemas.column_names(schemas.FACT_PUBLIC)
-                ]
+                *[F.col(src).alias(dst) for src, dst in zip(_TRIPLE, schemas.UPDATABLE_COLUMNS)],
             )
-            self._write_fact(rewritten.unionByName(inserts.drop("insert_run")), v)
+            rewritten = resent.drop(*schemas.UPDATABLE_COLUMNS).join(kept, "transaction_id")
+            moved = rewritten.unionByName(inserts.drop("insert_run"))
+            crowded = touched & self.store.crowded_buckets(FACT_TABLE, MANY_FILES, before=v)
+            if crowded:
+                moved = moved.unionByName(select_ids(self._stored_rows(crowded, v), "transaction_id", ids, span, held=False))
+            others = select_ids(self._stored_rows(touched - crowded, v), "transaction_id", ids, span, held=False)
+            self._write_fact(moved.select(*schemas.column_names(schemas.FACT_PUBLIC)), v, in_place=others)
         milestones = self._advance_milestones(v, inserts)
-        self._refresh_marts(v, touched, milestones)
+        after = select_ids(self._stored_rows(touched, v, new=True), "transaction_id", ids, span)
+        self._refresh_marts(v, resent, after, milestones)
 
     def _enrich_inserts(self, v: str, inserts: DataFrame, versions: DataFrame) -> DataFrame:
         devices, stores = self._sources(v)
@@ -451,21 +476,20 @@ class IncrementalRefresh:
         days = F.broadcast(versions.select(F.col("run_seq").alias("insert_run"), "batch_date").distinct())
         return enrich_as_of(inserts.join(days, "insert_run"), devices, stores, "batch_date").drop("batch_date")
 
-    def _refresh_marts(self, v: str, touched: set[str], milestones: DataFrame) -> None:
-        """Update the accepted-row rollups from the touched buckets, then rebuild the marts.
+    def _refresh_marts(self, v: str, before: DataFrame, after: DataFrame, milestones: DataFrame) -> None:
+        """Update the accepted-row rollups, then rebuild the marts.
 
-        The rollups are additive, so the change is the new copy of the touched buckets
-        counted in and their previous copy counted out: untouched rows cancel, and the
-        fact table is never scanned as a whole. The marts are rewritten in full from the
-        (small) rollups and the milestone table.
+        `before` and `after` are the fact rows that the run may have changed, as they were and as
+        they are. The rollups are additive, so the change is the new copy counted in and the
+        previous one counted out. The marts are rewritten in full from the (small) rollups and
+        the milestone table.
         """
         if all(self.store.has(name, v) for name in MARTS):
             return
         if not self.store.has(CHANGE_TABLE, v):
-            before = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, before=v)
-            after = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, upto=v)
             changes = accepted_contributions(after, 1).unionByName(accepted_contributions(before, -1))
-            net = changes.groupBy(*_ALL_KEYS).agg(
+            net = changes.groupingSets(list(ROLLUP_KEYS.values()), *_ALL_KEYS).agg(
+                F.grouping_id().cast(T.LongType()).alias("rollup"),
                 F.sum("rows").cast(T.LongType()).alias("rows"),
                 F.sum("amount_sum").cast(T.DecimalType(38, 0)).alias("amount_sum"),
                 F.sum("amounts").cast(T.LongType()).alias("amounts"),
@@ -477,7 +501,7 @@ class IncrementalRefresh:
             schema = rollup_schema(keys)
             if not self.store.has(name, v):
                 current = self.store.read(name, schema, before=v)
-                self.store.write(merge_rollup(current, changes, keys), name, v)
+                self.store.write(merge_rollup(current, changes.where(F.col("rollup") == grouped_by(keys)), keys), name, v)
             rollups[name] = self.store.read_version(name, v, schema)
         for name, build in MARTS.items():
             if not self.store.has(name, v):
@@ -494,7 +518,7 @@ class IncrementalRefresh:
     def _upsert(self, v: str, batch_date: dt.date | None, staged: DataFrame) -> tuple[DataFrame, set[str]]:
         """Classify the batch against the buckets it touches and rewrite only those."""
         touched = self._touched_buckets(staged.select(F.col("id").alias("transaction_id")))
-        prior = self.store.read_buckets(FACT_TABLE, schemas.FACT_PUBLIC, names=touched, before=v)
+        prior = self._stored_rows(touched, v)
         outcomes = self.store.read_version(OUTCOME_TABLE, v, OUTCOMES)
         if outcomes is None:
             devices, stores = self._sources(v)

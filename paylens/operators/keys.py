@@ -60,6 +60,28 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str) -> DataFrame
     return batch.join(target.select(key), key, "left_anti")
 
 
+#: Ids that bitmaps may span to be broadcast: one bit each, so 128 MB.
+BITMAP_IDS = 1 << 30
+
+
+def select_ids(rows: DataFrame, key: str, ids: DataFrame, span: int, held: bool = True) -> DataFrame:
+    """The rows whose integer `key` is in the column `key` of `ids`, or with `held` false the others.
+
+    `ids` are sent to the rows as bitmaps with one bit for each id, so the rows stay where they
+    are read. `span` says how many ids the ranges that hold them have. Above `BITMAP_IDS`, rows
+    and ids are shuffled instead.
+    """
+    how = "left_semi" if held else "left_anti"
+    if span > BITMAP_IDS:
+        return rows.join(ids.select(key), key, how)
+    place = F.bitmap_bit_position(F.col(key))
+    bits = ids.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(F.col(key)).alias("_range"))
+    bitmaps = bits.agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    found = (F.bitmap_bucket_number(F.col(key)) == F.col("_range")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return rows.join(F.broadcast(bitmaps), found, how)
+
+
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 

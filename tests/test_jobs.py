@@ -252,3 +252,31 @@ def test_refresh_with_store_changes_matches_its_reference_sql(spark, sf001):
     from paylens.jobs.incremental import DAILY_REFRESH_ALL_SOURCES_SQL, daily_refresh_all_sources_query
 
     assert_same(daily_refresh_all_sources_query(spark, sf001), sf001, DAILY_REFRESH_ALL_SOURCES_SQL)
+
+
+def test_ids_are_selected_by_bitmaps_as_by_a_join(spark):
+    from paylens.operators.keys import BITMAP_IDS, select_ids
+
+    numbers = [None, -40000, -1, 0, 1, 7, 8, 32768, 32769, 65536, 1 << 40]
+    rows = spark.createDataFrame([(n,) for n in numbers], "transaction_id long")
+    ids = spark.createDataFrame([(n,) for n in (None, -1, 1, 1, 8, 32768, 65537, 1 << 40)], "transaction_id long")
+    for span in (1, BITMAP_IDS + 1):
+        found = {held: _sorted(select_ids(rows, "transaction_id", ids, span, held)) for held in (True, False)}
+        assert [r[0] for r in found[True]] == sorted([-1, 1, 8, 32768, 1 << 40], key=str)
+        assert {r[0] for r in found[False]} == set(numbers) - {-1, 1, 8, 32768, 1 << 40}
+
+
+def test_a_catch_up_moves_only_new_and_resent_rows(spark, scratch, monkeypatch):
+    extract, batches, devices, stores = _inputs(spark)
+    job = IncrementalRefresh(spark, f"{scratch}/wh", devices, stores)
+    job.apply(None, extract)
+    moved, write = [], IncrementalRefresh._write_fact
+
+    def watch(self, rows, v, in_place=None):
+        moved.extend(r.transaction_id for r in rows.collect())
+        write(self, rows, v, in_place)
+
+    monkeypatch.setattr(IncrementalRefresh, "_write_fact", watch)
+    job.apply_batches(batches)
+    assert sorted(moved) == [1, 2, 3, 4, 7]
+    assert sorted(r.transaction_id for r in job.fact().collect()) == [1, 2, 3, 4, 5, 6, 7]
