@@ -12,8 +12,9 @@ Features, all computed with DataFrame operations:
   cannot read its label back through them.
 
 Rates are per-key aggregates joined back by key: one shuffle per key, sized by the number
-of distinct keys, with adaptive execution broadcasting the small ones. The classifier is
-Spark ML's logistic regression, trained on executors.
+of distinct keys, with adaptive execution broadcasting the small ones. The features are
+computed once and stored in the shared folder. The classifier is Spark ML's logistic
+regression, trained on executors.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paylens.plans.facts import transactions_flat_query
+from paylens.session import fresh_dir
 
 RATE_KEYS = ("device_id", "store_id", "customer_id", "product_sku")
 SMOOTHING = 20.0
+FEATURE_COLUMNS = ("transaction_id", "label", "held_out", "hour", "amount", "amount_missing", *[f"{k}_rate" for k in RATE_KEYS])
 
 
 def labeled_rows(fact: DataFrame, holdout_mod: int = 5) -> DataFrame:
@@ -71,7 +74,10 @@ def refusal_scores(fact: DataFrame, holdout_mod: int = 5) -> DataFrame:
     """transaction_id and refusal_score (0 to 1) for every held-out row."""
     rows = labeled_rows(fact, holdout_mod)
     train_rows = rows.where(~F.col("held_out"))
-    data = _features(_with_rates(rows, train_rows))
+    # stored, since each step of the fit and the scoring read it
+    stored = fresh_dir(fact.sparkSession, "refusal-features")
+    _features(_with_rates(rows, train_rows)).select(*FEATURE_COLUMNS).write.parquet(stored)
+    data = fact.sparkSession.read.parquet(stored)
     train = data.where(~F.col("held_out"))
     test = data.where(F.col("held_out"))
     stages = [

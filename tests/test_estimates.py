@@ -74,3 +74,17 @@ def test_refusal_model_beats_chance_on_held_out_rows(spark, sf001):
     assert scores.count() == held.count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="refusal_score", labelCol="label").evaluate(joined)
     assert auc >= 0.58, auc
+
+
+def test_refusal_features_are_joined_once(spark):
+    fact = spark.range(1, 201).select(  # made-up payments
+        F.col("id").alias("transaction_id"),
+        *[(F.col("id") % n).alias(c) for n, c in ((7, "device_id"), (5, "store_id"), (3, "customer_id"))],
+        (F.col("id") % 4).cast("string").alias("product_sku"),
+        (F.col("id") * 37 % 101).cast("int").alias("transaction_amount"),
+        F.timestamp_seconds(F.col("id") * 5000).cast("timestamp_ntz").alias("transaction_happened_at"),
+        F.when(F.col("id") % 3 == 0, "refused").otherwise("accepted").alias("transaction_status"),
+    )
+    scores = risk.refusal_scores(fact)
+    assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.transaction_id for r in scores.collect()) == list(range(5, 201, 5))
