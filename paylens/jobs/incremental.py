@@ -29,7 +29,7 @@ Milestones never scan the fact table: the candidate table keeps every timed row
 store without a milestone (at most four per store), and only those plus the run's
 inserted rows are ranked. The marts are rebuilt in full from small additive rollups
 (per store, SKU, segment and device type) that each run updates from its touched
-buckets alone.
+buckets, or, when several dates are applied together, from new and resent rows alone.
 """
 
 from __future__ import annotations

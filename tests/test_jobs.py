@@ -280,3 +280,15 @@ def test_a_catch_up_moves_only_new_and_resent_rows(spark, scratch, monkeypatch):
     job.apply_batches(batches)
     assert sorted(moved) == [1, 2, 3, 4, 7]
     assert sorted(r.transaction_id for r in job.fact().collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_buckets_of_many_files_are_gathered_again(spark, scratch, monkeypatch):
+    from paylens.jobs import incremental
+
+    monkeypatch.setattr(incremental, "MANY_FILES", 1)
+    extract, batches, devices, stores = _inputs(spark)
+    job = incremental_refresh(spark, extract, batches, devices, stores, f"{scratch}/wh")
+    want = replay.final_fact(replay.replay(extract, batches), devices, stores, keep_sensitive=False).drop("insert_run")
+    assert _sorted(job.fact()) == _sorted(want)
+    (path,) = job.store.bucket_paths("transactions").values()
+    assert len(job.store._fs.listStatus(job.store._path(path))) == 1
