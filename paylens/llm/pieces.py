@@ -51,8 +51,9 @@ class Vocabulary:
     unknown_id: int
     merges: bool
     silent: frozenset[int] = frozenset()
-    apart: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
-    reached: dict[str, tuple[str, list[tuple[int, str, float]]]] = field(default_factory=dict, repr=False)
+    apart: dict[str, dict[str, bool]] = field(default_factory=dict, repr=False)
+    pairs: int = field(default=0, repr=False)
+    reached: dict[str, tuple[str, list[tuple[int, str, float, dict[str, bool]]]]] = field(default_factory=dict, repr=False)
 
     @cached_property
     def beginnings(self) -> frozenset[str]:
@@ -75,30 +76,35 @@ class Vocabulary:
         last = max([self.unknown_id, *self.silent, *spelled])
         return pa.array([spelled.get(i, b"") for i in range(last + 1)], pa.large_binary())
 
-    def reach(self, text: str) -> tuple[str, list[tuple[int, str, float]]]:
+    def reach(self, text: str) -> tuple[str, list[tuple[int, str, float, dict[str, bool]]]]:
         """The longest end of the text that a piece could still go on from, and the pieces that end with the text.
 
-        Pieces come with their lengths and scores, the longest first; a character that is none counts as unknown.
+        Pieces come with their lengths, scores and what is known of pieces before them, the longest
+        first; a character that is none counts as unknown.
         """
         if len(self.reached) > KNOWN_ENDINGS:
             self.reached.clear()
         ending = text
         while len(ending) > 1 and ending not in self.beginnings:
             ending = ending[1:]
-        fitting = [(len(p), p, self.scores[p]) for p in (ending[k:] for k in range(len(ending))) if p in self.scores]
-        if not fitting or fitting[-1][0] > 1:
-            fitting.append((1, text[-1], self.unknown_score))
+        pieces = [p for p in (ending[k:] for k in range(len(ending))) if p in self.scores]
+        if not pieces or len(pieces[-1]) > 1:
+            pieces.append(text[-1])
+        fitting = [(len(p), p, self.scores.get(p, self.unknown_score), self.apart.setdefault(p, {})) for p in pieces]
         self.reached[text] = ending, fitting
         return ending, fitting
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces ends in these two pieces."""
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) > KNOWN_PAIRS:
-                self.apart.clear()
-            known = self.apart[left, right] = self.merged(left + right) == [left, right]
-        return known
+        if self.pairs > KNOWN_PAIRS:
+            self.apart.clear()
+            self.reached.clear()  # holds parts of the other
+            self.pairs = 0
+        known = self.apart.setdefault(right, {})
+        if left not in known:
+            known[left] = self.merged(left + right) == [left, right]
+            self.pairs += 1
+        return known[left]
 
     def merged(self, text: str) -> list[str]:
         """Characters merged pair by pair, the best-scored piece first, the leftmost of equals."""
@@ -182,7 +188,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
 
 def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list[int]]:
     """Ids of each distinct marked word."""
-    reached, apart, merges, ids = vocabulary.reached, vocabulary.apart, vocabulary.merges, vocabulary.ids
+    reached, merges, ids = vocabulary.reached, vocabulary.merges, vocabulary.ids
     best, last, longest = [0.0], [""], [""]
     coded, before = {}, ""
     for word in sorted(words):
@@ -196,20 +202,22 @@ def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, list
         for end, character in enumerate(word[shared:], shared + 1):
             ending += character
             ending, fitting = reached[ending] if ending in reached else vocabulary.reach(ending)
+            longest.append(ending)
+            if merges:  # only one piece can end here, whatever its score
+                for size, piece, _, known in fitting:
+                    if size == end:
+                        break
+                    left = last[end - size]
+                    if known[left] if left in known else vocabulary.stay_apart(left, piece):
+                        break
+                last.append(piece)
+                continue
             top, chosen = float("-inf"), ""
-            for size, piece, score in fitting:
-                start = end - size
-                if merges and start:
-                    pair = (last[start], piece)
-                    if not (apart[pair] if pair in apart else vocabulary.stay_apart(*pair)):
-                        continue
-                if best[start] + score > top:
-                    top, chosen = best[start] + score, piece
-                if merges:  # no other piece can end here
-                    break
+            for size, piece, score, _ in fitting:
+                if best[end - size] + score > top:
+                    top, chosen = best[end - size] + score, piece
             best.append(top)
             last.append(chosen)
-            longest.append(ending)
         pieces, end = [], len(word)
         while end:
             pieces.append(last[end])

@@ -36,8 +36,7 @@ class Recall:
         new = [word for word in words if word not in recent and word not in older]
         coded = dict(code(new)) if new else {}
         found = [recent.get(word) or older.get(word) or coded.get(word, b"") for word in words]
-        for word, ids in self._asked_again(words, found) if older else coded.items():
-            self._keep(word, ids)
+        self._keep(self._asked_again(words, found) if older else coded.items())
         starts = np.zeros(len(words) + 1, np.int64)
         np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4, out=starts[1:])
         return np.frombuffer(b"".join(found), np.int32), starts
@@ -46,13 +45,17 @@ class Recall:
         recent = self.recent
         return ((word, ids) for word, ids in zip(words, found) if word not in recent)
 
-    def _keep(self, word, ids: bytes) -> None:
-        if len(word) > LONGEST:
-            return
-        self.recent[word] = ids
-        self.size += sys.getsizeof(word) + sys.getsizeof(ids) + _ENTRY
-        if self.size > self.half:
-            self.older, self.recent, self.size = self.recent, {}, 0
+    def _keep(self, coded: Iterable[tuple[object, bytes]]) -> None:
+        recent, size, size_of = self.recent, self.size, sys.getsizeof
+        for word, ids in coded:
+            if len(word) > LONGEST:
+                continue
+            recent[word] = ids
+            size += size_of(word) + size_of(ids) + _ENTRY
+            if size > self.half:
+                self.older, self.recent, size = recent, {}, 0
+                recent = self.recent
+        self.size = size
 
 
 def spread(ids: np.ndarray, starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
