@@ -296,14 +296,16 @@ def similar_groups(
     tried = store(_near_pairs(often, sketches, percent), "tried-pairs")
     links = store(_linked(rows, tried, percent), "links")
 
+    signed = candidates.select("key", "doc", "need").distinct()
     while True:
-        mixed = _mixed_signatures(candidates, components(links))
+        mixed = _mixed_signatures(signed, components(links))
         heads = _near_pairs(_pairs_with_heads(mixed), sketches, percent)
         heads = store(heads.join(tried, ["a", "b"], "left_anti"), "tried-pairs")
         found = store(_linked(rows, heads, percent), "links")
         tried, links = tried.unionByName(heads), links.unionByName(found)
         if found.isEmpty():
             break
+        signed = mixed.select("key", "doc", "need")  # groups only grow: a signature with a single one keeps it
     rest = store(_pairs_across(mixed, sketches, percent).join(tried, ["a", "b"], "left_anti"), "pairs-across")
     links = links.unionByName(store(_linked(rows, rest, percent), "links"))
     copies = stands.select(F.col("first").alias("a"), F.col("doc").alias("b"))
@@ -325,16 +327,15 @@ def _often_together(pairs: DataFrame, x: str, y: str, part: int = 1) -> DataFram
     return counted.where(F.col("n") * part >= F.col("need")).select("a", "b")
 
 
-def _mixed_signatures(candidates: DataFrame, groups: DataFrame) -> DataFrame:
-    """Documents by signature, with their group so far, where a signature has several groups.
+def _mixed_signatures(signed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of the documents by signature, those whose signature has several groups so far, with their group.
 
     `main` is the group with the most documents under the signature, `head` its smallest one there.
     """
-    members = candidates.select("key", "doc", "need").distinct()
-    placed = members.join(groups, "doc", "left").select("key", "doc", "need", F.coalesce("component", "doc").alias("component"))
+    placed = signed.join(groups, "doc", "left").select("key", "doc", "need", F.coalesce("component", "doc").alias("component"))
     placed = store(placed, "placed")
     counted = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("doc").alias("least"))
-    largest = F.max_by(F.struct("component", "least"), F.struct("n", "component")).alias("main")
+    largest = F.max(F.struct("n", "component", "least")).alias("main")
     mixed = counted.groupBy("key").agg(largest, F.count("*").alias("groups"), F.sum("n").alias("often")).where("groups > 1")
     return store(placed.join(mixed.select("key", F.col("main.component").alias("main"), F.col("main.least").alias("head"), "often"), "key"), "mixed-signatures")
 

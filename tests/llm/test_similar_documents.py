@@ -58,6 +58,25 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch):
         assert sorted(map(tuple, similar_groups(frame.repartition(parts)).collect())) == expected(rows)
 
 
+def test_later_rounds_look_only_at_signatures_that_still_have_several_groups(spark, monkeypatch):
+    looked, find = [], similar_documents._mixed_signatures
+
+    def counted(signed, groups):
+        mixed = find(signed, groups)
+        looked.append((signed.count(), mixed.count()))
+        return mixed
+
+    often = similar_documents._often_together
+    monkeypatch.setattr(similar_documents, "_mixed_signatures", counted)
+    monkeypatch.setattr(similar_documents, "_often_together", lambda *a, **b: often(*a, **b).limit(0))  # leaves all links to the rounds
+    rows = make_rows()[::3]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), count_links=False)
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in expected(rows)]
+    assert len(looked) > 1
+    assert looked[0][1] < looked[0][0]
+    assert all(later[0] == earlier[1] for earlier, later in zip(looked, looked[1:]))
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = make_rows()[::4]
     docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, key string")
