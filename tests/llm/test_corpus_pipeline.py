@@ -25,3 +25,12 @@ def test_no_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+def test_stages_hand_little_text_to_python_at_once(spark, sf0001, monkeypatch):
+    given, write = [], corpus_pipeline.store
+    monkeypatch.setattr(corpus_pipeline, "store", lambda frame, purpose, size: given.append(size) or write(frame, purpose, size))
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(20)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf0001)
+    assert given == [2 << 20] * len(corpus_pipeline.STAGES)

@@ -59,11 +59,16 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch):
 
 
 def test_later_rounds_look_only_at_signatures_that_still_have_several_groups(spark, monkeypatch):
-    looked, find = [], similar_documents._mixed_signatures
+    looked, first, due, find = [], [], [], similar_documents._mixed_signatures
 
     def counted(signed, groups):
         mixed = find(signed, groups)
         looked.append((signed.count(), mixed.count()))
+        joined = dict(map(tuple, groups.select("doc", "component").collect()))
+        if len(looked) == 1:
+            first.extend(mixed.select("key", "component").collect())
+        else:
+            due.append(rows_under_joined_groups(first, joined))
         return mixed
 
     often = similar_documents._often_together
@@ -74,7 +79,35 @@ def test_later_rounds_look_only_at_signatures_that_still_have_several_groups(spa
     assert sorted(map(tuple, found.collect())) == [row[:3] for row in expected(rows)]
     assert len(looked) > 1
     assert looked[0][1] < looked[0][0]
-    assert all(later[0] == earlier[1] for earlier, later in zip(looked, looked[1:]))
+    assert [later[0] for later in looked[1:]] == due
+
+
+def rows_under_joined_groups(rows, joined):
+    """How many of the rows have a signature with fewer groups than before."""
+    before, after = {}, {}
+    for key, group in rows:
+        before.setdefault(key, set()).add(group)
+        after.setdefault(key, set()).add(joined.get(group, group))
+    return sum(len(after[key]) < len(before[key]) for key, _ in rows)
+
+
+def test_one_more_link_does_not_bring_back_all_signatures(spark, monkeypatch):
+    looked, find = [], similar_documents._mixed_signatures
+
+    def counted(signed, groups):
+        looked.append(signed.count())
+        return find(signed, groups)
+
+    often = similar_documents._often_together
+    monkeypatch.setattr(similar_documents, "_mixed_signatures", counted)
+    monkeypatch.setattr(similar_documents, "_often_together", lambda *a, **b: often(*a, **b).limit(0))  # leaves all links to the rounds
+    rows = []
+    for k in range(40):  # two texts that have most words in common; only the first two are linked
+        words = [f"w{k}x{i}" for i in range(100)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[: 82 if k else 95] + [f"v{k}x{i}" for i in range(5 if k == 0 else 18)]))]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), count_links=False)
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in expected(rows)]
+    assert len(looked) == 2 and 0 < looked[1] < looked[0] / 10
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paylens.llm import words
-from paylens.llm.words import LETTERS_AND_DIGITS, NOT_SPACE, split_words, text_blocks
+from paylens.llm.words import LETTERS_AND_DIGITS, NOT_SPACE, slices, split_words, text_blocks
 
 TEXTS = st.lists(st.none() | st.text(alphabet="aB é\n\t\x0b\x00-1漢", max_size=30), max_size=8)
 
@@ -46,3 +46,10 @@ def test_blocks_keep_every_row():
     assert [b.num_rows for b in blocks] == [2, 1, 3]
     assert pa.Table.from_batches(blocks).equals(pa.Table.from_batches([batch]))
     assert np.all([b.num_rows > 0 for b in blocks])
+
+
+def test_slices_keep_all_rows_in_order():
+    batch = pa.record_batch({"n": np.arange(10_000)})
+    parts = list(slices(batch, 8_000))
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches([batch])
+    assert len(parts) == 10 and not list(slices(batch.slice(0, 0)))
